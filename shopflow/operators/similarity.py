@@ -32,7 +32,12 @@ ROUND_DIGITS = 9
 # Distances are ranked after rounding to 9 places; a candidate within this
 # margin of the band edge could still tie, so it is not yet resolved.
 _ROUND_MARGIN = 1e-9
-_GROWTH = 4.0
+# Each pass widens the buckets of the still-unresolved points by this factor.
+_GROWTH = 8.0
+# The first width gives a point of the dense core about this many rows of
+# its own cell within the band: the core's spread divided by its share of
+# points, times k, times a factor for the many cells and their uneven sizes.
+_FIRST_WIDTH_FACTOR = 16.0
 
 
 def feature_vector(payments: DataFrame) -> DataFrame:
@@ -83,18 +88,39 @@ def _members(rows: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _search_pass(queries: DataFrame, points: DataFrame, width: float, k: int) -> DataFrame:
-    """One pass: for each query point, its k best candidate rows within the three-bucket band."""
+def _cell_pairs(points: DataFrame) -> DataFrame:
+    """Every pair of code cells with the distance between them in code space.
+
+    A cell is a (payment code, location code) pair.  The codes come from
+    fixed dictionaries (3 + 1 and 9 + 1 values), so there are at most 40
+    cells and 1,600 pairs whatever the input size: safe to broadcast.
+    """
+    cells = points.select("p", "c").distinct()
+    other = cells.select(F.col("p").alias("tp"), F.col("c").alias("tc"))
+    gap = F.sqrt((F.col("p") - F.col("tp")) ** 2 + (F.col("c") - F.col("tc")) ** 2)
+    return cells.crossJoin(other).select("p", "c", "tp", "tc", gap.alias("gap"))
+
+
+def _search_pass(queries: DataFrame, points: DataFrame, cell_pairs: DataFrame, width: float, k: int) -> DataFrame:
+    """One pass: for each query point, its k best candidate rows within the band of ``width``.
+
+    The band is the query's bucket of the scaled amount and both neighbours,
+    in every cell nearer than ``width`` in code space: it holds every point
+    within distance ``width`` of the query.
+    """
+
     def bucket(col: str) -> Column:
         return F.floor(F.col(col) / F.lit(width))
 
-    q = queries.select(
+    near_cells = F.broadcast(cell_pairs.where(F.col("gap") < F.lit(width)))
+    q = queries.join(near_cells, ["p", "c"]).select(
         F.col("a").alias("qa"), F.col("p").alias("qp"), F.col("c").alias("qc"),
+        F.col("tp").alias("p"), F.col("tc").alias("c"),
         F.explode(F.sequence(bucket("a") - 1, bucket("a") + 1)).alias("b"),
     )
     pts = points.select("a", "p", "c", "members", bucket("a").alias("b"))
     dist = F.sqrt((F.col("qa") - F.col("a")) ** 2 + (F.col("qp") - F.col("p")) ** 2 + (F.col("qc") - F.col("c")) ** 2)
-    cand = q.join(pts, "b").select("qa", "qp", "qc", dist.alias("d"), F.explode("members").alias("m"))
+    cand = q.join(pts, ["p", "c", "b"]).select("qa", "qp", "qc", dist.alias("d"), F.explode("members").alias("m"))
     cand = cand.select("qa", "qp", "qc", F.round("d", ROUND_DIGITS).alias("dr"), "m.line_no", "m.transaction_id", "d")
     w = Window.partitionBy("qa", "qp", "qc").orderBy("dr", "line_no")
     best = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
@@ -115,14 +141,16 @@ def _point_neighbours(rows: DataFrame, k: int) -> DataFrame:
     ).first()
     if stats is None or not stats["n"]:
         return spark.createDataFrame([], "qa double, qp double, qc double, near array<struct<dr:double,line_no:bigint,transaction_id:string,d:double>>")
+    cell_pairs = _cell_pairs(points).checkpoint()
+    max_gap = cell_pairs.agg(F.max("gap")).first()[0] or 0.0
     span = float(stats["hi"] - stats["lo"])
     core = float(stats["q"][1] - stats["q"][0]) or span
-    width = max(core * k / max(stats["n"], 1), 1e-9)
+    width = max(_FIRST_WIDTH_FACTOR * core * k / max(stats["n"], 1), 1e-9)
     pending = points.select("a", "p", "c")
     done = []
     while True:
-        covers_all = width > span
-        found = _search_pass(pending, points, width, k)
+        covers_all = width > span and width > max_gap
+        found = _search_pass(pending, points, cell_pairs, width, k)
         resolved = F.lit(True) if covers_all else (F.col("n") >= k) & (F.col("dk") + _ROUND_MARGIN < width * (1 - 1e-9))
         found = found.withColumn("_ok", resolved).checkpoint()
         done.append(found.where("_ok").select("qa", "qp", "qc", "near"))
