@@ -20,6 +20,9 @@ top-k (which Spark limits on the map side), and its result is checkpointed.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -37,7 +40,7 @@ _GROWTH = 8.0
 # The first width gives a point of the dense core about this many rows of
 # its own cell within the band: the core's spread divided by its share of
 # points, times k, times a factor for the many cells and their uneven sizes.
-_FIRST_WIDTH_FACTOR = 16.0
+_FIRST_WIDTH_FACTOR = 32.0
 
 
 def feature_vector(payments: DataFrame) -> DataFrame:
@@ -58,47 +61,71 @@ def feature_vector(payments: DataFrame) -> DataFrame:
     )
 
 
-def _moments(features: DataFrame, width: int = 3) -> list[tuple[Column, Column]]:
-    """Per position: mean and population deviation (0 read as 1), as scalar subqueries."""
+@dataclass(frozen=True)
+class Moments:
+    """Per-feature mean and population deviation (a zero deviation read as 1)."""
+
+    means: tuple[float, ...]
+    deviations: tuple[float, ...]
+
+
+def moments(features: DataFrame, width: int = 3) -> Moments:
+    """The mean and population deviation of each feature position, in one aggregate.
+
+    The result is a handful of numbers, fetched once so that every later
+    stage scales with the same constants.
+    """
     aggs = []
     for j in range(width):
         x = F.col("features")[j]
         aggs += [F.avg(x).alias(f"m{j}"), F.stddev_pop(x).alias(f"s{j}")]
-    stats = features.agg(*aggs)
-    out = []
-    for j in range(width):
-        sd = stats.select(F.when(F.col(f"s{j}") == 0, F.lit(1.0)).otherwise(F.col(f"s{j}")).alias("sd"))
-        out.append((stats.select(f"m{j}").scalar(), sd.scalar()))
-    return out
+    row = features.agg(*aggs).first()
+    means = tuple(float(row[f"m{j}"] or 0.0) for j in range(width))
+    devs = tuple(float(row[f"s{j}"]) if row[f"s{j}"] else 1.0 for j in range(width))
+    return Moments(means, devs)
+
+
+def _scaled(stats: Moments) -> list[Column]:
+    return [(F.col("features")[j] - F.lit(m)) / F.lit(s) for j, (m, s) in enumerate(zip(stats.means, stats.deviations))]
 
 
-def standard_scale(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def standard_scale(features: DataFrame) -> DataFrame:
     """``line_no, scaled``: each feature as ``(x - mean) / population deviation`` over all rows."""
-    moments = _moments(features)
-    scaled = F.array(*[(F.col("features")[j] - m) / s for j, (m, s) in enumerate(moments)])
-    return features.select("line_no", *keep, scaled.alias("scaled"))
+    return features.select("line_no", F.array(*_scaled(moments(features))).alias("scaled"))
 
 
 def _members(rows: DataFrame, k: int) -> DataFrame:
-    """Distinct points ``(a, p, c)`` with their k smallest ``(line_no, id)`` members."""
-    w = Window.partitionBy("a", "p", "c").orderBy("line_no")
+    """Distinct points with their k smallest ``(line_no, id)`` members.
+
+    A point is a code cell ``(pk, lk)`` and a scaled amount ``a``; ``p`` and
+    ``c`` are the cell's scaled codes.  The top-k per point is a filter on a
+    row number, which Spark also applies on the map side before the shuffle,
+    so a point shared by a third of all rows ships only k rows per task.
+    """
+    w = Window.partitionBy("pk", "lk", "a").orderBy("line_no")
     top = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    return top.groupBy("a", "p", "c").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "transaction_id"))).alias("members")
+    return top.groupBy("pk", "lk", "a").agg(
+        F.first("p").alias("p"),
+        F.first("c").alias("c"),
+        F.sort_array(F.collect_list(F.struct("line_no", "transaction_id"))).alias("members"),
     )
 
 
-def _cell_pairs(points: DataFrame) -> DataFrame:
-    """Every pair of code cells with the distance between them in code space.
+def _cell_pairs(spark, stats: Moments) -> tuple[DataFrame, float]:
+    """Every pair of code cells with their distance in scaled code space, and the largest one.
 
-    A cell is a (payment code, location code) pair.  The codes come from
-    fixed dictionaries (3 + 1 and 9 + 1 values), so there are at most 40
-    cells and 1,600 pairs whatever the input size: safe to broadcast.
+    Cells come from the fixed code dictionaries (-1 and 3 payment codes, -1
+    and 9 location codes), so the table has 1,600 rows whatever the input.
     """
-    cells = points.select("p", "c").distinct()
-    other = cells.select(F.col("p").alias("tp"), F.col("c").alias("tc"))
-    gap = F.sqrt((F.col("p") - F.col("tp")) ** 2 + (F.col("c") - F.col("tc")) ** 2)
-    return cells.crossJoin(other).select("p", "c", "tp", "tc", gap.alias("gap"))
+    sd_p, sd_l = stats.deviations[1], stats.deviations[2]
+    payment = range(-1, len(PAYMENT_METHODS))
+    location = range(-1, len(LOCATIONS))
+    rows = [
+        (float(p1), float(l1), float(p2), float(l2), math.hypot((p1 - p2) / sd_p, (l1 - l2) / sd_l))
+        for p1 in payment for l1 in location for p2 in payment for l2 in location
+    ]
+    table = spark.createDataFrame(rows, "pk double, lk double, tpk double, tlk double, gap double")
+    return table, max(r[4] for r in rows)
 
 
 def _search_pass(queries: DataFrame, points: DataFrame, cell_pairs: DataFrame, width: float, k: int) -> DataFrame:
@@ -112,51 +139,57 @@ def _search_pass(queries: DataFrame, points: DataFrame, cell_pairs: DataFrame, w
     def bucket(col: str) -> Column:
         return F.floor(F.col(col) / F.lit(width))
 
-    near_cells = F.broadcast(cell_pairs.where(F.col("gap") < F.lit(width)))
-    q = queries.join(near_cells, ["p", "c"]).select(
-        F.col("a").alias("qa"), F.col("p").alias("qp"), F.col("c").alias("qc"),
-        F.col("tp").alias("p"), F.col("tc").alias("c"),
+    near_cells = F.broadcast(cell_pairs.where(F.col("gap") < F.lit(width * (1 + 1e-9))))
+    q = queries.join(near_cells, ["pk", "lk"]).select(
+        "pk", "lk", F.col("a").alias("qa"), F.col("p").alias("qp"), F.col("c").alias("qc"), "tpk", "tlk",
         F.explode(F.sequence(bucket("a") - 1, bucket("a") + 1)).alias("b"),
     )
-    pts = points.select("a", "p", "c", "members", bucket("a").alias("b"))
+    pts = points.select(F.col("pk").alias("tpk"), F.col("lk").alias("tlk"), "a", "p", "c", "members",
+                        bucket("a").alias("b"))
     dist = F.sqrt((F.col("qa") - F.col("a")) ** 2 + (F.col("qp") - F.col("p")) ** 2 + (F.col("qc") - F.col("c")) ** 2)
-    cand = q.join(pts, ["p", "c", "b"]).select("qa", "qp", "qc", dist.alias("d"), F.explode("members").alias("m"))
-    cand = cand.select("qa", "qp", "qc", F.round("d", ROUND_DIGITS).alias("dr"), "m.line_no", "m.transaction_id", "d")
-    w = Window.partitionBy("qa", "qp", "qc").orderBy("dr", "line_no")
+    query = ["pk", "lk", "qa", "qp", "qc"]
+    cand = q.join(pts, ["tpk", "tlk", "b"]).select(*query, dist.alias("d"), F.explode("members").alias("m"))
+    cand = cand.select(*query, F.round("d", ROUND_DIGITS).alias("dr"), "m.line_no", "m.transaction_id", "d")
+    w = Window.partitionBy("pk", "lk", "qa").orderBy("dr", "line_no")
     best = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    return best.groupBy("qa", "qp", "qc").agg(
+    return best.groupBy(*query).agg(
         F.sort_array(F.collect_list(F.struct("dr", "line_no", "transaction_id", "d"))).alias("near"),
         F.count(F.lit(1)).alias("n"),
         F.max("d").alias("dk"),
     )
 
 
-def _point_neighbours(rows: DataFrame, k: int) -> DataFrame:
-    """Per distinct point: its k best rows (self not yet excluded), found in widening passes."""
+_NEAR_SCHEMA = "pk double, lk double, qa double, near array<struct<dr:double,line_no:bigint,transaction_id:string,d:double>>"
+
+
+def _point_neighbours(rows: DataFrame, stats: Moments, k: int) -> DataFrame:
+    """Per distinct point ``(pk, lk, qa)``: its k best rows (self not yet excluded), in widening passes."""
     spark = rows.sparkSession
     points = _members(rows, k).checkpoint()
-    stats = points.agg(
+    summary = points.agg(
         F.min("a").alias("lo"), F.max("a").alias("hi"), F.count(F.lit(1)).alias("n"),
         F.percentile_approx("a", [0.25, 0.75], 1000).alias("q"),
     ).first()
-    if stats is None or not stats["n"]:
-        return spark.createDataFrame([], "qa double, qp double, qc double, near array<struct<dr:double,line_no:bigint,transaction_id:string,d:double>>")
-    cell_pairs = _cell_pairs(points).checkpoint()
-    max_gap = cell_pairs.agg(F.max("gap")).first()[0] or 0.0
-    span = float(stats["hi"] - stats["lo"])
-    core = float(stats["q"][1] - stats["q"][0]) or span
-    width = max(_FIRST_WIDTH_FACTOR * core * k / max(stats["n"], 1), 1e-9)
-    pending = points.select("a", "p", "c")
+    if not summary["n"]:
+        return spark.createDataFrame([], _NEAR_SCHEMA)
+    cell_pairs, max_gap = _cell_pairs(spark, stats)
+    span = float(summary["hi"] - summary["lo"])
+    core = float(summary["q"][1] - summary["q"][0]) or span
+    width = max(_FIRST_WIDTH_FACTOR * core * k / summary["n"], 1e-9)
+    pending = points.select("pk", "lk", "a", "p", "c")
     done = []
     while True:
         covers_all = width > span and width > max_gap
         found = _search_pass(pending, points, cell_pairs, width, k)
-        resolved = F.lit(True) if covers_all else (F.col("n") >= k) & (F.col("dk") + _ROUND_MARGIN < width * (1 - 1e-9))
+        margin_ok = F.col("dk") + _ROUND_MARGIN < F.lit(width * (1 - 1e-9))
+        resolved = F.lit(True) if covers_all else (F.col("n") >= k) & margin_ok
         found = found.withColumn("_ok", resolved).checkpoint()
-        done.append(found.where("_ok").select("qa", "qp", "qc", "near"))
+        done.append(found.where("_ok").select("pk", "lk", "qa", "near"))
         if covers_all:
             break
-        pending = found.where(~F.col("_ok")).select(F.col("qa").alias("a"), F.col("qp").alias("p"), F.col("qc").alias("c"))
+        pending = found.where(~F.col("_ok")).select(
+            "pk", "lk", F.col("qa").alias("a"), F.col("qp").alias("p"), F.col("qc").alias("c")
+        )
         if pending.isEmpty():
             break
         width *= _GROWTH
@@ -166,23 +199,21 @@ def _point_neighbours(rows: DataFrame, k: int) -> DataFrame:
     return out
 
 
-def _scaled_rows(features: DataFrame) -> DataFrame:
-    scaled = standard_scale(features, keep=("transaction_id", "features"))
-    return scaled.select(
-        "line_no", "transaction_id", "features",
-        F.col("scaled")[0].alias("a"), F.col("scaled")[1].alias("p"), F.col("scaled")[2].alias("c"),
-    )
-
-
 def neighbour_lists(features: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     """Per row: ``line_no, transaction_id, features, neighbours`` (k structs, nearest first)."""
-    rows = _scaled_rows(features).checkpoint()
-    near = _point_neighbours(rows.select("line_no", "transaction_id", "a", "p", "c"), k)
-    joined = rows.join(near, (rows.a == near.qa) & (rows.p == near.qp) & (rows.c == near.qc))
-    me = F.struct(F.lit(0.0).alias("dr"), F.col("line_no"), F.col("transaction_id"), F.lit(0.0).alias("d"))
-    others = F.filter(F.col("near"), lambda x: x["line_no"] != F.col("line_no"))
+    stats = moments(features)
+    a, p, c = _scaled(stats)
+    rows = features.select(
+        "line_no", "transaction_id", "features",
+        F.col("features")[1].alias("pk"), F.col("features")[2].alias("lk"),
+        a.alias("a"), p.alias("p"), c.alias("c"),
+    ).checkpoint()
+    near = _point_neighbours(rows.select("line_no", "transaction_id", "pk", "lk", "a", "p", "c"), stats, k)
+    joined = rows.join(near, (rows.pk == near.pk) & (rows.lk == near.lk) & (rows.a == near.qa))
+    me = F.struct(F.lit(0.0).alias("dr"), rows.line_no, rows.transaction_id, F.lit(0.0).alias("d"))
+    others = F.filter(F.col("near"), lambda x: x["line_no"] != rows.line_no)
     nb = F.concat(F.array(me), F.slice(others, 1, k - 1))
-    return joined.select("line_no", "transaction_id", "features", nb.alias("neighbours"))
+    return joined.select(rows.line_no, rows.transaction_id, rows.features, nb.alias("neighbours"))
 
 
 def knn_self_join(features: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
