@@ -23,7 +23,7 @@ from shopflow.plans.similarity_report import read_groups_json, write_groups_json
 from shopflow.session import work_path
 from shopflow.sources.csv import read_csv_typed, type_export_rows, write_csv
 from shopflow.sources.jsonl import parse_payment_lines
-from shopflow.sources.messages import TRANSACTIONS_TOPIC, decode_struct, decode_transactions, replay_archive
+from shopflow.sources.messages import TRANSACTIONS_TOPIC, decode_transactions, replay_archive
 from shopflow.sources.parquet import write_parquet
 from shopflow.streaming import aggregates, duplicates, ingest, micro_batches
 from shopflow.streaming.sinks import read_batch_folders
@@ -201,7 +201,7 @@ def stream_bloom_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages whose id was possibly seen earlier in the stream; the filter is kept in state."""
     messages = table(spark, data_dir, "topic_messages").where(F.col("topic") == TRANSACTIONS_TOPIC)
-    expected = messages.select(decode_struct()["transaction_id"].alias("t")).where("t IS NOT NULL").count()
+    expected = decode_transactions(messages).where("transaction_id IS NOT NULL").count()
     path, ckpt = work_path(spark, "stream_dups"), work_path(spark, "stream_dups-ckpt")
     _drain(duplicates.start_duplicate_flags(_messages_stream(spark, data_dir), path, ckpt, max(expected, 1),
                                             trigger_once=True))

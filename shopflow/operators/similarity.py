@@ -35,8 +35,8 @@ ROUND_DIGITS = 9
 # Distances are ranked after rounding to 9 places; a candidate within this
 # margin of the band edge could still tie, so it is not yet resolved.
 _ROUND_MARGIN = 1e-9
-# Each pass widens the buckets of the still-unresolved points by this factor.
-_GROWTH = 8.0
+# A point with fewer than k candidates widens its band by 2**5 for the next pass.
+_GROWTH_CLASSES = 5
 # The first width gives a point of the dense core about this many rows of
 # its own cell within the band: the core's spread divided by its share of
 # points, times k, times a factor for the many cells and their uneven sizes.
@@ -163,7 +163,15 @@ _NEAR_SCHEMA = "pk double, lk double, qa double, near array<struct<dr:double,lin
 
 
 def _point_neighbours(rows: DataFrame, stats: Moments, k: int) -> DataFrame:
-    """Per distinct point ``(pk, lk, qa)``: its k best rows (self not yet excluded), in widening passes."""
+    """Per distinct point ``(pk, lk, qa)``: its k best rows (self not yet excluded).
+
+    The first pass uses one narrow width for every point.  A point left
+    unresolved with k candidates knows an upper bound on its k-th distance
+    (the k-th candidate's), so its next band is that wide and certainly
+    resolves it; a point with fewer than k candidates widens by a fixed
+    factor.  Widths are rounded up to a power of two of the first width,
+    and each pass runs one band join per width class present.
+    """
     spark = rows.sparkSession
     points = _members(rows, k).checkpoint()
     summary = points.agg(
@@ -175,24 +183,32 @@ def _point_neighbours(rows: DataFrame, stats: Moments, k: int) -> DataFrame:
     cell_pairs, max_gap = _cell_pairs(spark, stats)
     span = float(summary["hi"] - summary["lo"])
     core = float(summary["q"][1] - summary["q"][0]) or span
-    width = max(_FIRST_WIDTH_FACTOR * core * k / summary["n"], 1e-9)
-    pending = points.select("pk", "lk", "a", "p", "c")
+    base = max(_FIRST_WIDTH_FACTOR * core * k / summary["n"], 1e-9)
+    # Class c searches with width base * 2**c; the last class covers every point.
+    top = max(0, math.ceil(math.log2(max(span, max_gap, base) / base)) + 1)
+    pending = points.select("pk", "lk", "a", "p", "c", F.lit(0).alias("cls"))
+    classes = [0]
     done = []
-    while True:
-        covers_all = width > span and width > max_gap
-        found = _search_pass(pending, points, cell_pairs, width, k)
-        margin_ok = F.col("dk") + _ROUND_MARGIN < F.lit(width * (1 - 1e-9))
-        resolved = F.lit(True) if covers_all else (F.col("n") >= k) & margin_ok
-        found = found.withColumn("_ok", resolved).checkpoint()
+    while classes:
+        parts = []
+        for cls in classes:
+            width = base * 2.0**cls
+            found = _search_pass(pending.where(F.col("cls") == cls), points, cell_pairs, width, k)
+            margin_ok = F.col("dk") + _ROUND_MARGIN < F.lit(width * (1 - 1e-9))
+            resolved = F.lit(True) if cls >= top else (F.col("n") >= k) & margin_ok
+            parts.append(found.withColumn("_ok", resolved).withColumn("cls", F.lit(cls)))
+        found = parts[0]
+        for part in parts[1:]:
+            found = found.unionByName(part)
+        found = found.checkpoint()
         done.append(found.where("_ok").select("pk", "lk", "qa", "near"))
-        if covers_all:
-            break
+        needed = F.ceil(F.log2((F.col("dk") + F.lit(2 * _ROUND_MARGIN)) * F.lit(1 + 1e-6) / F.lit(base)))
+        next_cls = F.when(F.col("n") >= k, F.greatest(needed, F.col("cls") + 1)).otherwise(F.col("cls") + _GROWTH_CLASSES)
         pending = found.where(~F.col("_ok")).select(
-            "pk", "lk", F.col("qa").alias("a"), F.col("qp").alias("p"), F.col("qc").alias("c")
+            "pk", "lk", F.col("qa").alias("a"), F.col("qp").alias("p"), F.col("qc").alias("c"),
+            F.least(next_cls, F.lit(top)).cast("int").alias("cls"),
         )
-        if pending.isEmpty():
-            break
-        width *= _GROWTH
+        classes = sorted(r["cls"] for r in pending.select("cls").distinct().collect())
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.functions.once import with_once
+
 _CORRUPT = "_corrupt_record"
 
 # Every field is read as text: a JSON number arrives as its text, and a quoted
@@ -51,11 +53,9 @@ def parse_payment_lines(lines: DataFrame, line_no: str = "line_no", line: str =
     anything but one JSON object.  Both outputs come from the same projection,
     so a caller that uses both should persist or write ``rows`` first.
     """
-    parsed = lines.select(
-        F.col(line_no).alias("line_no"),
-        F.col(line).alias("line"),
-        F.from_json(F.col(line), _PAYMENT_TEXT, {"columnNameOfCorruptRecord": _CORRUPT}).alias("j"),
-    ).withColumn("ok", _is_one_object(F.col("line"), F.col("j")))
+    named = lines.select(F.col(line_no).alias("line_no"), F.col(line).alias("line"))
+    parsed = with_once(named, "j", F.from_json(F.col("line"), _PAYMENT_TEXT, {"columnNameOfCorruptRecord": _CORRUPT}))
+    parsed = parsed.withColumn("ok", _is_one_object(F.col("line"), F.col("j")))
     amount_text = F.col("j.amount")
     rows = parsed.where("ok").select(
         "line_no",

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopflow.operators.bloom import BloomSpec, bit_positions
-from shopflow.sources.messages import decode_struct
+from shopflow.sources.messages import decode_transactions
 from shopflow.streaming.sinks import append_parquet
 
 FLAG_SCHEMA = T.StructType(
@@ -71,7 +71,7 @@ def _make_flagger(total_bits: int):
             bits = np.unpackbits(packed)[:total_bits].astype(bool)
         else:
             bits = np.zeros(total_bits, dtype=bool)
-        frame = frame.sort_values(["timestamp", "partition", "offset"], kind="stable")
+        frame = frame.sort_values(["broker_time", "partition", "offset"], kind="stable")
         positions = np.array(frame["positions"].tolist(), dtype=np.int64).reshape(len(frame), -1)
         flags, bits = flag_in_order(positions, bits)
         state.update((np.packbits(bits).tobytes(),))
@@ -89,8 +89,9 @@ def duplicate_flags_stream(messages: DataFrame, expected_keys: int, error_rate:
     split across ``shards``; both are fixed for the life of a checkpoint.
     """
     spec = BloomSpec.for_capacity(-(-expected_keys // shards), error_rate)
-    tid = decode_struct()["transaction_id"]
-    keyed = messages.select("partition", "offset", "timestamp", tid.alias("transaction_id")).where(
+    broker = messages.withColumnRenamed("timestamp", "broker_time")
+    decoded = decode_transactions(broker, keep=("partition", "offset", "broker_time"))
+    keyed = decoded.select("partition", "offset", "broker_time", "transaction_id").where(
         F.col("transaction_id").isNotNull()
     )
     keyed = keyed.select(

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators import bloom, similarity
 from shopflow.plans import releases
 from shopflow.sources.jsonl import parse_payment_lines
-from shopflow.sources.messages import decode_struct
+from shopflow.sources.messages import decode_transactions
 from shopflow.streaming.sinks import append_parquet, batch_folders
 
 
 def probe_messages(messages: DataFrame, filter_words: DataFrame, spec: bloom.BloomSpec) -> DataFrame:
     """``partition, offset, transaction_id, possibly_present`` for messages with a decoded id."""
-    keyed = messages.select("partition", "offset", decode_struct()["transaction_id"].alias("transaction_id"))
-    keyed = keyed.where(F.col("transaction_id").isNotNull())
+    decoded = decode_transactions(messages, keep=("partition", "offset"))
+    keyed = decoded.select("partition", "offset", "transaction_id").where(F.col("transaction_id").isNotNull())
     return bloom.bloom_probe(keyed, "transaction_id", filter_words, spec, ["partition", "offset"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from shopflow import jobs, schemas
 from shopflow.operators import bloom
 from shopflow.plans import releases
-from shopflow.sources.messages import decode_struct, decode_transactions, replay_archive
+from shopflow.sources.messages import decode_transactions, replay_archive
 from shopflow.streaming import aggregates, duplicates, ingest, micro_batches
 from shopflow.streaming.sinks import read_batch_folders
 from tests.compare import norm
@@ -109,7 +109,8 @@ def test_duplicate_flags_keep_the_filter_across_restarts(spark, medium_dir, mess
     feed = messages_feed
     out, ckpt = feed.path("out"), feed.path("ckpt")
     batch = jobs.table(spark, medium_dir, "topic_messages").where("topic = 'transactions'")
-    keyed = batch.select("partition", "offset", "timestamp", decode_struct()["transaction_id"].alias("transaction_id"))
+    broker = batch.withColumnRenamed("timestamp", "broker_time")
+    keyed = decode_transactions(broker, keep=("partition", "offset", "broker_time"))
     keyed = keyed.where("transaction_id IS NOT NULL")
     expected_keys = keyed.count()
     for step in (2, 2):
@@ -118,7 +119,7 @@ def test_duplicate_flags_keep_the_filter_across_restarts(spark, medium_dir, mess
         drain(duplicates.start_duplicate_flags(stream, out, ckpt, expected_keys, shards=4, trigger_once=True))
     flagged = duplicates.read_flags(spark, out)
     assert flagged.count() == flagged.select("partition", "offset").distinct().count()
-    ordered = keyed.withColumn("seq", F.row_number().over(Window.orderBy("timestamp", "partition", "offset")))
+    ordered = keyed.withColumn("seq", F.row_number().over(Window.orderBy("broker_time", "partition", "offset")))
     firsts = ordered.groupBy("transaction_id").agg(F.min("seq").alias("first"))
     marked = ordered.join(firsts, "transaction_id")
     repeats = marked.where(F.col("seq") > F.col("first")).select("partition", "offset")
