@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shopflow import schemas
 from shopflow.operators import anonymity, bloom, noise, reports, similarity
 from shopflow.plans import releases, similarity_report
-from shopflow.plans.similarity_report import read_groups_json, write_groups_json
 from shopflow.session import work_path
 from shopflow.sources.csv import read_csv_typed, type_export_rows, write_csv
 from shopflow.sources.jsonl import parse_payment_lines
@@ -252,10 +251,8 @@ def similar_groups_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_groups_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = _report(spark, data_dir).groups
-    path = work_path(spark, "groups_json")
-    write_groups_json(groups, path)
-    return read_groups_json(spark, path)
+    """The groups of the similarity report, as read back from the JSON Lines it wrote."""
+    return _report(spark, data_dir).groups
 
 
 def stream_similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:

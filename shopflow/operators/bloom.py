@@ -69,17 +69,28 @@ def bloom_build(keys: DataFrame, key: str, spec: BloomSpec) -> DataFrame:
     return bits.groupBy(_word(F.col("bit")).alias("word")).agg(F.bit_or(_mask(F.col("bit"))).alias("bits"))
 
 
+def probe_keys(keys: DataFrame, key: str, bloom: DataFrame, spec: BloomSpec,
+               out: str = "possibly_present") -> DataFrame:
+    """``key, out`` for each distinct non-null key: true when the filter possibly holds it."""
+    distinct = keys.where(F.col(key).isNotNull()).select(key).distinct()
+    exploded = distinct.select(key, F.explode(bit_positions(spec, F.col(key))).alias("bit"))
+    exploded = exploded.withColumn("word", _word(F.col("bit")))
+    joined = exploded.join(bloom, "word", "left")
+    is_set = F.coalesce(F.col("bits"), F.lit(0).cast("long")).bitwiseAND(_mask(F.col("bit"))) != 0
+    return joined.groupBy(key).agg(F.bool_and(is_set).alias(out))
+
+
 def bloom_probe(probes: DataFrame, key: str, bloom: DataFrame, spec: BloomSpec, ids: list[str],
                 out: str = "possibly_present") -> DataFrame:
-    """Add ``out``: true when the filter possibly holds ``key`` (never false for a held key).
+    """``ids, key, out`` per probe row: true when the filter possibly holds ``key``, never false for a held key.
 
-    ``ids`` must identify a probe row; the result keeps ``ids``, ``key`` and ``out``.
+    Each distinct key is hashed and looked up once, then the answers are
+    joined back to the probe rows, so a key repeated on many rows costs one
+    lookup and does not skew the join with the filter.  Rows with a null key
+    are dropped.
     """
-    exploded = probes.select(*ids, key, F.explode(bit_positions(spec, F.col(key))).alias("bit"))
-    exploded = exploded.withColumn("word", _word(F.col("bit")))
-    joined = exploded.join(bloom, "word", "left")
-    is_set = F.coalesce(F.col("bits"), F.lit(0).cast("long")).bitwiseAND(_mask(F.col("bit"))) != 0
-    return joined.groupBy(*ids, key).agg(F.bool_and(is_set).alias(out))
+    rows = probes.where(F.col(key).isNotNull()).select(*ids, key)
+    return rows.join(probe_keys(rows, key, bloom, spec, out), key).select(*ids, key, out)
 
 
 def duplicate_flags(keyed: DataFrame, key: str, order: str, spec: BloomSpec | None = None,
