@@ -27,17 +27,19 @@ from shopflow.sources.parquet import write_parquet
 from shopflow.streaming import aggregates, duplicates, ingest, micro_batches
 from shopflow.streaming.sinks import read_batch_folders
 
-# The shop's standard release settings.
-QUASI_IDENTIFIERS = ("location", "payment_method")
-K = 10
-L = 2
-SENSITIVE = "is_fraud"
-EPSILON = 1.0
+# The shop's standard release settings, in the shape of a privacy policy file.
+RELEASE_SETTINGS = {
+    "k_anonymity": {"k": 10, "quasi_identifiers": ["location", "payment_method"]},
+    "l_diversity": {"l": 2, "sensitive_attribute": "is_fraud"},
+    "differential_privacy": {"epsilon": 1.0, "numeric_columns": ["amount"]},
+}
+POLICY = releases.PrivacyPolicy.from_mapping(RELEASE_SETTINGS)
+QUASI_IDENTIFIERS = POLICY.quasi_identifiers
+K = POLICY.k
+L = POLICY.l
+SENSITIVE = POLICY.sensitive_attribute
+EPSILON = POLICY.epsilon
 SEED = 20251001
-POLICY = releases.PrivacyPolicy(
-    k=K, quasi_identifiers=QUASI_IDENTIFIERS, l=L, sensitive_attribute=SENSITIVE,
-    epsilon=EPSILON, numeric_columns=("amount",),
-)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -231,15 +233,16 @@ def knn_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.knn_self_join(similarity.feature_vector(_payments(spark, data_dir)))
 
 
-def _report(spark: SparkSession, data_dir: str):
+def _report(spark: SparkSession, data_dir: str, show: bool = False):
     return similarity_report.similar_transactions_report(
         spark, table(spark, data_dir, "payment_lines"),
-        work_path(spark, "similar_groups"), work_path(spark, "similar_rejects"),
+        work_path(spark, "similar_groups"), work_path(spark, "similar_rejects"), show=show,
     )
 
 
 def similar_transactions_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir).groups
+    """Groups of similar payments, written as JSON Lines; prints the summary and the first three groups."""
+    return _report(spark, data_dir, show=True).groups
 
 
 def similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,24 +338,32 @@ def privacy_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.stage_counts(_records(spark, data_dir), POLICY)
 
 
-def _release_to_csv(spark: SparkSession, released: DataFrame, name: str, schema) -> DataFrame:
+def _release_to_csv(spark: SparkSession, records: DataFrame, released: DataFrame, policy: releases.PrivacyPolicy,
+                    name: str, preview: bool) -> DataFrame:
+    """Write the release as CSV, print its stage counts (and a preview), and return it read back."""
     path = work_path(spark, name)
     write_csv(released, path)
-    return read_csv_typed(spark, path, schema)
+    written = read_csv_typed(spark, path, released.schema)
+    releases.stage_counts(records, policy).orderBy("stage_order").show(truncate=False)
+    if preview:
+        written.show(5, truncate=False)
+    return written
 
 
 def release_suppress_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress small and low-diversity classes, add range-scaled noise, and write the release as CSV."""
+    policy = releases.PrivacyPolicy.from_mapping(RELEASE_SETTINGS)
     records = _records(spark, data_dir)
-    released = releases.release_suppress_range(records, POLICY, SEED)
-    return _release_to_csv(spark, released, "release_range", records.schema)
+    released = releases.release_suppress_range(records, policy, SEED)
+    return _release_to_csv(spark, records, released, policy, "release_range", preview=False)
 
 
 def release_suppress_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress small and low-diversity classes, add fixed-scale noise, and write the release as CSV."""
+    policy = releases.PrivacyPolicy.from_mapping(RELEASE_SETTINGS)
     records = _records(spark, data_dir)
-    released = releases.release_suppress_fixed(records, POLICY, SEED)
-    return _release_to_csv(spark, released, "release_fixed", records.schema)
+    released = releases.release_suppress_fixed(records, policy, SEED)
+    return _release_to_csv(spark, records, released, policy, "release_fixed", preview=True)
 
 
 def release_generalize(spark: SparkSession, data_dir: str) -> DataFrame:
