@@ -88,6 +88,7 @@ def test_message_decoding_is_permissive(spark):
         b"",
         None,
         b'{"refund_id": "R1", "transaction_id": "T4", "amount": 2.5, "reason": "damaged"}',
+        b'{"transaction_id": "T5", "amount": "NaN"}',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     out = messages.decode_transactions(df).collect()
@@ -95,9 +96,10 @@ def test_message_decoding_is_permissive(spark):
     assert out[1]["transaction_id"] == "T2" and out[1]["amount"] is None
     assert all(v is None for v in out[2]) and all(v is None for v in out[3]) and all(v is None for v in out[4])
     assert (out[5]["transaction_id"], out[5]["amount"], out[5]["category"]) == ("T4", 2.5, None)
+    assert out[6]["transaction_id"] == "T5" and out[6]["amount"] is None
     flags = messages.with_decode_flags(df).select(F.col("undecodable").alias("u"), F.col("null_amount").alias("n")).collect()
     assert [(f["u"], f["n"]) for f in flags] == [
-        (False, False), (False, True), (True, False), (True, False), (True, False), (False, False)
+        (False, False), (False, True), (True, False), (True, False), (True, False), (False, False), (False, True)
     ]
 
 
