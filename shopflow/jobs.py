@@ -217,8 +217,10 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment lines parsed with the fixed schema; malformed lines are set aside."""
-    return _payments(spark, data_dir)
+    """Payment lines parsed with the fixed schema; malformed lines are set aside as Parquet."""
+    rows, rejects = parse_payment_lines(table(spark, data_dir, "payment_lines"))
+    write_parquet(rejects, work_path(spark, "payment_rejects"))
+    return rows
 
 
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
