@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.money import money_sum
+
 PAYMENT_DIMS = ["payment_method", "customer_id", "location", "transaction_id"]
 DETAIL_DIMS = ["extra_6", "payment_method", "customer_id", "location", "product_id", "transaction_id"]
 STATUS_DIMS = ["status", "customer_id", "location", "payment_method", "product_id"]
@@ -18,13 +20,13 @@ STATUS_DIMS = ["status", "customer_id", "location", "payment_method", "product_i
 
 def sales_by_category(transactions: DataFrame, category: str = "category", amount: str = "amount") -> DataFrame:
     """Total amount per category value as stored; null if a category has no amount."""
-    return transactions.groupBy(category).agg(F.sum(amount).alias("total_sales"))
+    return transactions.groupBy(category).agg(money_sum(amount).alias("total_sales"))
 
 
 def sales_and_rows_by_category(transactions: DataFrame, rows_name: str = "rows") -> DataFrame:
     """Total amount and row count per category."""
     return transactions.groupBy("category").agg(
-        F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias(rows_name)
+        money_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias(rows_name)
     )
 
 
@@ -43,7 +45,7 @@ def status_counts_by_year(export: DataFrame) -> DataFrame:
 def payment_breakdown(export: DataFrame) -> DataFrame:
     """Row count and amount total per payment method, customer, location and transaction."""
     return export.groupBy(*PAYMENT_DIMS).agg(
-        F.count(F.lit(1)).alias("row_count"), F.sum("amount").alias("total_amount")
+        F.count(F.lit(1)).alias("row_count"), money_sum("amount").alias("total_amount")
     )
 
 
@@ -63,7 +65,7 @@ def transaction_detail(export: DataFrame) -> DataFrame:
     """Row count and amount total nested by extra_6, payment, customer, location, product, transaction."""
     return (
         export.groupBy(*DETAIL_DIMS)
-        .agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").alias("total_amount"))
+        .agg(F.count(F.lit(1)).alias("row_count"), money_sum("amount").alias("total_amount"))
         .orderBy(*[F.col(c).asc_nulls_first() for c in DETAIL_DIMS])
     )
 

@@ -13,4 +13,4 @@ WITH cleaned AS (
     CASE WHEN f[6] NOT IN ('', '\N') THEN f[6] END AS "timestamp"
   FROM fields
 )
-SELECT category, sum(amount) AS total_sales, count(*) AS rows FROM landed GROUP BY ALL
+SELECT category, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_sales, count(*) AS rows FROM landed GROUP BY ALL

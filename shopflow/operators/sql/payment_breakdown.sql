@@ -16,6 +16,6 @@ WITH typed AS (
     nullif(extra_7, '\N') AS extra_7, nullif(extra_8, '\N') AS extra_8, nullif(extra_9, '\N') AS extra_9
   FROM export_rows
 )
-SELECT payment_method, customer_id, location, transaction_id, count(*) AS row_count, sum(amount) AS total_amount
+SELECT payment_method, customer_id, location, transaction_id, count(*) AS row_count, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_amount
 FROM typed
 GROUP BY ALL

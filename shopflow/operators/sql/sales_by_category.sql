@@ -1,4 +1,4 @@
 -- Total amount per category value as stored, null being one group.
-SELECT category, sum(amount) AS total_sales
+SELECT category, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_sales
 FROM purchases
 GROUP BY category
