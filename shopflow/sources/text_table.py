@@ -8,6 +8,9 @@ return belongs to the line break, and empty lines give no row.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +51,9 @@ def read_landing_files(spark: SparkSession, location: str) -> DataFrame:
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(location)
     path = F.col("_metadata.file_path")
-    marker = "/" + location.rstrip("/").rsplit("/", 1)[-1] + "/"
+    parsed = urlparse(location)
+    root = parsed.path if parsed.scheme else os.path.abspath(location)
+    marker = root.rstrip("/") + "/"
     relative = F.substring(path, F.instr(path, marker) + len(marker), F.length(path))
     return lines.select(relative.alias("file_name"), F.col("value").alias("line"))
 
