@@ -146,3 +146,15 @@ def test_release_rowwise_fixed_columns_do_not_depend_on_partitioning(records):
     cols = ["transaction_id", "location", "payment_method", "customer_id"]
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     assert a.where(F.round("amount", 2) != F.col("amount")).count() == 0
+
+
+def test_privatize_columns_chooses_by_type(records):
+    base = records.withColumn("a0", F.col("amount")).withColumn("m0", F.col("payment_method"))
+    out = noise.privatize_columns(base, ["amount", "is_fraud", "payment_method"], 1.0, SEED)
+    assert out.schema["is_fraud"].dataType.typeName() == "double"
+    s = noise_stats(out, "amount", "a0")
+    assert abs(s["mean"]) < 0.05 and abs(s["var"] - 2.0) < 0.15
+    changed = out.where(~F.col("payment_method").eqNullSafe(F.col("m0")))
+    assert changed.select("payment_method").distinct().count() == 1
+    assert out.select("transaction_id", "customer_id", "location").exceptAll(
+        records.select("transaction_id", "customer_id", "location")).count() == 0
