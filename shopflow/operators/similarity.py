@@ -6,16 +6,19 @@ finds its k nearest rows by Euclidean distance: the row itself first, then by
 distance rounded to 9 places, then by smaller ``line_no``.
 
 No pair of the full input is ever formed.  Rows are first collapsed to
-distinct points, each keeping only its k smallest line numbers (no row
-beyond them can be among anyone's k nearest).  The search then runs in
-passes over buckets of the scaled amount: every unresolved point is joined
-with the points of its own and both adjacent buckets, in every code cell.
-That band holds every point within distance ``w`` (the bucket width), so a
-point whose k-th candidate lies closer than ``w`` (with a margin for the
-rounding) has its exact answer.  The others go to the next pass with a
-wider bucket.  Dense regions resolve in the first, narrow pass; only sparse
-points pay for wide buckets.  Each pass is an equi-join plus a per-point
-top-k (which Spark limits on the map side), and its result is checkpointed.
+distinct points (a code cell and an amount), each keeping only its k
+smallest line numbers: no row beyond them can be among anyone's k nearest.
+The search then runs in passes over buckets of the scaled amount.  An
+unresolved point of width ``w`` is joined with the points of its own and
+both adjacent buckets, in every code cell nearer than ``w`` in code space.
+That band holds every point within distance ``w``, so a point whose k-th
+candidate lies closer than ``w`` (with a margin for the rounding) has its
+exact answer.  Any other point with k candidates knows an upper bound on
+its k-th distance and searches that wide next time, which settles it; a
+point with fewer candidates widens by a fixed factor.  Dense regions
+resolve in the first, narrow pass; only sparse points pay for wide bands.
+Each pass is an equi-join plus a per-point top-k (which Spark also limits
+on the map side), and its result is checkpointed.
 """
 
 from __future__ import annotations
@@ -37,9 +40,9 @@ ROUND_DIGITS = 9
 _ROUND_MARGIN = 1e-9
 # A point with fewer than k candidates widens its band by 2**5 for the next pass.
 _GROWTH_CLASSES = 5
-# The first width gives a point of the dense core about this many rows of
-# its own cell within the band: the core's spread divided by its share of
-# points, times k, times a factor for the many cells and their uneven sizes.
+# The first width is this factor times k times the typical gap between
+# points of the dense core (its interquartile spread over the point count);
+# the factor makes up for the points being spread over many code cells.
 _FIRST_WIDTH_FACTOR = 32.0
 
 
