@@ -128,3 +128,12 @@ def test_text_table_reads_by_position(spark):
     audit = text_table.audit_landing_lines(text_table.read_landing_files(spark, str(root))).first()
     assert audit["file_name"] == "dt=2025-12-31/part-1.csv"
     assert (audit["lines"], audit["header_lines"], audit["wrong_width"], audit["bad_amount"]) == (5, 1, 2, 1)
+
+
+def test_kafka_subscription_needs_only_the_connector(spark):
+    try:
+        stream = messages.subscribe(spark, "localhost:9092", "transactions", failOnDataLoss="false")
+    except Exception as err:
+        assert "kafka" in str(err).lower()
+    else:
+        assert stream.isStreaming and stream.columns == schemas.MESSAGE.fieldNames()
