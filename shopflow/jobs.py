@@ -75,22 +75,27 @@ def typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows per status, customer, location, payment method, product and year."""
     return reports.status_counts_by_year(typed_export(spark, data_dir))
 
 
 def payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and exact amount total per payment method, customer, location and transaction."""
     return reports.payment_breakdown(typed_export(spark, data_dir))
 
 
 def payment_measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment view in long form, one row per group and measure, in nested dimension order."""
     return reports.payment_measures_long(typed_export(spark, data_dir))
 
 
 def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and amount total nested by extra_6, payment, customer, location, product and transaction."""
     return reports.transaction_detail(typed_export(spark, data_dir))
 
 
 def single_value_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: the amount when all of its amounts agree, else a marker that there are many."""
     return reports.single_value_amount(typed_export(spark, data_dir))
 
 
@@ -224,14 +229,17 @@ def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable payment as [amount, payment code, location code]."""
     return similarity.feature_vector(_payments(spark, data_dir))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment features standardised by their mean and population deviation."""
     return similarity.standard_scale(similarity.feature_vector(_payments(spark, data_dir)))
 
 
 def knn_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment's five nearest payments (itself first) by scaled Euclidean distance."""
     return similarity.knn_self_join(similarity.feature_vector(_payments(spark, data_dir)))
 
 
@@ -248,10 +256,12 @@ def similar_transactions_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions searched and groups found by the similarity report."""
     return _report(spark, data_dir).summary
 
 
 def similar_groups_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three groups of the similarity report, in input order."""
     return _report(spark, data_dir).head
 
 
@@ -276,67 +286,83 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_anonymity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Privacy records of (location, payment method) classes with at least k rows."""
     return anonymity.k_anonymity_filter(_records(spark, data_dir), K, QUASI_IDENTIFIERS)
 
 
 def l_diversity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Privacy records of classes with at least l distinct fraud labels."""
     return anonymity.l_diversity_filter(_records(spark, data_dir), L, SENSITIVE, QUASI_IDENTIFIERS)
 
 
 def equivalence_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, distinct labels and amounts, and the k and l checks of every class."""
     return anonymity.equivalence_class_profile(_records(spark, data_dir), QUASI_IDENTIFIERS, K, L, SENSITIVE, "amount")
 
 
 def mask_small_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Privacy records with the identifiers of small classes masked."""
     return anonymity.mask_small_classes(_records(spark, data_dir), QUASI_IDENTIFIERS, K)
 
 
 def range_small_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Privacy records with small classes masked (location) or turned into ranges (customer)."""
     return anonymity.range_small_classes(_records(spark, data_dir), ("location", "customer_id"), K)
 
 
 def mask_then_suppress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask small classes, then drop rows whose masked class is still too small."""
     return anonymity.mask_then_suppress(_records(spark, data_dir), QUASI_IDENTIFIERS, K)
 
 
 def generalize_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's location, payment method and customer coarsened row by row."""
     return anonymity.generalize_identifiers(_records(spark, data_dir), ("location", "payment_method", "customer_id"))
 
 
 def noise_low_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laplace noise on the amounts of classes with too few distinct amounts."""
     return noise.noise_low_diversity(_records(spark, data_dir), QUASI_IDENTIFIERS, ["amount"], L, EPSILON, SEED)
 
 
 def perturb_sensitive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded Laplace noise on amounts and a one-in-ten flip of fraud labels."""
     return noise.perturb_sensitive(_records(spark, data_dir), ["amount", "is_fraud"], EPSILON, SEED)
 
 
 def laplace_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded Laplace noise on the listed numeric fields; text fields are skipped."""
     return noise.laplace_rounded(_records(spark, data_dir), ["amount", "location"], EPSILON, SEED)
 
 
 def randomized_response_bool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud label as a boolean, negated per record with probability 1 / (1 + e^epsilon)."""
     records = _records(spark, data_dir).withColumn("is_fraud", F.col("is_fraud") == 1)
     return noise.randomized_response_bool(records, "is_fraud", EPSILON, SEED)
 
 
 def laplace_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded Laplace noise on amount and fraud label."""
     return noise.laplace_fixed(_records(spark, data_dir), ["amount", "is_fraud"], EPSILON, SEED)
 
 
 def laplace_range_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laplace noise scaled by each listed column's own range; absent columns are skipped."""
     return noise.laplace_range_scaled(_records(spark, data_dir), ["amount", "discount"], EPSILON, SEED)
 
 
 def randomized_response_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment methods of randomly picked records replaced by one shared value."""
     return noise.randomized_response_category(_records(spark, data_dir), "payment_method", EPSILON, SEED)
 
 
 def privatize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Noise for numeric sensitive columns, shared-value randomized response for text ones."""
     return noise.privatize_columns(_records(spark, data_dir), ["amount", "is_fraud", "payment_method"], EPSILON, SEED)
 
 
 def privacy_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the input and after each release stage."""
     return releases.stage_counts(_records(spark, data_dir), POLICY)
 
 
@@ -369,11 +395,13 @@ def release_suppress_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_generalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask small classes, noise low-diversity classes, then noise every sensitive column."""
     return releases.release_generalize(_records(spark, data_dir), QUASI_IDENTIFIERS, ["amount", "is_fraud"],
                                        K, L, EPSILON, SEED)
 
 
 def release_rowwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release each record alone: generalise, perturb, then add rounded noise."""
     return releases.release_rowwise(_records(spark, data_dir), ("location", "payment_method", "customer_id"),
                                     ["amount", "is_fraud"], EPSILON, SEED)
 
