@@ -219,20 +219,25 @@ def _point_neighbours(rows: DataFrame, stats: Moments, k: int) -> DataFrame:
 
 
 def neighbour_lists(features: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
-    """Per row: ``line_no, transaction_id, features, neighbours`` (k structs, nearest first)."""
+    """Per row: ``line_no, transaction_id, features, neighbours`` (k structs, nearest first).
+
+    The input is materialised once (a narrow checkpoint), so the moments, the
+    points and the final join all read it instead of recomputing it.
+    """
+    features = features.select("line_no", "transaction_id", "features").checkpoint()
     stats = moments(features)
     a, p, c = _scaled(stats)
     rows = features.select(
         "line_no", "transaction_id", "features",
         F.col("features")[1].alias("pk"), F.col("features")[2].alias("lk"),
         a.alias("a"), p.alias("p"), c.alias("c"),
-    ).checkpoint()
+    )
     near = _point_neighbours(rows.select("line_no", "transaction_id", "pk", "lk", "a", "p", "c"), stats, k)
-    joined = rows.join(near, (rows.pk == near.pk) & (rows.lk == near.lk) & (rows.a == near.qa))
-    me = F.struct(F.lit(0.0).alias("dr"), rows.line_no, rows.transaction_id, F.lit(0.0).alias("d"))
-    others = F.filter(F.col("near"), lambda x: x["line_no"] != rows.line_no)
+    joined = rows.join(near.withColumnRenamed("qa", "a"), ["pk", "lk", "a"])
+    me = F.struct(F.lit(0.0).alias("dr"), F.col("line_no"), F.col("transaction_id"), F.lit(0.0).alias("d"))
+    others = F.filter(F.col("near"), lambda x: x["line_no"] != F.col("line_no"))
     nb = F.concat(F.array(me), F.slice(others, 1, k - 1))
-    return joined.select(rows.line_no, rows.transaction_id, rows.features, nb.alias("neighbours"))
+    return joined.select("line_no", "transaction_id", "features", nb.alias("neighbours"))
 
 
 def knn_self_join(features: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
