@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,20 +73,36 @@ class Moments:
     deviations: tuple[float, ...]
 
 
+# Features are summed as exact decimals with four places (exact for money
+# and for the integer codes), so the moments do not depend on row order.
+_EXACT = "decimal(18,4)"
+
+
 def moments(features: DataFrame, width: int = 3) -> Moments:
-    """The mean and population deviation of each feature position, in one aggregate.
+    """The mean and population deviation of each feature position, independent of row order.
 
-    The result is a handful of numbers, fetched once so that every later
-    stage scales with the same constants.
+    One aggregate collects, per position, the row count and the exact sums of
+    ``x`` and ``x * x`` (as decimals).  The mean is ``sum / n`` and the
+    variance ``(n * sum(x * x) - sum(x) ** 2) / n ** 2``, evaluated exactly
+    before the final rounding to a double, so no cancellation occurs and
+    any partitioning of the input gives the same bits.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("n")]
     for j in range(width):
-        x = F.col("features")[j]
-        aggs += [F.avg(x).alias(f"m{j}"), F.stddev_pop(x).alias(f"s{j}")]
+        x = F.col("features")[j].cast(_EXACT)
+        aggs += [F.sum(x).alias(f"s{j}"), F.sum(x * x).alias(f"q{j}")]
     row = features.agg(*aggs).first()
-    means = tuple(float(row[f"m{j}"] or 0.0) for j in range(width))
-    devs = tuple(float(row[f"s{j}"]) if row[f"s{j}"] else 1.0 for j in range(width))
-    return Moments(means, devs)
+    n = row["n"]
+    if not n:
+        return Moments((0.0,) * width, (1.0,) * width)
+    means, devs = [], []
+    for j in range(width):
+        total, squares = row[f"s{j}"], row[f"q{j}"]
+        means.append(float(total) / n)
+        spread = n * Fraction(squares) - Fraction(total) ** 2
+        variance = float(spread) / float(n * n)
+        devs.append(math.sqrt(variance) if variance > 0 else 1.0)
+    return Moments(tuple(means), tuple(devs))
 
 
 def _scaled(stats: Moments) -> list[Column]:
@@ -149,7 +166,8 @@ def _search_pass(queries: DataFrame, points: DataFrame, cell_pairs: DataFrame, w
     )
     pts = points.select(F.col("pk").alias("tpk"), F.col("lk").alias("tlk"), "a", "p", "c", "members",
                         bucket("a").alias("b"))
-    dist = F.sqrt((F.col("qa") - F.col("a")) ** 2 + (F.col("qp") - F.col("p")) ** 2 + (F.col("qc") - F.col("c")) ** 2)
+    da, dp, dc = F.col("qa") - F.col("a"), F.col("qp") - F.col("p"), F.col("qc") - F.col("c")
+    dist = F.sqrt(da * da + dp * dp + dc * dc)
     query = ["pk", "lk", "qa", "qp", "qc"]
     cand = q.join(pts, ["tpk", "tlk", "b"]).select(*query, dist.alias("d"), F.explode("members").alias("m"))
     cand = cand.select(*query, F.round("d", ROUND_DIGITS).alias("dr"), "m.line_no", "m.transaction_id", "d")

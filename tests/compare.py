@@ -58,7 +58,7 @@ def duck_rows(con, sql: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
     return names, [tuple(norm(v, digits) for v in row) for row in rel.fetchall()]
 
 
-def assert_same(df, con, sql: str, ordered: bool = False, digits: int = 6) -> None:
+def assert_same(df, con, sql: str, ordered: bool = False, digits: int = 17) -> None:
     names, expected = duck_rows(con, sql, digits)
     assert df.columns == names, (df.columns, names)
     actual = spark_rows(df, digits)
