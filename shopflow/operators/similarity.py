@@ -229,6 +229,7 @@ def _point_neighbours(rows: DataFrame, stats: Moments, k: int) -> DataFrame:
             "pk", "lk", F.col("qa").alias("a"), F.col("qp").alias("p"), F.col("qc").alias("c"),
             F.least(next_cls, F.lit(top)).cast("int").alias("cls"),
         )
+        # Width classes are small integers (at most ``top`` + 1 of them), so fetching them is cheap.
         classes = sorted(r["cls"] for r in pending.select("cls").distinct().collect())
     out = done[0]
     for part in done[1:]:

@@ -65,3 +65,13 @@ def test_sales_total_is_exact_whatever_the_order(spark):
     totals = {reports.sales_by_category(df.repartition(n)).first()["total_sales"] for n in (1, 3, 7)}
     assert totals == {3.0}
     assert reports.sales_by_category(df.where(F.lit(False))).count() == 0
+
+
+def test_fewer_rows_than_neighbours(spark):
+    rows = [(1, "A", 10.0, "paypal", "RU"), (2, "B", 12.0, "paypal", "RU"), (3, "C", 500.0, "cash", None)]
+    df = spark.createDataFrame(rows, "line_no long, transaction_id string, amount double, payment_method string, location string")
+    got = similarity.knn_self_join(similarity.feature_vector(df)).collect()
+    by_line = {}
+    for r in got:
+        by_line.setdefault(r["line_no"], []).append((r["rank"], r["neighbor_line_no"]))
+    assert {k: [n for _, n in sorted(v)] for k, v in by_line.items()} == {1: [1, 2, 3], 2: [2, 1, 3], 3: [3, 2, 1]}
