@@ -22,9 +22,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "shopflow", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume; extra ``conf`` wins."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "shopflow", **conf: str) -> SparkSession:
+    """A session with the settings the jobs assume; extra ``conf`` wins.
+
+    With ``master=None`` the master comes from the environment (spark-submit).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
