@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,14 +72,24 @@ def laplace_range_scaled(df: DataFrame, columns: Sequence[str], epsilon: float,
     ranges come from one aggregate over the input, attached as scalar
     subqueries (a single row each, merged into one job by the optimizer).
     """
-    seed = draws.fresh_seed() if seed is None else seed
     present = [c for c in columns if c in df.columns]
     if not present:
         return df
     ranges = df.agg(*[(F.max(c) - F.min(c)).cast("double").alias(c) for c in present])
+    return add_scaled_laplace(df, {c: ranges.select(c).scalar() for c in present}, epsilon, seed, stage)
+
+
+def add_scaled_laplace(df: DataFrame, ranges: dict[str, Column], epsilon: float, seed: int | None = None,
+                       stage: str = "laplace_range") -> DataFrame:
+    """Add Laplace noise with scale ``range / epsilon`` to each column of ``ranges``.
+
+    ``ranges`` maps a column to a scalar Column holding its range; a zero or
+    null range adds no noise.  Noisy columns become doubles; nulls stay null.
+    """
+    seed = draws.fresh_seed() if seed is None else seed
     changes = {}
-    for c in present:
-        scale = ranges.select(c).scalar() / F.lit(float(epsilon))
+    for c, spread in ranges.items():
+        scale = spread / F.lit(float(epsilon))
         noise = F.when(scale > 0, draws.laplace(scale, seed, stage, c)).otherwise(F.lit(0.0))
         changes[c] = F.col(c).cast("double") + noise
     return df.withColumns(changes)

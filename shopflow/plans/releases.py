@@ -62,9 +62,29 @@ def suppress(df: DataFrame, policy: PrivacyPolicy) -> DataFrame:
 
 
 def release_suppress_range(df: DataFrame, policy: PrivacyPolicy, seed: int | None = None) -> DataFrame:
-    """Suppress, then add Laplace noise scaled by each column's range over the surviving rows."""
-    kept = suppress(df, policy)
-    return noise.laplace_range_scaled(kept, policy.numeric_columns, policy.epsilon, seed, "release_range")
+    """Suppress, then add Laplace noise scaled by each column's range over the surviving rows.
+
+    The class aggregate that decides which classes survive also records each
+    class's minimum and maximum, so the surviving range comes from the small
+    class table instead of a second pass over the rows.  Absent columns are
+    skipped, and a column constant over the surviving rows gets no noise.
+    """
+    qi, sensitive = list(policy.quasi_identifiers), policy.sensitive_attribute
+    columns = [c for c in policy.numeric_columns if c in df.columns]
+    base = df.where(anonymity.has_class(qi))
+    extremes = []
+    for c in columns:
+        extremes += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
+    stats = base.groupBy(*qi).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct(sensitive).alias("_distinct"), *extremes
+    )
+    survivors = stats.where((F.col("_rows") >= policy.k) & (F.col("_distinct") >= policy.l))
+    spreads = survivors.agg(
+        *[(F.max(f"_hi_{c}") - F.min(f"_lo_{c}")).cast("double").alias(c) for c in columns]
+    ) if columns else None
+    kept = base.join(survivors.select(*qi), qi, "left_semi").select(*df.columns)
+    ranges = {c: spreads.select(c).scalar() for c in columns}
+    return noise.add_scaled_laplace(kept, ranges, policy.epsilon, seed, "release_range")
 
 
 def release_suppress_fixed(df: DataFrame, policy: PrivacyPolicy, seed: int | None = None) -> DataFrame:
