@@ -96,32 +96,35 @@ def release_suppress_fixed(df: DataFrame, policy: PrivacyPolicy, seed: int | Non
 def stage_counts(df: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """Row and column counts of the input and after each stage of the suppress-then-noise release.
 
-    One class aggregate yields all four counts: the noise stage keeps every
-    row, so its count equals the l-diversity stage.
+    One aggregate over all rows yields all four counts: rows are grouped by
+    their QIs (rows with a null QI form groups that count only towards the
+    input), and the noise stage keeps every row, so its count equals the
+    l-diversity stage.
     """
-    stats = anonymity.class_stats(df, policy.quasi_identifiers, [policy.sensitive_attribute])
-    meets_k = F.col("row_count") >= policy.k
-    meets_l = F.col(f"distinct_{policy.sensitive_attribute}") >= policy.l
-    totals = stats.agg(
-        F.sum(F.when(meets_k, F.col("row_count")).otherwise(0)).alias("k_rows"),
-        F.sum(F.when(meets_k & meets_l, F.col("row_count")).otherwise(0)).alias("l_rows"),
+    qi, sensitive = list(policy.quasi_identifiers), policy.sensitive_attribute
+    groups = df.groupBy(*qi).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct(sensitive).alias("distinct"),
+        F.min(anonymity.has_class(qi).cast("int")).alias("valid"),
     )
-    total_rows = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    width = len(df.columns)
-    counts = totals.select(
-        F.lit(total_rows).alias("input"),
-        F.coalesce(F.col("k_rows"), F.lit(0)).cast("long").alias("k_anonymity"),
-        F.coalesce(F.col("l_rows"), F.lit(0)).cast("long").alias("l_diversity"),
-        F.coalesce(F.col("l_rows"), F.lit(0)).cast("long").alias("released"),
+    meets_k = (F.col("valid") == 1) & (F.col("row_count") >= policy.k)
+    meets_l = F.col("distinct") >= policy.l
+    counts = groups.agg(
+        F.sum("row_count").alias("input"),
+        F.sum(F.when(meets_k, F.col("row_count")).otherwise(0)).alias("k_anonymity"),
+        F.sum(F.when(meets_k & meets_l, F.col("row_count")).otherwise(0)).alias("l_diversity"),
+    ).select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("input", "k_anonymity", "l_diversity")],
+        F.coalesce(F.col("l_diversity"), F.lit(0)).cast("long").alias("released"),
     )
-    long = counts.unpivot([], ["input", "k_anonymity", "l_diversity", "released"], "stage", "row_count")
-    order = F.create_map(*[x for i, s in enumerate(["input", "k_anonymity", "l_diversity", "released"], 1)
-                           for x in (F.lit(s), F.lit(i))])
+    stages = ["input", "k_anonymity", "l_diversity", "released"]
+    long = counts.unpivot([], stages, "stage", "row_count")
+    order = F.create_map(*[x for i, name in enumerate(stages, 1) for x in (F.lit(name), F.lit(i))])
     return long.select(
         "stage",
         order[F.col("stage")].cast("int").alias("stage_order"),
         F.col("row_count").cast("long").alias("row_count"),
-        F.lit(width).cast("int").alias("column_count"),
+        F.lit(len(df.columns)).cast("int").alias("column_count"),
     )
 
 
