@@ -177,3 +177,16 @@ def test_similar_groups_per_batch_equal_batch_search_on_one_batch(spark, medium_
     got = jobs.stream_similar_groups(spark, medium_dir)
     want = jobs.similar_transactions_report(spark, medium_dir)
     assert rows(got) == rows(want)
+
+
+def test_raw_capture_resumes_after_the_last_committed_files(spark, medium_dir, messages_feed):
+    feed = messages_feed
+    out, ckpt = feed.path("out"), feed.path("ckpt")
+    for step in (1, 3):
+        feed.release(step)
+        drain(ingest.start_raw_capture(replay_archive(spark, feed.source, files_per_trigger=1), out, ckpt,
+                                       trigger_once=True))
+    got = spark.read.schema(schemas.MESSAGE).parquet(out)
+    want = jobs.table(spark, medium_dir, "topic_messages").where("topic = 'transactions'")
+    assert got.count() == got.select("partition", "offset").distinct().count()
+    assert rows(got) == rows(want)
