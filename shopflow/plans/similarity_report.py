@@ -44,12 +44,13 @@ def similar_transactions_report(spark: SparkSession, lines: DataFrame, output_pa
     """Parse the lines, find groups, write them as JSON and report on them.
 
     Malformed lines are written to ``rejects_path`` with their ``line_no``.
-    The groups are computed once, written together with the place of each
-    group in input order, and every report reads the written files.
+    Each line is parsed once.  The groups are computed once, written together
+    with the place of each group in input order, and every report reads the
+    written files.
     """
-    rows, rejects = parse_payment_lines(lines)
+    rows, rejects = parse_payment_lines(lines, materialize=True)
     rejects.write.mode("overwrite").parquet(rejects_path)
-    features = similarity.feature_vector(rows).checkpoint()
+    features = similarity.feature_vector(rows)
     groups = similarity.similar_groups(features, k, radius, with_place=True)
     placed_path = output_path.rstrip("/") + "-placed"
     groups.write.mode("overwrite").parquet(placed_path)

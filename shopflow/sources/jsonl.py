@@ -40,7 +40,8 @@ def _is_one_object(line: Column, parsed: Column) -> Column:
     )
 
 
-def parse_payment_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_payment_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line",
+                        materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse JSON Lines payments into ``(rows, rejects)``.
 
     ``rows``: one row per line holding exactly one JSON object, with
@@ -55,14 +56,19 @@ def parse_payment_lines(lines: DataFrame, line_no: str = "line_no", line: str =
     """
     named = lines.select(F.col(line_no).alias("line_no"), F.col(line).alias("line"))
     parsed = with_once(named, "j", F.from_json(F.col("line"), _PAYMENT_TEXT, {"columnNameOfCorruptRecord": _CORRUPT}))
-    parsed = parsed.withColumn("ok", _is_one_object(F.col("line"), F.col("j")))
+    ok = _is_one_object(F.col("line"), F.col("j"))
     amount_text = F.col("j.amount")
-    rows = parsed.where("ok").select(
+    fields = parsed.select(
         "line_no",
+        ok.alias("ok"),
         F.col("j.transaction_id").alias("transaction_id"),
         F.when(amount_text.rlike(_NUMBER), amount_text.try_cast("double")).alias("amount"),
         F.col("j.payment_method").alias("payment_method"),
         F.col("j.location").alias("location"),
+        F.when(~ok, F.col("line")).alias("rejected_line"),
     )
-    rejects = parsed.where(~F.col("ok")).select("line_no", "line")
+    if materialize:
+        fields = fields.checkpoint()
+    rows = fields.where("ok").select("line_no", "transaction_id", "amount", "payment_method", "location")
+    rejects = fields.where(~F.col("ok")).select("line_no", F.col("rejected_line").alias("line"))
     return rows, rejects
