@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm import languages, toxicity
 from shopflow.llm.fingerprints import edited_likeness
+from shopflow.llm.main_text import extract_main_text
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack, token_pieces
 from shopflow.llm.phrase_index import contamination
@@ -59,3 +61,28 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return edited_likeness(_table(spark, folder, "documents"))
+
+
+def _fold(folds: int):
+    """A stable fold number of a document."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; the fifth of them in fold 0 is never learned from."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(_fold(5) != 0))
+    scores = toxicity.score(docs, model)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; the quarter of them in fold 2 is never learned from."""
+    docs = _table(spark, folder, "documents")
+    found = languages.predict(docs, languages.train(docs.where(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_main_text(_table(spark, folder, "pages"))
