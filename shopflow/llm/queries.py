@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import languages, toxicity
 from shopflow.llm.fingerprints import edited_likeness
+from shopflow.llm.line_dedup import remove_repeated_lines
 from shopflow.llm.main_text import extract_main_text
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack, token_pieces
@@ -86,3 +87,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of any document."""
+    return remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "n_removed", "emptied")
