@@ -27,7 +27,7 @@ _PIECES = "doc_id long, doc_tokens long, start long, length long, ids_crc32 long
 
 def _cut(batches: Iterable[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, data, offsets in pieces(batch.column(1), 8 << 20):
+        for rows, data, offsets in pieces(batch.column(1), 4 << 20):
             ids, first = encoder(tokenizer).encode(data, offsets, end_id)
             counts = np.diff(first)
             parts = -(-counts // capacity)

@@ -26,7 +26,7 @@ from shopflow.llm.tables import stored
 from shopflow.llm.text_arrays import pieces
 from shopflow.llm.token_ids import encoder
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 _BLOCKS = "part int, block int, doc_ids array<long>, lengths array<long>, "
 #: Bytes of each of the four numbers of a control byte, two bits a number, the lowest first.
 _WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1

@@ -10,13 +10,14 @@ only for new ones, which is several times faster than encoding every text.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from shopflow.llm.text_arrays import byte_mask, byte_values, span_hashes
 
-CACHE_WORDS = 2_000_000
+CACHE_WORDS = 1_500_000
 _SPACE = byte_mask((0x20, 0x20), (0x09, 0x0D))
 _EXACT = byte_values(lower=False)
 
@@ -50,7 +51,7 @@ class TextEncoder:
     def _forget(self) -> None:
         self.keys = np.empty(0, np.uint64)
         self.first, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.ids = np.empty(0, np.uint32)
+        self.ids = np.zeros(1, np.uint32)  # the first is the end id
 
     def _learn(self, keys: np.ndarray, parts: list[str]) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
@@ -58,7 +59,7 @@ class TextEncoder:
             self._forget()
         counts = np.fromiter(map(len, found), np.int64, len(found))
         first = np.cumsum(counts) - counts + len(self.ids)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))])
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
         self.first, self.counts = np.insert(self.first, at, first), np.insert(self.counts, at, counts)
@@ -79,16 +80,14 @@ class TextEncoder:
             text = data.tobytes()
             self._learn(keys[new], [text[a:b].decode("utf-8", "replace") for a, b in zip(starts[sample[new]], ends[sample[new]], strict=True)])
             at = np.searchsorted(self.keys, keys)
-        first, counts = self.first[at][which], self.counts[at][which]
-        # The end id takes one place after the last part of each row.
-        parts = np.searchsorted(starts, offsets)
-        totals = np.concatenate([[0], np.cumsum(counts)])
-        row_first = totals[parts] + np.arange(len(offsets))
-        out = np.full(row_first[-1], end_id, np.uint32)
-        source = np.repeat(first - totals[:-1], counts) + np.arange(totals[-1])
-        target = np.arange(totals[-1]) + np.repeat(np.arange(len(offsets) - 1), np.diff(totals[parts]))
-        out[target] = self.ids[source]
-        return out, row_first
+        # The end id counts as one more part after those of each row.
+        ends = np.searchsorted(starts, offsets[1:])
+        first, counts = np.insert(self.first[at][which], ends, 0), np.insert(self.counts[at][which], ends, 1)
+        totals = np.cumsum(counts)
+        self.ids[0] = end_id
+        source = np.repeat(first - totals + counts, counts)
+        source += np.arange(len(source))
+        return self.ids[source], np.concatenate([[0], totals[ends + np.arange(len(ends))]])
 
 
 @lru_cache(maxsize=2)
