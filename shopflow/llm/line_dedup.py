@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.fingerprints import let
+from shopflow.llm.near_duplicates import similar_texts
 from shopflow.llm.tables import stored
 from shopflow.llm.text_arrays import Words, find_words, mix, pieces, span_hashes
 
@@ -92,17 +94,6 @@ def _entries(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np
             )
 
 
-def _wanted_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of the wanted lines (set_id, line_no) of each text."""
-    for batch in batches:
-        for rows, data, offsets in pieces(batch.column("text")):
-            row, line_no, sizes, hashes = _word_sets(data, offsets, np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            first, start = np.searchsorted(row, np.arange(len(offsets) - 1)), np.cumsum(sizes) - sizes
-            found = [(w["set_id"], first[i] + w["line_no"]) for i, wanted in enumerate(batch.column("wanted")[rows].to_pylist()) for w in wanted]
-            words = [hashes[start[line] : start[line] + sizes[line]].view(np.int64) for _, line in found]
-            yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in found], pa.int64()), pa.array(words, pa.list_(pa.int64()))], ["set_id", "words"])
-
-
 def _least_shared(a: Column, b: Column, ratio: Fraction) -> Column:
     """Words that sets of two sizes must share for the similarity."""
     part, whole = ratio.numerator, ratio.numerator + ratio.denominator
@@ -110,7 +101,7 @@ def _least_shared(a: Column, b: Column, ratio: Fraction) -> Column:
 
 
 def _similar_sets(sets: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
-    """(a, b): similar word sets, a standing earlier than b."""
+    """set_id of the word sets that are similar to one that stands earlier."""
     keys = sets.select("set_id", "size", "parity", F.posexplode("rare").alias("at", "word"))
     left, right = (keys.select("word", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "parity", "at")]) for x in "ab")
     shared = _least_shared(F.col("size_a"), F.col("size_b"), ratio)
@@ -127,12 +118,14 @@ def _similar_sets(sets: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFra
     firsts = sets.select("set_id", "place")
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(firsts, "set_id")
     wanted = needed.groupBy("place.doc_id").agg(F.collect_list(F.struct("set_id", "place.line_no")).alias("wanted"))
-    words = stored(texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_wanted_sets, "set_id long, words array<long>").dropDuplicates(["set_id"]), "line-words")
-    sides = [words.join(firsts, "set_id").select(F.col("set_id").alias(x), F.col("words").alias(f"words_{x}"), F.col("place").alias(f"place_{x}")) for x in "ab"]
-    both = F.size(F.array_intersect("words_a", "words_b"))
-    enough = both * ratio.denominator >= (F.size("words_a") + F.size("words_b") - both) * ratio.numerator
-    later = F.when(F.col("place_a") < F.col("place_b"), F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(enough).select(later.alias("pair")).select("pair.*")
+    line = let(F.split("text", "\n", -1), lambda held: F.transform("wanted", lambda w: F.struct(w["set_id"].alias("set_id"), F.get(held, w["line_no"]).alias("line"))))
+    lines = stored(texts.join(wanted, "doc_id").select(F.explode(line).alias("w")).select("w.*"), "line-texts")
+    left, right = (lines.select(F.col("set_id").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
+    similar = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
+        lambda batches: similar_texts(batches, 1, ratio.numerator, ratio.denominator), "a long, b long"
+    )
+    places = [firsts.select(F.col("set_id").alias(x), F.col("place").alias(f"place_{x}")) for x in "ab"]
+    return similar.join(places[0], "a").join(places[1], "b").select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("set_id"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -155,7 +148,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     lines = stored(texts.mapInArrow(lambda batches: _entries(batches, hashes, often, least_words, ratio.numerator, ratio.denominator), _LINES), "lines")
     place = F.struct("doc_id", "line_no")
     sets = lines.groupBy("set_id").agg(F.min(place).alias("place"), F.first("size").alias("size"), F.first("parity").alias("parity"), F.first("rare").alias("rare"))
-    near = _similar_sets(stored(sets, "line-sets"), texts, ratio).select(F.col("b").alias("set_id"), F.lit(True).alias("near")).distinct()
+    near = _similar_sets(stored(sets, "line-sets"), texts, ratio).distinct().withColumn("near", F.lit(True))
     known = lines.groupBy("set_id").agg(F.min(place).alias("place")).join(near, "set_id", "left")
     repeats = lines.select("doc_id", "line_no", "set_id").join(known, "set_id").where(F.coalesce("near", F.lit(False)) | (place != F.col("place")))
     return repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("lines"))

@@ -50,8 +50,8 @@ def _signatures(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             )
 
 
-def _similar(batches: Iterable[pa.RecordBatch], size: int, part: int, whole: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose sets have whole * shared >= part * union."""
+def similar_texts(batches: Iterable[pa.RecordBatch], size: int, part: int, whole: int) -> Iterator[pa.RecordBatch]:
+    """Of pairs (a, b, text_a, text_b), those whose sets of ``size``-word runs have whole * shared >= part * union."""
     for batch in batches:
         left, right, keep = batch.column("a").to_numpy(), batch.column("b").to_numpy(), []
         last, base = None, np.empty(0, np.uint64)
@@ -98,7 +98,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
         left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return stored(
             close.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
-                lambda batches: _similar(batches, shingle_size, ratio.numerator, ratio.denominator), "a long, b long"
+                lambda batches: similar_texts(batches, shingle_size, ratio.numerator, ratio.denominator), "a long, b long"
             ),
             "similar",
         )

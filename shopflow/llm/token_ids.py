@@ -54,9 +54,9 @@ class TextEncoder:
         self.ids = np.zeros(1, np.uint32)  # the first is the end id
 
     def _learn(self, keys: np.ndarray, parts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
-        if len(self.keys) + len(keys) > CACHE_WORDS:
-            self._forget()
+        # In small groups, as the library's results take much more memory than the ids.
+        groups = (parts[i : i + 10_000] for i in range(0, len(parts), 10_000))
+        found = [x.ids for group in groups for x in self.tokenizer.encode_batch(group, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         first = np.cumsum(counts) - counts + len(self.ids)
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))])
