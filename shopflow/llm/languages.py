@@ -132,8 +132,8 @@ def train(labelled: DataFrame, seed: int = 1) -> Field:
 
 def word_marginals(field: Field, hashes: np.ndarray, slots: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Probability of each language for every word (words x languages); chains never span two texts."""
-    if not len(hashes):
-        return np.zeros((0, len(field.languages)))
+    if not len(hashes) or not field.languages:
+        return np.zeros((len(hashes), len(field.languages)))
     scores = field.weights[_with_lexicon(hashes, slots, field.lexicon, field.owner, len(field.languages))].sum(axis=1)
     counts = np.diff(first)
     chains = -(-counts // CHAIN)
