@@ -1,20 +1,15 @@
-"""Exact money totals.
-
-Amounts arrive as doubles, whose sums depend on the order of addition and so
-on the partitioning.  Totals are accumulated as decimals with ten places
-(exact for any amount written with up to ten decimals) and returned as
-doubles, so the same rows always give the same total.
-"""
+"""Money totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,10)"
-
 
 def money_sum(c: str | Column) -> Column:
-    """The exact sum of the non-null amounts, as a double; null when there are none."""
+    """The sum of the non-null amounts as a double; null when there are none.
+
+    Doubles of any size add up; the last digits may depend on the order of rows.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(MONEY)).cast("double")
+    return F.sum(col.cast("double"))

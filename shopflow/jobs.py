@@ -7,8 +7,7 @@ shop's standard settings, and returns a DataFrame.  Jobs with a sink write
 under the session's shared checkpoint folder and return what they wrote,
 read back.  Streaming jobs replay the table as a stream until it is drained.
 
-The noise jobs draw from a fixed seed so that reruns agree; pass a fresh
-secret seed (the operators' default) for real releases.
+The noise jobs draw from a fresh secret seed on every run.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from shopflow.plans import releases, similarity_report
 from shopflow.session import work_path
 from shopflow.sources.csv import read_csv_typed, type_export_rows, write_csv
 from shopflow.sources.jsonl import parse_payment_lines
-from shopflow.sources.messages import TRANSACTIONS_TOPIC, decode_transactions, replay_archive
+from shopflow.sources.messages import TRANSACTIONS_TOPIC, decode_transactions, lateness_by_partition, replay_archive
 from shopflow.sources.parquet import write_parquet
 from shopflow.streaming import aggregates, duplicates, ingest, micro_batches
 from shopflow.streaming.sinks import read_batch_folders
@@ -39,7 +38,8 @@ K = POLICY.k
 L = POLICY.l
 SENSITIVE = POLICY.sensitive_attribute
 EPSILON = POLICY.epsilon
-SEED = 20251001
+# None: every run draws its noise from a fresh secret seed.
+SEED: int | None = None
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,7 +105,6 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a Parquet folder with all purchases and read it back."""
     path = work_path(spark, "parquet_sink")
     write_parquet(table(spark, data_dir, "purchases"), path)
-    write_parquet(table(spark, data_dir, "purchases"), path)
     return spark.read.parquet(path)
 
 
@@ -114,7 +113,6 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     records = table(spark, data_dir, "privacy_records")
     path = work_path(spark, "csv_sink")
     write_csv(records, path)
-    write_csv(records, path)
     return read_csv_typed(spark, path, records.schema)
 
 
@@ -129,6 +127,11 @@ def _messages_stream(spark: SparkSession, data_dir: str, topic: str | None = TRA
     return replay_archive(spark, data_dir, topic=topic, glob="topic_messages.parquet")
 
 
+def message_lateness_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far event time trails broker time, per topic partition."""
+    return lateness_by_partition(table(spark, data_dir, "topic_messages"))
+
+
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages of the transactions topic, captured by a stream and read back."""
     path, ckpt = work_path(spark, "stream_source"), work_path(spark, "stream_source-ckpt")
@@ -374,7 +377,15 @@ def _release_to_csv(spark: SparkSession, records: DataFrame, released: DataFrame
     written = read_csv_typed(spark, path, released.schema)
     releases.stage_counts(records, policy).orderBy("stage_order").show(truncate=False)
     if preview:
-        written.show(5, truncate=False)
+        stages = {
+            "input": records,
+            "k_anonymity": anonymity.k_anonymity_filter(records, policy.k, list(policy.quasi_identifiers)),
+            "l_diversity": releases.suppress(records, policy),
+            "released": written,
+        }
+        for stage, rows in stages.items():
+            print(f"{stage}:")
+            rows.show(5, truncate=False)
     return written
 
 

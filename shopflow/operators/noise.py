@@ -68,11 +68,11 @@ def laplace_range_scaled(df: DataFrame, columns: Sequence[str], epsilon: float,
                          seed: int | None = None, stage: str = "laplace_range") -> DataFrame:
     """Add Laplace noise with scale ``(max - min) / epsilon`` of each listed column's own values.
 
-    Absent columns are skipped, and a constant column gets no noise.  The
+    Absent and text columns are skipped, and a constant column gets no noise.  The
     ranges come from one aggregate over the input, attached as scalar
     subqueries (a single row each, merged into one job by the optimizer).
     """
-    present = [c for c in columns if c in df.columns]
+    present = [c for c in columns if c in df.columns and _numeric(df, c)]
     if not present:
         return df
     ranges = df.agg(*[(F.max(c) - F.min(c)).cast("double").alias(c) for c in present])

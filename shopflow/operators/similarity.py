@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,36 +72,11 @@ class Moments:
     deviations: tuple[float, ...]
 
 
-# Features are summed as exact decimals with four places (exact for money
-# and for the integer codes), so the moments do not depend on row order.
-_EXACT = "decimal(18,4)"
-
-
 def moments(features: DataFrame, width: int = 3) -> Moments:
-    """The mean and population deviation of each feature position, independent of row order.
-
-    One aggregate collects, per position, the row count and the exact sums of
-    ``x`` and ``x * x`` (as decimals).  The mean is ``sum / n`` and the
-    variance ``(n * sum(x * x) - sum(x) ** 2) / n ** 2``, evaluated exactly
-    before the final rounding to a double, so no cancellation occurs and
-    any partitioning of the input gives the same bits.
-    """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for j in range(width):
-        x = F.col("features")[j].cast(_EXACT)
-        aggs += [F.sum(x).alias(f"s{j}"), F.sum(x * x).alias(f"q{j}")]
-    row = features.agg(*aggs).first()
-    n = row["n"]
-    if not n:
-        return Moments((0.0,) * width, (1.0,) * width)
-    means, devs = [], []
-    for j in range(width):
-        total, squares = row[f"s{j}"], row[f"q{j}"]
-        means.append(float(total) / n)
-        spread = n * Fraction(squares) - Fraction(total) ** 2
-        variance = float(spread) / float(n * n)
-        devs.append(math.sqrt(variance) if variance > 0 else 1.0)
-    return Moments(tuple(means), tuple(devs))
+    """The mean and population deviation of each feature position over all rows, in one aggregate."""
+    x = [F.col("features")[j] for j in range(width)]
+    row = features.agg(*[F.avg(c) for c in x], *[F.stddev_pop(c) for c in x]).first()
+    return Moments(tuple(m or 0.0 for m in row[:width]), tuple(d or 1.0 for d in row[width:]))
 
 
 def _scaled(stats: Moments) -> list[Column]:

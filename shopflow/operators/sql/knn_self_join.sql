@@ -26,24 +26,10 @@ WITH checked AS (
   WHERE amount IS NOT NULL AND NOT isnan(amount)
 )
 , moments AS (
-  SELECT m0, m1, m2,
-         CASE WHEN v0 > 0 THEN sqrt(v0) ELSE 1 END AS s0,
-         CASE WHEN v1 > 0 THEN sqrt(v1) ELSE 1 END AS s1,
-         CASE WHEN v2 > 0 THEN sqrt(v2) ELSE 1 END AS s2
-  FROM (
-    SELECT CAST(t0 AS DOUBLE) / n AS m0, CAST(t1 AS DOUBLE) / n AS m1, CAST(t2 AS DOUBLE) / n AS m2,
-           CAST(n * q0 - CAST(t0 AS DECIMAL(19,4)) * CAST(t0 AS DECIMAL(19,4)) AS DOUBLE) / CAST(n * n AS DOUBLE) AS v0,
-           CAST(n * q1 - CAST(t1 AS DECIMAL(19,4)) * CAST(t1 AS DECIMAL(19,4)) AS DOUBLE) / CAST(n * n AS DOUBLE) AS v1,
-           CAST(n * q2 - CAST(t2 AS DECIMAL(19,4)) * CAST(t2 AS DECIMAL(19,4)) AS DOUBLE) / CAST(n * n AS DOUBLE) AS v2
-    FROM (
-      SELECT count(*) AS n,
-             sum(CAST(f0 AS DECIMAL(18,4))) AS t0, sum(CAST(f1 AS DECIMAL(18,4))) AS t1, sum(CAST(f2 AS DECIMAL(18,4))) AS t2,
-             sum(CAST(f0 AS DECIMAL(18,4)) * CAST(f0 AS DECIMAL(18,4))) AS q0,
-             sum(CAST(f1 AS DECIMAL(18,4)) * CAST(f1 AS DECIMAL(18,4))) AS q1,
-             sum(CAST(f2 AS DECIMAL(18,4)) * CAST(f2 AS DECIMAL(18,4))) AS q2
-      FROM features
-    )
-  )
+  SELECT avg(f0) AS m0, CASE WHEN stddev_pop(f0) > 0 THEN stddev_pop(f0) ELSE 1 END AS s0,
+         avg(f1) AS m1, CASE WHEN stddev_pop(f1) > 0 THEN stddev_pop(f1) ELSE 1 END AS s1,
+         avg(f2) AS m2, CASE WHEN stddev_pop(f2) > 0 THEN stddev_pop(f2) ELSE 1 END AS s2
+  FROM features
 ), scaled AS (
   SELECT line_no, transaction_id, f0, f1, f2, (f0 - m0) / s0 AS a, (f1 - m1) / s1 AS p, (f2 - m2) / s2 AS c
   FROM features, moments

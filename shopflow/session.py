@@ -39,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local run, a fresh folder is made and
-    registered, so later calls in the same session agree.
+    When neither is set, a local run gets a fresh folder; on a cluster this
+    raises, since the executors would not share a folder of one machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="shopflow-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -47,12 +47,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV with a header whose columns are taken by position with ``schema``."""
+    """Read a CSV with a header whose columns are taken by position with ``schema``.
+
+    A field without any text is null; a quoted empty text stays empty.
+    """
     return (
         spark.read.options(**ROUND_TRIP_OPTIONS)
         .option("multiLine", "true")
         .option("header", "true")
         .option("enforceSchema", "true")
+        .option("nullValue", "\u0001")  # never occurs, else quoted empty text would be null too
         .option("mode", "PERMISSIVE")
         .schema(schema)
         .csv(path)

@@ -7,14 +7,13 @@ rejected line can be traced back to its source line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.functions.json_objects import one_object
 from shopflow.functions.once import with_once
 
-_CORRUPT = "_corrupt_record"
-
 # Every field is read as text: a JSON number arrives as its text, and a quoted
 # number is accepted for the amount as well.
 _PAYMENT_TEXT = T.StructType(
@@ -23,23 +22,12 @@ _PAYMENT_TEXT = T.StructType(
         T.StructField("amount", T.StringType()),
         T.StructField("payment_method", T.StringType()),
         T.StructField("location", T.StringType()),
-        T.StructField(_CORRUPT, T.StringType()),
     ]
 )
 
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def _is_one_object(line: Column, parsed: Column) -> Column:
-    trimmed = F.trim(line)
-    return (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
-
-
 def parse_payment_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line",
                         materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse JSON Lines payments into ``(rows, rejects)``.
@@ -55,8 +43,8 @@ def parse_payment_lines(lines: DataFrame, line_no: str = "line_no", line: str =
     so a caller that uses both should persist or write ``rows`` first.
     """
     named = lines.select(F.col(line_no).alias("line_no"), F.col(line).alias("line"))
-    parsed = with_once(named, "j", F.from_json(F.col("line"), _PAYMENT_TEXT, {"columnNameOfCorruptRecord": _CORRUPT}))
-    ok = _is_one_object(F.col("line"), F.col("j"))
+    parsed = with_once(named, "j", one_object(F.col("line"), _PAYMENT_TEXT))
+    ok = F.col("j").isNotNull()
     amount_text = F.col("j.amount")
     fields = parsed.select(
         "line_no",

@@ -21,14 +21,14 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(value, digits: int = 6):
-    """A hashable, rounded form of a value, so that results can be compared as multisets."""
+def norm(value, digits: int = 10):
+    """A hashable form of a value, floats to so many significant digits, so that results compare as multisets."""
     if value is None:
         return None
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, digits) + 0.0
+        return float(f"{value:.{digits}g}") + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     if isinstance(value, dict):
@@ -48,23 +48,31 @@ def norm(value, digits: int = 6):
     return value
 
 
-def spark_rows(df, digits: int = 6) -> list[tuple]:
+def spark_rows(df, digits: int = 10) -> list[tuple]:
     return [tuple(norm(v, digits) for v in row) for row in df.collect()]
 
 
-def duck_rows(con, sql: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
+def duck_rows(con, sql: str, digits: int = 10) -> tuple[list[str], list[tuple]]:
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
     return names, [tuple(norm(v, digits) for v in row) for row in rel.fetchall()]
 
 
-def assert_same(df, con, sql: str, ordered: bool = False, digits: int = 17) -> None:
+def assert_same(df, con, sql: str, ordered: bool = False, digits: int = 10) -> None:
     names, expected = duck_rows(con, sql, digits)
     assert df.columns == names, (df.columns, names)
     actual = spark_rows(df, digits)
     if ordered:
-        assert actual == expected
-    else:
-        missing = Counter(expected) - Counter(actual)
-        extra = Counter(actual) - Counter(expected)
-        assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5], len(actual), len(expected))
+        assert len(actual) == len(expected) and all(map(close, actual, expected))
+        return
+    missing, extra = (sorted((a - b).elements(), key=repr) for a, b in ((Counter(expected), Counter(actual)), (Counter(actual), Counter(expected))))
+    assert len(missing) == len(extra) and all(map(close, missing, extra)), (missing[:5], extra[:5], len(actual), len(expected))
+
+
+def close(a, b) -> bool:
+    """Equal, but for the last digits of floats."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-8)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(close, a, b))
+    return a == b

@@ -1,21 +1,20 @@
-"""Small hand-made inputs for the tests."""
+"""Small inputs made up for the tests."""
 
 from __future__ import annotations
 
 from shopflow import schemas
 
-# The ten-row privacy sample: (transaction_id, location, payment_method, customer_id, amount, is_fraud).
+# (transaction_id, location, payment_method, customer_id, amount, is_fraud), one case per class of
+# location and payment method: three rows of mixed labels, two equal rows, a short name alone, a
+# name with an accent alone.
 PRIVACY_SAMPLE = [
-    (1, "New York", "credit_card", 1001, 150.50, 0),
-    (2, "Los Angeles", "debit_card", 1002, 75.25, 1),
-    (3, "Chicago", "paypal", 1003, 200.00, 0),
-    (4, "San Francisco", "credit_card", 1004, 50.75, 0),
-    (5, "Boston", "debit_card", 1005, 300.00, 1),
-    (6, "Seattle", "paypal", 1006, 125.50, 0),
-    (7, "New York", "credit_card", 1007, 80.25, 0),
-    (8, "Los Angeles", "debit_card", 1008, 250.00, 1),
-    (9, "Chicago", "paypal", 1009, 95.75, 0),
-    (10, "San Francisco", "credit_card", 1010, 175.50, 0),
+    (1, "Lisbon", "paypal", 2101, 10.0, 0),
+    (2, "Lisbon", "paypal", 2102, 40.0, 1),
+    (3, "Lisbon", "paypal", 2103, 40.0, 0),
+    (4, "Porto", "crypto", 2204, 25.0, 0),
+    (5, "Porto", "crypto", 2204, 25.0, 0),
+    (6, "Fa", "paypal", 2305, 90.0, 1),
+    (7, "Évora", "crypto", 2306, 60.0, 0),
 ]
 
 

@@ -1,4 +1,4 @@
-"""k-anonymity, l-diversity and masking on the ten-row sample and on the tables."""
+"""k-anonymity, l-diversity and masking on the sample and on the tables."""
 
 from __future__ import annotations
 
@@ -18,25 +18,25 @@ def ids(df):
 
 def test_k_anonymity_on_sample(spark):
     df = privacy_sample(spark)
-    assert ids(anonymity.k_anonymity_filter(df, 2, QI)) == [1, 2, 3, 4, 7, 8, 9, 10]
-    assert ids(anonymity.k_anonymity_filter(df, 3, QI)) == []
-    assert ids(anonymity.k_anonymity_filter(df, 4, ["payment_method"])) == [1, 4, 7, 10]
+    assert ids(anonymity.k_anonymity_filter(df, 2, QI)) == [1, 2, 3, 4, 5]
+    assert ids(anonymity.k_anonymity_filter(df, 3, QI)) == [1, 2, 3]
+    assert ids(anonymity.k_anonymity_filter(df, 4, ["payment_method"])) == [1, 2, 3, 6]
 
 
 def test_l_diversity_on_sample(spark):
     df = privacy_sample(spark)
-    assert ids(anonymity.l_diversity_filter(df, 2, "amount", QI)) == [1, 2, 3, 4, 7, 8, 9, 10]
-    assert ids(anonymity.l_diversity_filter(df, 2, "is_fraud", QI)) == []
+    assert ids(anonymity.l_diversity_filter(df, 2, "amount", QI)) == [1, 2, 3]
+    assert ids(anonymity.l_diversity_filter(df, 2, "is_fraud", QI)) == [1, 2, 3]
 
 
 def test_null_quasi_identifiers_have_no_class(spark):
     # Made-up rows: a null location and a null payment method in an otherwise large class.
-    extra = [(11, None, "credit_card", 1011, 10.0, 0), (12, "New York", None, 1012, 11.0, 1)]
+    extra = [(11, None, "paypal", 1011, 10.0, 0), (12, "Lisbon", None, 1012, 11.0, 1)]
     df = privacy_sample(spark, extra)
     assert 11 not in ids(anonymity.k_anonymity_filter(df, 1, QI))
     masked = {r["transaction_id"]: r for r in anonymity.mask_small_classes(df, QI, 100).collect()}
-    assert masked[11]["location"] is None and masked[11]["payment_method"] == "credit_card"
-    assert masked[12]["location"] == "New York"
+    assert masked[11]["location"] is None and masked[11]["payment_method"] == "paypal"
+    assert masked[12]["location"] == "Lisbon"
 
 
 def test_filters_are_idempotent_and_meet_thresholds(spark, medium_dir):
@@ -51,15 +51,15 @@ def test_filters_are_idempotent_and_meet_thresholds(spark, medium_dir):
 
 def test_mask_small_classes_on_sample(spark):
     rows = {r["transaction_id"]: r for r in anonymity.mask_small_classes(privacy_sample(spark), QI, 2).collect()}
-    assert (rows[5]["location"], rows[5]["payment_method"]) == ("Bos***", "deb***")
-    assert (rows[6]["location"], rows[6]["payment_method"]) == ("Sea***", "pay***")
-    assert rows[1]["location"] == "New York"
+    assert (rows[6]["location"], rows[6]["payment_method"]) == ("Fa***", "pay***")
+    assert (rows[7]["location"], rows[7]["payment_method"]) == ("Évo***", "cry***")
+    assert rows[1]["location"] == "Lisbon"
 
 
 def test_range_small_classes_on_sample(spark):
     out = anonymity.range_small_classes(privacy_sample(spark), ["customer_id"], 2)
     assert out.schema["customer_id"].dataType.typeName() == "string"
-    assert sorted(r["customer_id"] for r in out.collect()) == sorted(f"[{v}-{v}]" for v in range(1001, 1011))
+    assert sorted(r["customer_id"] for r in out.collect()) == sorted(["2204", "2204"] + [f"[{v}-{v}]" for v in (2101, 2102, 2103, 2305, 2306)])
 
 
 def test_mask_uses_characters_not_bytes(spark):
@@ -71,7 +71,7 @@ def test_mask_uses_characters_not_bytes(spark):
 
 def test_generalize_identifiers_on_first_row(spark):
     row = anonymity.generalize_identifiers(privacy_sample(spark), QI + ["customer_id"]).where("transaction_id = 1").first()
-    assert (row["location"], row["payment_method"], row["customer_id"]) == ("Region_Ne", "Payment", "Group_10")
+    assert (row["location"], row["payment_method"], row["customer_id"]) == ("Region_Li", "Payment", "Group_21")
 
 
 def test_mask_then_suppress_is_k_anonymous(spark, medium_dir):

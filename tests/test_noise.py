@@ -66,7 +66,7 @@ def test_range_scaled_noise_on_sample_uses_its_range(spark):
     sample = privacy_sample(spark)
     big = replicate(sample, 3000).withColumn("a0", F.col("amount"))
     out = noise.laplace_range_scaled(big, ["amount", "discount"], 1.0, SEED)
-    b = 300.00 - 50.75
+    b = 90.0 - 10.0
     s = noise_stats(out, "amount", "a0")
     assert abs(s["var"] / (2 * b * b) - 1) < 0.06
 
@@ -79,15 +79,15 @@ def test_range_scaled_constant_column_unchanged(spark):
 
 def test_release_range_scale_comes_from_surviving_rows(spark):
     sample = privacy_sample(spark)
-    big = replicate(sample, 2000)
+    big = replicate(sample, 5000)
     policy = releases.PrivacyPolicy(k=2, quasi_identifiers=("location", "payment_method"), l=2,
                                     sensitive_attribute="amount", epsilon=1.0, numeric_columns=("amount",))
     kept = releases.suppress(big, policy)
-    assert kept.select("transaction_id").distinct().count() == 8
+    assert kept.select("transaction_id").distinct().count() == 3
     out = releases.release_suppress_range(big.withColumn("a0", F.col("amount")), policy, SEED)
-    b = 250.00 - 50.75
+    b = 40.0 - 10.0
     s = noise_stats(out, "amount", "a0")
-    assert s["n"] == 16000 and abs(s["var"] / (2 * b * b) - 1) < 0.07
+    assert s["n"] == 15000 and abs(s["var"] / (2 * b * b) - 1) < 0.07
 
 
 def test_perturb_flips_one_tenth(records):
@@ -126,7 +126,7 @@ def test_noise_low_diversity_touches_only_low_classes(spark):
     sample = privacy_sample(spark).withColumn("a0", F.col("amount"))
     out = noise.noise_low_diversity(sample, ["location", "payment_method"], ["amount"], 2, 1.0, SEED)
     changed = sorted(r["transaction_id"] for r in out.where(F.col("amount") != F.col("a0")).collect())
-    assert changed == [5, 6]
+    assert changed == [4, 5, 6, 7]
     with pytest.raises(TypeError):
         noise.noise_low_diversity(sample, ["location"], ["payment_method"], 2, 1.0, SEED)
 
@@ -158,3 +158,13 @@ def test_privatize_columns_chooses_by_type(records):
     assert changed.select("payment_method").distinct().count() == 1
     assert out.select("transaction_id", "customer_id", "location").exceptAll(
         records.select("transaction_id", "customer_id", "location")).count() == 0
+
+
+def test_release_suppress_fixed_keeps_rows_and_adds_unit_noise(spark, medium_dir):
+    records = jobs.table(spark, medium_dir, "privacy_records")
+    out = jobs.release_suppress_fixed(spark, medium_dir)
+    kept = releases.suppress(records, jobs.POLICY)
+    assert out.drop("amount").exceptAll(kept.drop("amount")).count() == 0 and out.count() == kept.count()
+    added = releases.release_suppress_fixed(records.withColumn("a0", F.col("amount")), jobs.POLICY, SEED)
+    s = noise_stats(added, "amount", "a0")
+    assert abs(s["mean"]) < 0.15 and abs(s["var"] - 2.0) < 0.5

@@ -137,3 +137,46 @@ def test_kafka_subscription_needs_only_the_connector(spark):
         assert "kafka" in str(err).lower()
     else:
         assert stream.isStreaming and stream.columns == schemas.MESSAGE.fieldNames()
+
+
+# Made-up lines around one JSON object: only the whole line may be the object.
+LINES = {
+    '{"transaction_id": "a", "amount": 1}': True,
+    '\t{"transaction_id": "a"}\r': True,
+    "{}": True,
+    '{"transaction_id": "a"}{"transaction_id": "b"}': False,
+    '{"transaction_id": "a"} x}': False,
+    '[{"transaction_id": "a"}]': False,
+    '{"transaction_id": "a"},{"transaction_id": "b"}': False,
+    "": False,
+    "5": False,
+}
+
+
+def test_a_line_is_exactly_one_object(spark):
+    lines = spark.createDataFrame(list(enumerate(LINES)), "line_no long, line string")
+    rows, rejects = jsonl.parse_payment_lines(lines)
+    assert [r.line_no for r in rows.orderBy("line_no").collect()] == [i for i, ok in enumerate(LINES.values()) if ok]
+    assert rejects.count() == list(LINES.values()).count(False)
+
+
+def test_fields_of_another_json_type_are_null(spark):
+    values = spark.createDataFrame([(b'{"transaction_id": 7, "amount": 1.25, "category": "Books"}',), (b'{"amount": "3"}{}',), (b'{"amount": "3"}',)], "value binary")
+    rows = messages.decode_transactions(values).select("transaction_id", "amount", "category").collect()
+    assert [tuple(r) for r in rows] == [(None, 1.25, "Books"), (None, None, None), (None, None, None)]
+
+
+def test_lateness_counts_only_valid_event_times(spark):
+    late = [("2025-10-01T00:00:00", 10.0), ("2025-10-01 00:00:09.5+00:00", 0.5), ("2025-10-01", None)]
+    values = [(f'{{"timestamp": "{text}"}}', ) for text, _ in late]
+    rows = spark.createDataFrame(values, "v string").selectExpr("cast(v as binary) value", "'t' topic", "0 partition", "timestamp '2025-10-01 00:00:10' timestamp")
+    row = messages.lateness_by_partition(rows).first()
+    assert (row.messages, row.timed_messages, row.max_seconds, row.p50_seconds) == (3, 2, 10.0, 0.5)
+
+
+def test_empty_text_is_not_null_after_a_round_trip(spark):
+    path = str(scratch() / "empty")
+    df = spark.createDataFrame([("", "a"), (None, "b")], "t string, k string")
+    csv.write_csv(df.limit(1), path)
+    csv.write_csv(df, path)
+    assert {tuple(r) for r in csv.read_csv_typed(spark, path, df.schema).collect()} == {("", "a"), (None, "b")}
