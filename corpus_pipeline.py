@@ -22,7 +22,7 @@ from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack, token_pieces
 from shopflow.llm.phrase_index import contamination
 from shopflow.llm.queries import tokenizer_file
-from shopflow.llm.tables import stored
+from shopflow.llm.tables import set_text_batches, stored, text_table
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -33,11 +33,12 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, does not find toxic."""
-    return toxicity.clean_documents(docs, toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    return toxicity.clean_documents(docs, toxicity.train(docs, text_table(spark, folder, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without lines that stood earlier in the corpus; documents with nothing of their own go."""
+    set_text_batches(spark)
     found = remove_repeated_lines(docs).where(~F.coalesce("emptied", F.lit(False)))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
@@ -46,6 +47,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that is linked by near-equal texts (5-word shingles, similarity 0.8)."""
+    set_text_batches(spark)
     groups = stored(near_duplicates(docs, shingle_size=5), "near-groups")
     kept = _without(docs, groups.where("not kept"))
     if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
@@ -55,11 +57,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
-    return _without(docs, contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("contaminated"))
+    return _without(docs, contamination(docs, text_table(spark, folder, "benchmark")).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences of 1024 ids."""
+    set_text_batches(spark)
     return pack(stored(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")), "token-pieces"))
 
 
@@ -74,7 +77,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``sf_dir``/documents.parquet; returns the packed pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = text_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs

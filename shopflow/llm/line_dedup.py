@@ -36,10 +36,22 @@ _LINES = "doc_id long, line_no int, set_id long, size int, parity long, rare arr
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+
+    def counted() -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
     for batch in batches:
-        found = [span_hashes(data, (w := find_words(data, offsets)).starts, w.ends) for _, data, offsets in pieces(batch.column(0))]
-        words, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+        for _, data, offsets in pieces(batch.column(0)):
+            words = find_words(data, offsets)
+            held.append(span_hashes(data, words.starts, words.ends))
+            size += len(held[-1])
+            if size > 2_000_000:
+                yield counted()
+                size = 0
+    yield counted()
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:

@@ -15,15 +15,11 @@ from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack, token_pieces
 from shopflow.llm.phrase_index import contamination
 from shopflow.llm.secret_scan import find_secrets, scan_secrets
-from shopflow.llm.tables import stored
+from shopflow.llm.tables import stored, text_table
 from shopflow.llm.token_files import read_token_files, write_token_files
 from shopflow.session import work_path
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
 def tokenizer_file(name: str) -> str:
     """A public tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -31,37 +27,37 @@ def tokenizer_file(name: str) -> str:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with four fifths of their 4-word shingles in common."""
-    return near_duplicates(_table(spark, folder, "documents"), shingle_size=4)
+    return near_duplicates(text_table(spark, folder, "documents"), shingle_size=4)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces in sequences of at most 1024 ids."""
-    return pack(stored(token_pieces(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")), "token-pieces"))
+    return pack(stored(token_pieces(text_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")), "token-pieces"))
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and describe each document as read back from them."""
     files = work_path(spark, "token-files")
-    write_token_files(_table(spark, folder, "documents"), files, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    write_token_files(text_table(spark, folder, "documents"), files, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return read_token_files(spark, files, with_ids=False)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How far each document repeats passages of the benchmark."""
-    found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = contamination(text_table(spark, folder, "documents"), text_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
 
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by kind, and all spans."""
-    found = scan_secrets(stored(find_secrets(_table(spark, folder, "documents")), "secrets"))
+    found = scan_secrets(stored(find_secrets(text_table(spark, folder, "documents")), "secrets"))
     counts = [F.expr(f"cast(size(filter(certain, e -> e.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2("certain_text", 256).alias("base_sha256"), F.col("all_text").alias("spans"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
-    return edited_likeness(_table(spark, folder, "documents"))
+    return edited_likeness(text_table(spark, folder, "documents"))
 
 
 def _fold(folds: int):
@@ -71,7 +67,7 @@ def _fold(folds: int):
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; the fifth of them in fold 0 is never learned from."""
-    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    docs, labels = text_table(spark, folder, "documents"), text_table(spark, folder, "labels")
     model = toxicity.train(docs, labels.where(_fold(5) != 0))
     scores = toxicity.score(docs, model)
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -79,16 +75,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; the quarter of them in fold 2 is never learned from."""
-    docs = _table(spark, folder, "documents")
+    docs = text_table(spark, folder, "documents")
     found = languages.predict(docs, languages.train(docs.where(_fold(4) != 2)))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
-    return extract_main_text(_table(spark, folder, "pages"))
+    return extract_main_text(text_table(spark, folder, "pages"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of any document."""
-    return remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "n_removed", "emptied")
+    return remove_repeated_lines(text_table(spark, folder, "documents")).select("doc_id", "text", "n_removed", "emptied")
