@@ -110,9 +110,12 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
         found.append(confirmed(members.join(centres, "value").where("component_id <> centre.of").select("centre.a", F.col("doc_id").alias("b"))))
         components = stored(connected_components(union_all(found)), "components")
         members = _open_lists(lists, components)
-    left, right = (members.select("value", F.col("doc_id").alias(x), F.col("component_id").alias(f"of_{x}")) for x in "ab")
-    found.append(confirmed(left.join(right, "value").where("a < b and of_a <> of_b").select("a", "b")))
-    components = connected_components(union_all(found))
+        if members.isEmpty():
+            break
+    else:
+        left, right = (members.select("value", F.col("doc_id").alias(x), F.col("component_id").alias(f"of_{x}")) for x in "ab")
+        found.append(confirmed(left.join(right, "value").where("a < b and of_a <> of_b").select("a", "b")))
+        components = connected_components(union_all(found))
 
     groups = classes.join(components, F.col("first_id") == F.col("node"), "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
