@@ -16,7 +16,6 @@ An exact set-similarity join over the distinct words of all lines:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
@@ -25,14 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.fingerprints import let
 from shopflow.llm.near_duplicates import similar_texts
 from shopflow.llm.tables import stored
 from shopflow.llm.text_arrays import Words, find_words, mix, pieces, span_hashes
 
 #: Words whose exact counts every task gets; rarer ones are ordered by their hash.
-COUNTED_WORDS = 200_000
-_LINES = "doc_id long, line_no int, set_id long, size int, parity long, rare array<int>"
+COUNTED_WORDS = 500_000
+_LINES = "doc_id long, line_no int, set_id long, size int, parity long, rare array<int>, line string"
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,20 +52,21 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words by line, and each line's row and number in its row."""
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words by line, each line's row and number in its row, and the lines' byte offsets."""
     breaks = np.flatnonzero(data == 0x0A)
     row = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
     order = np.lexsort((np.concatenate([np.full(len(offsets) - 1, -1), breaks]), row))
     row = row[order]
     starts = np.concatenate([offsets[:-1], breaks + 1])[order]
     first = np.searchsorted(row, np.arange(len(offsets) - 1))
-    return find_words(data, np.append(starts, len(data))), row, np.arange(len(row)) - first[row]
+    starts = np.append(starts, len(data))
+    return find_words(data, starts), row, np.arange(len(row)) - first[row], starts
 
 
 def _word_sets(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, counts: np.ndarray):
-    """Distinct words of each line, rarest first: line rows, line numbers, sizes and hashes."""
-    words, row, line_no = _lines(data, offsets)
+    """Distinct words of each line, rarest first: line rows, line numbers, byte offsets, sizes and hashes."""
+    words, row, line_no, starts = _lines(data, offsets)
     hashes, line = span_hashes(data, words.starts, words.ends), words.rows()
     at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
     often = np.where(frequent[at] == hashes, counts[at], 0) if len(frequent) else np.zeros(len(hashes), np.int64)
@@ -75,13 +74,13 @@ def _word_sets(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, coun
     hashes, line = hashes[order], line[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-    return row, line_no, np.bincount(line[new], minlength=len(row)), hashes[new]
+    return row, line_no, starts, np.bincount(line[new], minlength=len(row)), hashes[new]
 
 
 def _entries(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np.ndarray, least: int, part: int, whole: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in pieces(batch.column(1)):
-            row, line_no, sizes, hashes = _word_sets(data, offsets, frequent, counts)
+            row, line_no, starts, sizes, hashes = _word_sets(data, offsets, frequent, counts)
             ends = np.cumsum(sizes)
             long = np.flatnonzero(sizes >= least)
             if not len(long):
@@ -101,43 +100,72 @@ def _entries(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np
                     pa.array(sizes[long].astype(np.int32)),
                     pa.array(parity.view(np.int64)),
                     pa.ListArray.from_arrays(np.cumsum([0, *prefix], dtype=np.int32), np.concatenate(rare)),
+                    pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(starts), pa.py_buffer(data)).take(pa.array(long)).cast(pa.string()),
                 ],
-                ["doc_id", "line_no", "set_id", "size", "parity", "rare"],
+                ["doc_id", "line_no", "set_id", "size", "parity", "rare", "line"],
             )
 
 
-def _least_shared(a: Column, b: Column, ratio: Fraction) -> Column:
-    """Words that sets of two sizes must share for the similarity."""
+def _may_match(ratio: Fraction) -> Column:
+    """Whether the sets of columns _a and _b that share a word can reach the similarity: by sizes, places and parities."""
     part, whole = ratio.numerator, ratio.numerator + ratio.denominator
-    return F.floor(((a + b) * part + whole - 1) / whole)
-
-
-def _similar_sets(sets: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
-    """set_id of the word sets that are similar to one that stands earlier."""
-    keys = sets.select("set_id", "size", "parity", F.posexplode("rare").alias("at", "word"))
-    left, right = (keys.select("word", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "parity", "at")]) for x in "ab")
-    shared = _least_shared(F.col("size_a"), F.col("size_b"), ratio)
-    pairs = stored(
-        left.join(right, "word")
-        .where("set_id_a < set_id_b")
-        .where(F.least("size_a", "size_b") * ratio.denominator >= F.greatest("size_a", "size_b") * ratio.numerator)
-        .where(F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
-        .where(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= F.col("size_a") + F.col("size_b") - 2 * shared)
-        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
-        .distinct(),
-        "line-pairs",
+    shared = F.floor(((F.col("size_a") + F.col("size_b")) * part + whole - 1) / whole)
+    return (
+        (F.least("size_a", "size_b") * ratio.denominator >= F.greatest("size_a", "size_b") * part)
+        & (F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
+        & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= F.col("size_a") + F.col("size_b") - 2 * shared)
     )
-    firsts = sets.select("set_id", "place")
-    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(firsts, "set_id")
-    wanted = needed.groupBy("place.doc_id").agg(F.collect_list(F.struct("set_id", "place.line_no")).alias("wanted"))
-    line = let(F.split("text", "\n", -1), lambda held: F.transform("wanted", lambda w: F.struct(w["set_id"].alias("set_id"), F.get(held, w["line_no"]).alias("line"))))
-    lines = stored(texts.join(wanted, "doc_id").select(F.explode(line).alias("w")).select("w.*"), "line-texts")
-    left, right = (lines.select(F.col("set_id").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
+    """set_id of each b among the pairs (a, b) of word sets whose full sets are similar."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    texts = stored(lines.select("set_id", "line").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "line-texts")
+    left, right = (texts.select(F.col("set_id").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
     similar = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
         lambda batches: similar_texts(batches, 1, ratio.numerator, ratio.denominator), "a long, b long"
     )
-    places = [firsts.select(F.col("set_id").alias(x), F.col("place").alias(f"place_{x}")) for x in "ab"]
-    return similar.join(places[0], "a").join(places[1], "b").select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("set_id"))
+    return stored(similar.select(F.col("b").alias("set_id")).distinct(), "near-lines")
+
+
+def _near_repeats(sets: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
+    """set_id of the word sets that are similar to one that stands earlier.
+
+    First each set meets only the earliest set of each of its words' lists,
+    which settles all but the first of a large group of near copies.  Only
+    sets without a match so far then meet the other earlier sets.
+    """
+    entry = ["doc_id", "line_no", "set_id", "size", "parity", "at"]
+    keys = sets.select("doc_id", "line_no", "set_id", "size", "parity", F.posexplode("rare").alias("at", "word"))
+    heads = keys.groupBy("word").agg(F.min(F.struct(*entry)).alias("head"), F.count("*").alias("n")).where("n > 1")
+    heads = heads.select("word", *[F.col(f"head.{c}").alias(f"{c}_a") for c in entry[2:]])
+    later = keys.select("word", *[F.col(c).alias(f"{c}_b") for c in entry])
+    listed = stored(later.join(heads, "word").where("set_id_a <> set_id_b").select("word", *later.columns[1:], F.when(_may_match(ratio), F.col("set_id_a")).alias("head")), "word-lists")
+
+    near = _confirmed(listed.where("head is not null").select(F.col("head").alias("a"), F.col("set_id_b").alias("b")), lines, ratio)
+    still = listed.drop("head").join(near.withColumnRenamed("set_id", "set_id_b"), "set_id_b", "left_anti")
+    earlier = listed.select("word", *[F.col(f"{c}_b").alias(f"{c}_a") for c in entry])
+    pairs = still.join(earlier, "word").where(F.struct("doc_id_a", "line_no_a") < F.struct("doc_id_b", "line_no_b")).where(_may_match(ratio))
+    return near.union(_confirmed(pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")), lines, ratio))
+
+
+def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the most frequent words, at most ``COUNTED_WORDS``."""
+    # An eighth of a doubling per row: some hundred rows whatever the corpus.
+    step = F.floor(F.log2("n") * 8)
+    held, least = 0, None
+    for row in counts.where("n > 1").groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
+        held += row["words"]
+        if held > COUNTED_WORDS:
+            break
+        least = row["n"]
+    if least is None:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    frequent = counts.where(F.col("n") >= least).toArrow()
+    hashes, often = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], often[order]
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -151,18 +179,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     ratio = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
     counts = stored(texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    # Fewer than COUNTED_WORDS words can each have more than this part of all occurrences.
-    frequent = counts.where(F.col("n") > max(1, math.ceil(total / COUNTED_WORDS))).toArrow()
-    hashes, often = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
-    order = np.argsort(hashes)
-    hashes, often = hashes[order], often[order]
+    hashes, often = _frequent_words(counts)
     lines = stored(texts.mapInArrow(lambda batches: _entries(batches, hashes, often, least_words, ratio.numerator, ratio.denominator), _LINES), "lines")
-    place = F.struct("doc_id", "line_no")
-    sets = lines.groupBy("set_id").agg(F.min(place).alias("place"), F.first("size").alias("size"), F.first("parity").alias("parity"), F.first("rare").alias("rare"))
-    near = _similar_sets(stored(sets, "line-sets"), texts, ratio).distinct().withColumn("near", F.lit(True))
-    known = lines.groupBy("set_id").agg(F.min(place).alias("place")).join(near, "set_id", "left")
-    repeats = lines.select("doc_id", "line_no", "set_id").join(known, "set_id").where(F.coalesce("near", F.lit(False)) | (place != F.col("place")))
+    first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rare")).alias("first")
+    sets = stored(lines.groupBy("set_id").agg(first).select("set_id", "first.*"), "line-sets")
+    near = _near_repeats(sets, lines, ratio).withColumn("near", F.lit(True))
+    known = sets.select("set_id", F.struct("doc_id", "line_no").alias("place")).join(near, "set_id", "left")
+    repeats = lines.select("doc_id", "line_no", "set_id").join(known, "set_id").where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line_no") != F.col("place")))
     return repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("lines"))
 
 
