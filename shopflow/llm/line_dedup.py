@@ -117,37 +117,37 @@ def _may_match(ratio: Fraction) -> Column:
     )
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """set_id of each b among the pairs (a, b) of word sets whose full sets are similar."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
+    """place of each b among the pairs (a, b) of word sets whose full sets are similar."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    texts = stored(lines.select("set_id", "line").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "line-texts")
-    left, right = (texts.select(F.col("set_id").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
+    wanted = sets.select("place", "set_id").join(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct(), "place")
+    texts = stored(lines.select("set_id", "line").join(wanted, "set_id").select("place", "line").dropDuplicates(["place"]), "line-texts")
+    left, right = (texts.select(F.col("place").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
     similar = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
         lambda batches: similar_texts(batches, 1, ratio.numerator, ratio.denominator), "a long, b long"
     )
-    return stored(similar.select(F.col("b").alias("set_id")).distinct(), "near-lines")
+    return stored(similar.select(F.col("b").alias("place")).distinct(), "near-lines")
 
 
 def _near_repeats(sets: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """set_id of the word sets that are similar to one that stands earlier.
+    """place of the word sets that are similar to one with a smaller place.
 
     First each set meets only the earliest set of each of its words' lists,
     which settles all but the first of a large group of near copies.  Only
     sets without a match so far then meet the other earlier sets.
     """
-    entry = ["doc_id", "line_no", "set_id", "size", "parity", "at"]
-    keys = sets.select("doc_id", "line_no", "set_id", "size", "parity", F.posexplode("rare").alias("at", "word"))
+    entry = ["place", "size", "parity", "at"]
+    keys = sets.select("place", "size", "parity", F.posexplode("rare").alias("at", "word"))
     heads = keys.groupBy("word").agg(F.min(F.struct(*entry)).alias("head"), F.count("*").alias("n")).where("n > 1")
-    heads = heads.select("word", *[F.col(f"head.{c}").alias(f"{c}_a") for c in entry[2:]])
+    heads = heads.select("word", *[F.col(f"head.{c}").alias(f"{c}_a") for c in entry])
     later = keys.select("word", *[F.col(c).alias(f"{c}_b") for c in entry])
-    listed = stored(later.join(heads, "word").where("set_id_a <> set_id_b").select("word", *later.columns[1:], F.when(_may_match(ratio), F.col("set_id_a")).alias("head")), "word-lists")
+    listed = stored(later.join(heads, "word").where("place_a < place_b").select(*later.columns, F.when(_may_match(ratio), F.col("place_a")).alias("head")), "word-lists")
 
-    near = _confirmed(listed.where("head is not null").select(F.col("head").alias("a"), F.col("set_id_b").alias("b")), lines, ratio)
-    still = listed.drop("head").join(near.withColumnRenamed("set_id", "set_id_b"), "set_id_b", "left_anti")
+    near = _confirmed(listed.where("head is not null").select(F.col("head").alias("a"), F.col("place_b").alias("b")), sets, lines, ratio)
+    still = listed.drop("head").join(near.withColumnRenamed("place", "place_b"), "place_b", "left_anti")
     earlier = listed.select("word", *[F.col(f"{c}_b").alias(f"{c}_a") for c in entry])
-    pairs = still.join(earlier, "word").where(F.struct("doc_id_a", "line_no_a") < F.struct("doc_id_b", "line_no_b")).where(_may_match(ratio))
-    return near.union(_confirmed(pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")), lines, ratio))
+    pairs = still.join(earlier, "word").where("place_a < place_b").where(_may_match(ratio))
+    return near.union(_confirmed(pairs.select(F.col("place_a").alias("a"), F.col("place_b").alias("b")), sets, lines, ratio))
 
 
 def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -182,10 +182,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     hashes, often = _frequent_words(counts)
     lines = stored(texts.mapInArrow(lambda batches: _entries(batches, hashes, often, least_words, ratio.numerator, ratio.denominator), _LINES), "lines")
     first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rare")).alias("first")
-    sets = stored(lines.groupBy("set_id").agg(first).select("set_id", "first.*"), "line-sets")
+    first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rare")).alias("first")
+    # Numbered in the order in which they first stand in the corpus.
+    sets = lines.groupBy("set_id").agg(first).select("set_id", "first.*").orderBy("doc_id", "line_no")
+    sets = stored(sets.withColumn("place", F.monotonically_increasing_id()), "line-sets")
     near = _near_repeats(sets, lines, ratio).withColumn("near", F.lit(True))
-    known = sets.select("set_id", F.struct("doc_id", "line_no").alias("place")).join(near, "set_id", "left")
-    repeats = lines.select("doc_id", "line_no", "set_id").join(known, "set_id").where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line_no") != F.col("place")))
+    known = sets.select("place", "set_id", F.struct("doc_id", "line_no").alias("first")).join(near, "place", "left")
+    repeats = lines.select("doc_id", "line_no", "set_id").join(known, "set_id").where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line_no") != F.col("first")))
     return repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("lines"))
 
 

@@ -12,6 +12,7 @@ from shopflow.session import work_path
 
 #: Rows per Arrow batch; Spark's default suits short rows, and texts of many kilobytes would fill a worker's memory.
 TEXT_BATCH_ROWS = 1000
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,10 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps start from these files, so they are neither recomputed nor
     lost with an executor, and each step reads only the columns it needs.
+    The shuffle files of the write go at once instead of filling the disks.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_path(df.sparkSession, name)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
