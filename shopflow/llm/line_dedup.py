@@ -30,7 +30,7 @@ from shopflow.llm.text_arrays import Words, find_words, mix, pieces, span_hashes
 
 #: Words whose exact counts every task gets; rarer ones are ordered by their hash.
 COUNTED_WORDS = 500_000
-_LINES = "doc_id long, line_no int, set_id long, size int, parity long, rare array<int>, line string"
+_LINES = "doc_id long, line_no int, set_id long, size int, parity long, rare array<int>, marks array<long>, line string"
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +90,8 @@ def _entries(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np
             own = hashes[used]
             sets = np.add.reduceat(mix(own), firsts) + sizes[long].astype(np.uint64)
             parity = np.bitwise_xor.reduceat(np.uint64(1) << (own & np.uint64(63)), firsts)
+            group = own >> np.uint64(8) & np.uint64(255)
+            marks = [np.bitwise_xor.reduceat(np.where(group >> np.uint64(6) == k, np.uint64(1) << (group & np.uint64(63)), np.uint64(0)), firsts) for k in range(4)]
             prefix = sizes[long] + (-sizes[long] * part // whole) + 1
             rare = [(hashes[a : a + n] >> np.uint64(32)).astype(np.uint32).view(np.int32) for a, n in zip(ends[long] - sizes[long], prefix, strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -100,18 +102,24 @@ def _entries(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np
                     pa.array(sizes[long].astype(np.int32)),
                     pa.array(parity.view(np.int64)),
                     pa.ListArray.from_arrays(np.cumsum([0, *prefix], dtype=np.int32), np.concatenate(rare)),
+                    pa.ListArray.from_arrays(np.arange(0, 4 * len(long) + 1, 4, dtype=np.int32), np.stack(marks, axis=1).reshape(-1).view(np.int64)),
                     pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(starts), pa.py_buffer(data)).take(pa.array(long)).cast(pa.string()),
                 ],
-                ["doc_id", "line_no", "set_id", "size", "parity", "rare", "line"],
+                ["doc_id", "line_no", "set_id", "size", "parity", "rare", "marks", "line"],
             )
 
 
+def _least_shared(ratio: Fraction) -> Column:
+    """Words that sets of size_a and size_b must share for the similarity."""
+    part, whole = ratio.numerator, ratio.numerator + ratio.denominator
+    return F.floor(((F.col("size_a") + F.col("size_b")) * part + whole - 1) / whole)
+
+
 def _may_match(ratio: Fraction) -> Column:
     """Whether the sets of columns _a and _b that share a word can reach the similarity: by sizes, places and parities."""
-    part, whole = ratio.numerator, ratio.numerator + ratio.denominator
-    shared = F.floor(((F.col("size_a") + F.col("size_b")) * part + whole - 1) / whole)
+    shared = _least_shared(ratio)
     return (
-        (F.least("size_a", "size_b") * ratio.denominator >= F.greatest("size_a", "size_b") * part)
+        (F.least("size_a", "size_b") * ratio.denominator >= F.greatest("size_a", "size_b") * ratio.numerator)
         & (F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
         & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= F.col("size_a") + F.col("size_b") - 2 * shared)
     )
@@ -119,7 +127,12 @@ def _may_match(ratio: Fraction) -> Column:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
     """place of each b among the pairs (a, b) of word sets whose full sets are similar."""
-    pairs = stored(pairs.distinct(), "line-pairs")
+    # Parities in 256 groups tell most near misses apart before any text is moved.
+    pairs = pairs.distinct()
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("place").alias(x), F.col("size").alias(f"size_{x}"), F.col("marks").alias(f"marks_{x}")), x)
+    differing = sum((F.bit_count(F.get("marks_a", F.lit(k)).bitwiseXOR(F.get("marks_b", F.lit(k)))) for k in range(4)), F.lit(0))
+    pairs = stored(pairs.where(differing <= F.col("size_a") + F.col("size_b") - 2 * _least_shared(ratio)).select("a", "b"), "line-pairs")
     wanted = sets.select("place", "set_id").join(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct(), "place")
     texts = stored(lines.select("set_id", "line").join(wanted, "set_id").select("place", "line").dropDuplicates(["place"]), "line-texts")
     left, right = (texts.select(F.col("place").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
@@ -181,8 +194,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     counts = stored(texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     hashes, often = _frequent_words(counts)
     lines = stored(texts.mapInArrow(lambda batches: _entries(batches, hashes, often, least_words, ratio.numerator, ratio.denominator), _LINES), "lines")
-    first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rare")).alias("first")
-    first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rare")).alias("first")
+    first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rare", "marks")).alias("first")
     # Numbered in the order in which they first stand in the corpus.
     sets = lines.groupBy("set_id").agg(first).select("set_id", "first.*").orderBy("doc_id", "line_no")
     sets = stored(sets.withColumn("place", F.monotonically_increasing_id()), "line-sets")
