@@ -11,7 +11,8 @@ An exact set-similarity join over the distinct words of all lines:
   enough words are left after the shared one (positional filter), and if the
   parities of the lines' word hashes in 64 groups differ in no more places
   than the lines may differ in words.
-* What remains is confirmed on the full word sets, and the later line goes.
+* Parities in 256 groups tell most near misses apart; what remains is
+  confirmed on the full word sets, and the later line goes.
 """
 
 from __future__ import annotations
