@@ -8,10 +8,13 @@
    rarest values of a sketch, all but ``SHARED`` - 1 of them, get inverted
    lists: a passage that very many documents share fills no list unless it
    makes up a large part of them.
-3. Within a list, documents are first compared with one member (two passes
-   with different members).  Those found similar form components, and only
-   pairs from different components remain to be compared.  A large group of
-   copies thus costs its size, not its square, and loses no link that matters.
+3. Within a list, documents are first compared with two members, the one with
+   the smallest id and one drawn by hash.  Those found similar form components,
+   and only pairs from different components remain to be compared.  A large
+   group of copies thus costs its size, not its square, and loses no link that
+   matters.  Of the remaining pairs, those go at once whose shingles' parities
+   in 64 * ``MARKS`` groups differ in more places than the sets may differ in
+   shingles: documents around one long common passage are alike, but not enough.
 4. A pair is dropped if the joint sketch estimates a similarity far below the
    threshold; the others are confirmed by the exact Jaccard similarity.
 """
@@ -24,14 +27,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.tables import connected_components, stored, union_all
+from shopflow.llm.tables import connected_components, stored
 from shopflow.llm.text_arrays import pieces, shingle_sets
 
 SKETCH = 48
 SHARED = 20
+MARKS = 16
+
+
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """Whether each group of hashes holds an odd number of them, as bits."""
+    return np.packbits(np.bincount((shingles & np.uint64(64 * MARKS - 1)).astype(np.int64), minlength=64 * MARKS).astype(np.uint8) & 1).view(np.int64)
 
 
 def _signatures(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -45,8 +54,9 @@ def _signatures(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(np.cumsum([0, *map(len, sketches)], dtype=np.int32), np.concatenate(sketches)),
+                    pa.ListArray.from_arrays(np.arange(0, MARKS * len(sets) + 1, MARKS, dtype=np.int32), np.concatenate([_marks(s) for s in sets])),
                 ],
-                ["doc_id", "n_shingles", "set_id", "sketch"],
+                ["doc_id", "n_shingles", "set_id", "sketch", "marks"],
             )
 
 
@@ -82,7 +92,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     least_shared = SHARED / SKETCH * min(1, similarity / 0.8)
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     signatures = stored(
-        docs.mapInArrow(lambda batches: _signatures(batches, shingle_size), "doc_id long, n_shingles long, set_id binary, sketch array<long>"), "signatures"
+        docs.mapInArrow(lambda batches: _signatures(batches, shingle_size), "doc_id long, n_shingles long, set_id binary, sketch array<long>, marks array<long>"), "signatures"
     )
     classes = stored(signatures.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "classes")
     firsts = signatures.select("doc_id", "sketch").join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -90,7 +100,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     lists = stored(_rare_lists(firsts, least_shared), "lists")
     listed = lists.select("doc_id").distinct()
     texts = stored(docs.join(listed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    sketches = stored(signatures.select("doc_id", "sketch").join(listed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sketches")
+    sketches = stored(signatures.drop("set_id").join(listed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sketches")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         left, right = (sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
@@ -103,19 +113,17 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
             "similar",
         )
 
-    found, members = [], lists.withColumn("component_id", F.col("doc_id"))
-    for salt in (None, 1):
-        order = F.col("doc_id") if salt is None else F.xxhash64("doc_id", F.lit(salt))
-        centres = members.groupBy("value").agg(F.min(F.struct(order.alias("rank"), F.col("doc_id").alias("a"), F.col("component_id").alias("of"))).alias("centre"))
-        found.append(confirmed(members.join(centres, "value").where("component_id <> centre.of").select("centre.a", F.col("doc_id").alias("b"))))
-        components = stored(connected_components(union_all(found)), "components")
-        members = _open_lists(lists, components)
-        if members.isEmpty():
-            break
-    else:
-        left, right = (members.select("value", F.col("doc_id").alias(x), F.col("component_id").alias(f"of_{x}")) for x in "ab")
-        found.append(confirmed(left.join(right, "value").where("a < b and of_a <> of_b").select("a", "b")))
-        components = connected_components(union_all(found))
+    centres = lists.groupBy("value").agg(F.min("doc_id").alias("low"), F.min(F.struct(F.xxhash64("doc_id").alias("rank"), "doc_id")).alias("drawn"))
+    near = lists.join(centres, "value").select(F.explode(F.array("low", "drawn.doc_id")).alias("a"), F.col("doc_id").alias("b"))
+    found = confirmed(near.where("a <> b"))
+    components = stored(connected_components(found), "components")
+    members = _open_lists(lists, components)
+    if not members.isEmpty():
+        members = members.join(sketches.drop("sketch"), "doc_id").withColumnRenamed("component_id", "of")
+        left, right = (members.select("value", F.col("doc_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("of", "n_shingles", "marks")]) for x in "ab")
+        pairs = left.join(right, "value").where("a < b and of_a <> of_b").where(_may_match(ratio))
+        found = found.union(confirmed(pairs.select("a", "b")))
+        components = connected_components(found)
 
     groups = classes.join(components, F.col("first_id") == F.col("node"), "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
@@ -146,7 +154,16 @@ def _open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
     return stored(members.join(open_values, "value", "left_semi"), "members")
 
 
-def _estimate():
+def _may_match(ratio: Fraction) -> Column:
+    """Whether sets of these sizes and parities can reach the similarity."""
+    differing = sum((F.bit_count(F.get("marks_a", F.lit(k)).bitwiseXOR(F.get("marks_b", F.lit(k)))) for k in range(MARKS)), F.lit(0))
+    part, whole = ratio.numerator, ratio.denominator
+    return (F.least("n_shingles_a", "n_shingles_b") * whole >= F.greatest("n_shingles_a", "n_shingles_b") * part) & (
+        differing * (whole + part) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (whole - part)
+    )
+
+
+def _estimate() -> Column:
     """Similarity as the share of the joint sketch that both sketches hold."""
     return F.expr(
         f"size(array_intersect(slice(array_sort(array_union(sketch_a, sketch_b)), 1, {SKETCH}), array_intersect(sketch_a, sketch_b)))"
