@@ -41,9 +41,14 @@ def read_csv_inferred(spark: SparkSession, path: str, keep_text: tuple[str, ...]
     return reader.schema(T.StructType(fields)).csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a header row and the rows of ``df``; nulls become empty fields."""
-    df.write.mode("overwrite").options(**ROUND_TRIP_OPTIONS).option("header", "true").csv(path)
+def write_csv(df: DataFrame, path: str, file_rows: int = 1_000_000) -> None:
+    """Overwrite ``path`` with the rows of ``df``, each file headed by the column names; nulls become empty fields.
+
+    A file holds at most ``file_rows`` rows: quoted line breaks keep readers
+    from splitting a file, so its size is what one task has to read.
+    """
+    writer = df.write.mode("overwrite").options(**ROUND_TRIP_OPTIONS)
+    writer.option("header", "true").option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -180,3 +180,12 @@ def test_empty_text_is_not_null_after_a_round_trip(spark):
     csv.write_csv(df.limit(1), path)
     csv.write_csv(df, path)
     assert {tuple(r) for r in csv.read_csv_typed(spark, path, df.schema).collect()} == {("", "a"), (None, "b")}
+
+
+def test_csv_files_are_bounded(spark, tmp_path):
+    path = str(tmp_path / "bounded")
+    df = spark.range(25).selectExpr("id", "concat('line\n', id) AS text").coalesce(1)
+    csv.write_csv(df, path, file_rows=10)
+    back = csv.read_csv_typed(spark, path, df.schema)
+    assert len(back.inputFiles()) == 3
+    assert sorted(back.collect()) == sorted(df.collect())
