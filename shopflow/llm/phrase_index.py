@@ -40,7 +40,7 @@ def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
         items, terms = [], []
         for rows, hashes, first in _hashed(batch.column(1)):
             for row, a, b in zip(range(rows.start, rows.stop), first[:-1], first[1:], strict=True):
-                found = [hashes[i : i + size].tolist() for i in range(a, max(a + 1, b - size + 1))] if b > a else []
+                found = [hashes[i : min(i + size, b)].tolist() for i in range(a, max(a + 1, b - size + 1))] if b > a else []
                 items += [batch.column(0)[row].as_py()] * len(found)
                 terms += found
         yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), pa.array(terms, pa.list_(pa.int64()))], ["item_id", "terms"])
