@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
 _DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea input iframe object svg canvas dialog menu label fieldset".split()
+    "head script style noscript template nav footer aside button select textarea input iframe object svg canvas dialog menu label fieldset".split()
 )
 _BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -36,21 +37,35 @@ _CLOSES = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 _CONTAINERS = frozenset("div article section main body td th li blockquote figure table button".split())
-#: Words of class, id or role that mark menus, notices, adverts, side columns and comments.
-_NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adv|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|signup|sidebar|side|widget|nav\w*|menu\w*|"
-    r"breadcrumbs?|footer|masthead|topbar|toolbar|comments?|commentlist|disqus|respon[ds]e?s?|replies|reply|share|sharing|social|related|recommend\w*|popup|modal|login|search|"
-    r"complementary|contentinfo|dialog|navigation|hidden|sr-only)(?:$|[\s_-])"
+#: Parts of class, id or role names that mark menus, notices, adverts, side columns and comments.
+_COMMENTS = r"comments?|commentlist|disqus|respon[ds]e?s?|replies|reply"
+_NOISE = (
+    rf"(?:ad|ads|adv|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|signup|sidebar|side|widget|nav\w*|menu\w*|"
+    rf"breadcrumbs?|footer|masthead|topbar|toolbar|{_COMMENTS}|share|sharing|social|related|recommend\w*|popup|modal|login|search|"
+    r"complementary|contentinfo|dialog|navigation|hidden|sr[_-]only)"
 )
+#: Parts that say nothing about what an element holds; any other part, as in content-sidebar-wrap, makes the name a layout's.
+_PLAIN = r"(?:site|page|main|top|bottom|left|right|primary|secondary|box|wrap|wrapper|container|inner|outer|area|block|section|list|items?|links?|bar|unit|slot|form|posts?|buttons?|icons?|title|text|body|\d+)"
+_NOISE_NAME = re.compile(rf"(?:{_PLAIN}[_-]+)*{_NOISE}(?:[_-]+(?:{_NOISE}|{_PLAIN}))*")
+_COMMENTS_NAME = re.compile(rf"(?:{_PLAIN}[_-]+)*(?:{_COMMENTS})(?:[_-]+(?:{_NOISE}|{_PLAIN}))*")
+
+
+@lru_cache(10_000)
+def _named(marks: str) -> str:
+    """What the names of an element say: "comments", "noise" or nothing."""
+    names = marks.split()
+    if any(map(_COMMENTS_NAME.fullmatch, names)):
+        return "comments"
+    return "noise" if any(map(_NOISE_NAME.fullmatch, names)) else ""
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "skip", "noise", "held", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: _Node | None, skip: bool):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Node | None, skip: bool, noise: str = ""):
+        self.tag, self.parent, self.skip, self.noise = tag, parent, skip, noise
         self.children: list[_Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.held = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
@@ -72,8 +87,8 @@ class _Tree(HTMLParser):
         hidden = "hidden" in names or "display:none" in (names.get("style") or "").replace(" ", "")
         inside = self.at
         header = tag == "header" and not self._within({"article", "main"})
-        skip = inside.skip or tag in _DROPPED or hidden or header or (tag not in ("article", "main") and bool(_NOISE.search(marks)))
-        node = _Node(tag, inside, skip)
+        skip = inside.skip or tag in _DROPPED or hidden or header
+        node = _Node(tag, inside, skip, _named(marks) or ("noise" if tag == "form" else ""))
         inside.children.append(node)
         self.nodes.append(node)
         if tag not in _VOID:
@@ -106,6 +121,40 @@ class _Tree(HTMLParser):
             self.at = node.parent
 
 
+def _leave_out_noise(nodes: list[_Node]) -> None:
+    """Skip forms and elements with the names of noise, unless the article is inside.
+
+    It is inside if they hold the longest main or article element or, on a page
+    without one, most of the text.  Comments may well be longer than the
+    article, so their length says nothing.
+    """
+    noisy = [n for n in nodes if n.noise and not n.skip and n.tag not in ("article", "main")]
+    if not noisy:
+        return
+    for node in reversed(nodes):
+        if not node.skip:
+            node.held = sum(len(c.strip()) if isinstance(c, str) else c.held for c in node.children)
+            if node.noise == "comments" and node.tag not in ("article", "main"):
+                node.held = 0
+    marked = [n for n in nodes if n.tag == "main" and n.held] or [n for n in nodes if n.tag == "article" and n.held and not n.noise]
+    around = [(n.held, _noise_around(n)) for n in marked]
+    around = [(held, way) for held, way in around if all(n.noise != "comments" for n in way)] or around
+    # With the longest article outside, those inside noise are teasers.
+    opened = {id(n) for _, way in around for n in way} if around and max(around, key=lambda a: a[0])[1] else set()
+    for node in noisy:
+        node.skip = id(node) not in opened and (bool(marked) or 2 * node.held <= nodes[0].held)
+    for node in nodes[1:]:
+        node.skip = node.skip or node.parent.skip
+
+
+def _noise_around(node: _Node) -> list[_Node]:
+    found = []
+    while node := node.parent:
+        if node.noise and node.tag not in ("article", "main"):
+            found.append(node)
+    return found
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Densities and their sums, children before parents."""
     for node in reversed(nodes):
@@ -162,6 +211,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _leave_out_noise(tree.nodes)
     _measure(tree.nodes)
     best = max((n for n in tree.nodes if not n.skip), key=lambda n: n.total)
     if not best.total:
