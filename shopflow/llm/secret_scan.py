@@ -20,9 +20,11 @@ CERTAIN = {
     "access": (r"(AKIA[A-Z0-9]{14,})", 18),
     "hex": (r"((?<![0-9a-f])[0-9a-f]{16,})", 16),
 }
+#: A digit, a small and a capital letter, anywhere in a key or close behind its start.
+_MIXED = "".join(rf"(?=[A-Za-z0-9+/]*[{kind}]|[^\s]{{0,80}}[{kind}])" for kind in ("0-9", "a-z", "A-Z"))
 #: Weak kinds: pattern, least length of the value, and the part it plays.
 WEAK = {
-    "bare_key": (r"(?<![A-Za-z0-9+/=_.-])(?=[^\s]{0,80}[0-9])(?=[^\s]{0,80}[a-z])(?=[^\s]{0,80}[A-Z])([A-Za-z0-9+/]{32,80})(?![A-Za-z0-9+/_.-])", 32, "secret"),
+    "bare_key": (rf"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/]{{32}}){_MIXED}([A-Za-z0-9+/]{{32,}}+)(?![_.-])", 32, "secret"),
     "user": (r"""\b(?i:(?:user(?:name)?|login|client_?id|account_?id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""", 3, "identifier"),
     "endpoint": (r"\b((?i:https?|jdbc:[a-z]+|s3|ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+)", 8, "endpoint"),
 }
