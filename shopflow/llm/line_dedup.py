@@ -66,7 +66,7 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np
 
 
 def _word_sets(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, counts: np.ndarray):
-    """Distinct words of each line, rarest first: line rows, line numbers, byte offsets, sizes and hashes."""
+    """Distinct words of each line, rarest first: all words, line rows, line numbers, byte offsets, sizes and hashes."""
     words, row, line_no, starts = _lines(data, offsets)
     hashes, line = span_hashes(data, words.starts, words.ends), words.rows()
     at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
@@ -75,13 +75,35 @@ def _word_sets(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, coun
     hashes, line = hashes[order], line[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-    return row, line_no, starts, np.bincount(line[new], minlength=len(row)), hashes[new]
+    return words, row, line_no, starts, np.bincount(line[new], minlength=len(row)), hashes[new]
+
+
+def _short_lines(data: np.ndarray, words: Words, lines: np.ndarray, doc_ids: pa.Array, line_no: np.ndarray) -> pa.RecordBatch:
+    """Entries of lines that are only compared word for word, from their first word to their last; size 0 marks those that stay."""
+    starts, ends = words.starts[words.first[lines]], words.ends[words.first[lines + 1] - 1]
+    n = len(lines)
+    return pa.RecordBatch.from_arrays(
+        [
+            doc_ids,
+            pa.array(line_no.astype(np.int32)),
+            pa.array(span_hashes(data, starts, ends).view(np.int64)),
+            pa.array(np.zeros(n, np.int32)),
+            pa.nulls(n, pa.int64()),
+            pa.nulls(n, pa.list_(pa.int32())),
+            pa.nulls(n, pa.list_(pa.int64())),
+            pa.nulls(n, pa.string()),
+        ],
+        ["doc_id", "line_no", "set_id", "size", "parity", "rare", "marks", "line"],
+    )
 
 
 def _entries(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np.ndarray, least: int, part: int, whole: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in pieces(batch.column(1)):
-            row, line_no, starts, sizes, hashes = _word_sets(data, offsets, frequent, counts)
+            words, row, line_no, starts, sizes, hashes = _word_sets(data, offsets, frequent, counts)
+            short = np.flatnonzero((sizes > 0) & (sizes < least))
+            if len(short):
+                yield _short_lines(data, words, short, batch.column(0)[rows].take(pa.array(row[short])), line_no[short])
             ends = np.cumsum(sizes)
             long = np.flatnonzero(sizes >= least)
             if not len(long):
@@ -182,19 +204,14 @@ def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], often[order]
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
-    """doc_id and lines: the numbers (from 0) of the lines that repeat an earlier one.
-
-    Earlier means a smaller doc_id, or the same and a smaller line number.
-    Lines are compared by their distinct words (runs without ASCII white
-    space, A-Z in lower case).  Lines of fewer than ``least_words`` distinct
-    words, such as headings, repeat by chance and always stay.
-    """
+def _compared(docs: DataFrame, similarity: float, least_words: int) -> tuple[DataFrame, DataFrame]:
+    """The lines that repeat an earlier one (doc_id, line_no), and the doc_id of texts with a line that is new and stays."""
     ratio = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
     counts = stored(texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     hashes, often = _frequent_words(counts)
-    lines = stored(texts.mapInArrow(lambda batches: _entries(batches, hashes, often, least_words, ratio.numerator, ratio.denominator), _LINES), "lines")
+    every = stored(texts.mapInArrow(lambda batches: _entries(batches, hashes, often, least_words, ratio.numerator, ratio.denominator), _LINES), "lines")
+    lines = every.where("size > 0")
     first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rare", "marks")).alias("first")
     # Numbered in the order in which they first stand in the corpus.
     sets = lines.groupBy("set_id").agg(first).select("set_id", "first.*").orderBy("doc_id", "line_no")
@@ -202,20 +219,37 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     near = _near_repeats(sets, lines, ratio).withColumn("near", F.lit(True))
     known = sets.select("place", "set_id", F.struct("doc_id", "line_no").alias("first")).join(near, "place", "left")
     repeats = lines.select("doc_id", "line_no", "set_id").join(known, "set_id").where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line_no") != F.col("first")))
+    short = every.where("size = 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    new = known.where("near is null").select("first.doc_id").union(short.select("doc_id")).distinct()
+    return repeats.select("doc_id", "line_no"), new
+
+
+def _listed(repeats: DataFrame) -> DataFrame:
     return repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("lines"))
 
 
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+    """doc_id and lines: the numbers (from 0) of the lines that repeat an earlier one.
+
+    Earlier means a smaller doc_id, or the same and a smaller line number.
+    Lines are compared by their distinct words (runs without ASCII white
+    space, A-Z in lower case).  Lines of fewer than ``least_words`` distinct
+    words, such as headings, repeat by chance and always stay.
+    """
+    return _listed(_compared(docs, similarity, least_words)[0])
+
+
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """``docs`` with the repeating lines taken out of text, and two more columns: n_removed and emptied.
 
-    emptied marks a text that lost lines and has no line of ``least_words``
-    words left: nothing in it is its own.  Null texts and rows without doc_id
-    stay as they are.
+    emptied marks a text that lost lines and has no line left that is new to
+    the corpus, however short: nothing in it is its own.  Null texts and rows
+    without doc_id stay as they are.
     """
-    gone = repeated_lines(docs, similarity, least_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_gone"))
+    repeats, new = _compared(docs, similarity, least_words)
+    gone = _listed(repeats).join(new.withColumn("_new", F.lit(True)), "doc_id", "left").select(F.col("doc_id").alias("_id"), F.col("lines").alias("_gone"), "_new")
     joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
     left = F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("_gone", at))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     joined = joined.withColumn("text", text).withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-    own = F.col("text").rlike(rf"(?:^|\n)[ \t]*(?:[^\s]+[ \t]+){{{least_words - 1}}}[^\s]")
-    return joined.withColumn("emptied", (F.col("n_removed") > 0) & ~own).drop("_id", "_gone")
+    return joined.withColumn("emptied", (F.col("n_removed") > 0) & F.col("_new").isNull()).drop("_id", "_gone", "_new")
