@@ -13,6 +13,8 @@ An exact set-similarity join over the distinct words of all lines:
   than the lines may differ in words.
 * Parities in 256 groups tell most near misses apart; what remains is
   confirmed on the full word sets, and the later line goes.
+
+Lines of few distinct words are compared as a whole, and only for exact repeats.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ from shopflow.llm.text_arrays import Words, find_words, mix, pieces, span_hashes
 
 #: Words whose exact counts every task gets; rarer ones are ordered by their hash.
 COUNTED_WORDS = 500_000
+#: Lines from this size on (UTF-8, from the first word to the last) go as exact repeats however few their words.
+#: Shorter ones, such as headings, repeat by chance.  Seven characters of a script without spaces are enough.
+LEAST_BYTES = 20
 _LINES = "doc_id long, line_no int, set_id long, size int, parity long, rare array<int>, marks array<long>, line string"
 
 
@@ -87,7 +92,7 @@ def _short_lines(data: np.ndarray, words: Words, lines: np.ndarray, doc_ids: pa.
             doc_ids,
             pa.array(line_no.astype(np.int32)),
             pa.array(span_hashes(data, starts, ends).view(np.int64)),
-            pa.array(np.zeros(n, np.int32)),
+            pa.array(np.where(ends - starts >= LEAST_BYTES, 1, 0).astype(np.int32)),
             pa.nulls(n, pa.int64()),
             pa.nulls(n, pa.list_(pa.int32())),
             pa.nulls(n, pa.list_(pa.int64())),
@@ -234,7 +239,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     Earlier means a smaller doc_id, or the same and a smaller line number.
     Lines are compared by their distinct words (runs without ASCII white
     space, A-Z in lower case).  Lines of fewer than ``least_words`` distinct
-    words, such as headings, repeat by chance and always stay.
+    words only go if they repeat an earlier one word for word and have at least
+    ``LEAST_BYTES``.
     """
     return _listed(_compared(docs, similarity, least_words)[0])
 
