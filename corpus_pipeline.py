@@ -20,7 +20,7 @@ from shopflow.llm import toxicity
 from shopflow.llm.line_dedup import remove_repeated_lines
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack, token_pieces
-from shopflow.llm.phrase_index import contamination
+from shopflow.llm.phrase_index import contamination, row_key
 from shopflow.llm.queries import tokenizer_file
 from shopflow.llm.tables import set_text_batches, stored, text_table
 
@@ -57,7 +57,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
-    return _without(docs, contamination(docs, text_table(spark, folder, "benchmark")).where("contaminated"))
+    found = contamination(docs, text_table(spark, folder, "benchmark")).where("contaminated").select(F.col("row").alias("_dropped"))
+    return docs.join(found, row_key() == F.col("_dropped"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.tables import stored
@@ -29,6 +29,15 @@ RAREST = 2
 TERMS_PER_PASS = 4_000_000
 
 
+_ROW_TYPE = pa.struct([("doc_id", pa.int64()), ("text_key", pa.int64())])
+_ROW = "row struct<doc_id:long,text_key:long>"
+
+
+def row_key() -> Column:
+    """What tells the rows of a table apart: doc_id, which may be null, and a hash of the text."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_key")).cast("struct<doc_id:long,text_key:long>")
+
+
 def _hashed(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     for rows, data, offsets in pieces(column):
         words = find_words(data, offsets, WORD_BYTES)
@@ -59,9 +68,9 @@ def _counts(batches: Iterable[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa
         for rows, hashes, first in _hashed(batch.column(1)):
             total += np.bincount(np.searchsorted(terms, hashes[_find(terms, hashes)]), minlength=len(terms))
             n = np.diff(first)
-            yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array(n), pa.nulls(len(n), pa.int64())], ["doc_id", "n", "term"])
+            yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array(n), pa.nulls(len(n), pa.int64())], ["row", "n", "term"])
     used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(total[used]), pa.array(terms[used])], ["doc_id", "n", "term"])
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), _ROW_TYPE), pa.array(total[used]), pa.array(terms[used])], ["row", "n", "term"])
 
 
 def _postings(batches: Iterable[pa.RecordBatch], terms: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
@@ -80,22 +89,23 @@ def _postings(batches: Iterable[pa.RecordBatch], terms: np.ndarray, size: int) -
                     pa.array(at - low),
                     pa.array([hashes[a:b] for a, b in zip(low, high, strict=True)], pa.list_(pa.int64())),
                 ],
-                ["term", "doc_id", "position", "held_before", "around"],
+                ["term", "row", "position", "held_before", "around"],
             )
 
 
 def build_index(docs: DataFrame, terms: np.ndarray, size: int) -> DataFrame:
-    """Postings of the given word hashes: term, doc_id, position, and the words up to ``size`` - 1 places around."""
-    return docs.mapInArrow(lambda batches: _postings(batches, terms, size), "term long, doc_id long, position long, held_before long, around array<long>")
+    """Postings of the given word hashes: term, row, position, and the words up to ``size`` - 1 places around."""
+    return docs.mapInArrow(lambda batches: _postings(batches, terms, size), f"term long, {_ROW}, position long, held_before long, around array<long>")
 
 
 def phrase_matches(docs: DataFrame, items: DataFrame, size: int = 13) -> tuple[DataFrame, DataFrame]:
     """Every occurrence of every item window: (matches, words).
 
-    matches has doc_id, start (word position), length and item_id; words has
-    doc_id and n_words for each row of ``docs``.  Null texts have no words.
+    matches has row (see ``row_key``), start (word position), length and
+    item_id; words has row and n_words for each row of ``docs``.  Repeated rows
+    share their matches.  Null texts have no words.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(row_key().alias("row"), F.col("text").cast("string").alias("text"))
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     windows = stored(items.mapInArrow(lambda batches: _windows(batches, size), "item_id string, terms array<long>"), "windows")
     terms = windows.select(F.explode("terms").alias("term")).distinct()
@@ -105,12 +115,12 @@ def phrase_matches(docs: DataFrame, items: DataFrame, size: int = 13) -> tuple[D
         mine = windows.where(F.pmod(F.xxhash64("terms"), F.lit(passes)) == one).select("terms").distinct()
         found, words = _one_pass(docs, mine, size)
         matches = found if matches is None else matches.union(found)
-    return matches.join(windows.distinct(), "terms").select("doc_id", "start", F.size("terms").alias("length"), "item_id"), words
+    return matches.join(windows.distinct(), "terms").select("row", "start", F.size("terms").alias("length"), "item_id"), words
 
 
 def _one_pass(docs: DataFrame, windows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     terms = np.sort(np.array([r[0] for r in windows.select(F.explode("terms")).distinct().collect()], np.int64))
-    counted = stored(docs.mapInArrow(lambda batches: _counts(batches, terms), "doc_id long, n long, term long"), "word-counts")
+    counted = stored(docs.mapInArrow(lambda batches: _counts(batches, terms), f"{_ROW}, n long, term long"), "word-counts")
     frequency = counted.where("term is not null").groupBy("term").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("terms").orderBy("n", "offset")
     lists = (
@@ -129,15 +139,15 @@ def _one_pass(docs: DataFrame, windows: DataFrame, size: int) -> tuple[DataFrame
         .join(lists, "term")
         .where("position >= offset and held_before >= offset")
         .where("slice(around, cast(held_before - offset as int) + 1, size(terms)) = terms")
-        .groupBy("doc_id", (F.col("position") - F.col("offset")).alias("start"), "terms")
-        .agg(F.count("*").alias("lists"))
+        .groupBy("row", (F.col("position") - F.col("offset")).alias("start"), "terms")
+        .agg(F.count_distinct("offset").alias("lists"))
         .where(F.col("lists") == F.least(F.lit(RAREST), F.size("terms")))
     )
-    return aligned.select("terms", "doc_id", "start"), counted.where("term is null").select("doc_id", F.col("n").alias("n_words"))
+    return aligned.select("terms", "row", "start"), counted.where("term is null").select("row", F.col("n").alias("n_words"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 13, share: float = 0.05) -> DataFrame:
-    """Per document: n_words, n_hit, n_items, item_ids and contaminated.
+    """Per document: doc_id, row (see ``row_key``), n_words, n_hit, n_items, item_ids and contaminated.
 
     A word is hit if it lies in an occurrence of an item window (``size``
     consecutive words, or a whole shorter item).  A document is contaminated
@@ -146,13 +156,14 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, share: floa
     matches, words = phrase_matches(docs, items, size)
     matches = stored(matches, "phrase-matches")
     end = F.col("start") + F.col("length")
-    before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
-    spans = matches.select("doc_id", "start", "length").distinct().withColumn("covered", F.coalesce(F.max(end).over(before), F.lit(0)))
-    hits = spans.groupBy("doc_id").agg(F.sum(F.greatest(F.lit(0), end - F.greatest("start", "covered"))).alias("n_hit"))
-    named = matches.select("doc_id", "item_id").distinct().groupBy("doc_id").agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"))
+    before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
+    spans = matches.select("row", "start", "length").distinct().withColumn("covered", F.coalesce(F.max(end).over(before), F.lit(0)))
+    hits = spans.groupBy("row").agg(F.sum(F.greatest(F.lit(0), end - F.greatest("start", "covered"))).alias("n_hit"))
+    named = matches.select("row", "item_id").distinct().groupBy("row").agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"))
     n_hit, least = F.coalesce("n_hit", F.lit(0)), Fraction(share).limit_denominator(10_000)
-    return words.join(hits.join(named, "doc_id"), "doc_id", "left").select(
-        "doc_id",
+    return words.join(hits.join(named, "row"), "row", "left").select(
+        "row.doc_id",
+        "row",
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
