@@ -1,7 +1,7 @@
 """Finding benchmark passages in training texts with a positional inverted index.
 
 A passage is searched as its windows of consecutive words.  One pass over the
-texts counts how often each benchmark word occurs; a window with a word that
+texts counts how often each word occurs; a window with a word that
 never occurs is out.  A second pass stores postings (document, position) for
 the rarest words of the remaining windows only.  Their lists are shifted by the word's
 offset in the window and intersected; each posting also keeps the hashes of
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from shopflow.llm.text_arrays import byte_mask, find_words, pieces, span_hashes
 WORD_BYTES = ~byte_mask((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 #: Lists that are intersected for each window.
 RAREST = 2
-#: Distinct benchmark words that a pass over the texts carries along (8 bytes each); more take more passes.
+#: Distinct words that a pass over the texts searches (8 bytes each); more take more passes.
 TERMS_PER_PASS = 4_000_000
 
 
@@ -62,15 +63,25 @@ def _find(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return terms[np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)] == hashes
 
 
-def _counts(batches: Iterable[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(len(terms), np.int64)
+def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of each row, and how often each word occurs, added up over some million words at a time."""
+    held, size = [], 0
+
+    def counted() -> pa.RecordBatch:
+        terms, total = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.nulls(len(terms), _ROW_TYPE), pa.array(total), pa.array(terms)], ["row", "n", "term"])
+
     for batch in batches:
         for rows, hashes, first in _hashed(batch.column(1)):
-            total += np.bincount(np.searchsorted(terms, hashes[_find(terms, hashes)]), minlength=len(terms))
             n = np.diff(first)
             yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array(n), pa.nulls(len(n), pa.int64())], ["row", "n", "term"])
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), _ROW_TYPE), pa.array(total[used]), pa.array(terms[used])], ["row", "n", "term"])
+            held.append(hashes)
+            size += len(hashes)
+            if size > 2_000_000:
+                yield counted()
+                size = 0
+    yield counted()
 
 
 def _postings(batches: Iterable[pa.RecordBatch], terms: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
@@ -108,22 +119,26 @@ def phrase_matches(docs: DataFrame, items: DataFrame, size: int = 13) -> tuple[D
     docs = docs.select(row_key().alias("row"), F.col("text").cast("string").alias("text"))
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     windows = stored(items.mapInArrow(lambda batches: _windows(batches, size), "item_id string, terms array<long>"), "windows")
-    terms = windows.select(F.explode("terms").alias("term")).distinct()
-    passes = max(1, -(-terms.count() // TERMS_PER_PASS))
-    matches = words = None
-    for one in range(passes):
-        mine = windows.where(F.pmod(F.xxhash64("terms"), F.lit(passes)) == one).select("terms").distinct()
-        found, words = _one_pass(docs, mine, size)
-        matches = found if matches is None else matches.union(found)
-    return matches.join(windows.distinct(), "terms").select("row", "start", F.size("terms").alias("length"), "item_id"), words
-
-
-def _one_pass(docs: DataFrame, windows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    terms = np.sort(np.array([r[0] for r in windows.select(F.explode("terms")).distinct().collect()], np.int64))
-    counted = stored(docs.mapInArrow(lambda batches: _counts(batches, terms), f"{_ROW}, n long, term long"), "word-counts")
+    counted = stored(docs.mapInArrow(_counts, f"{_ROW}, n long, term long"), "word-counts")
     frequency = counted.where("term is not null").groupBy("term").agg(F.sum("n").alias("n"))
+    lists = stored(_rarest_words(windows.select("terms").distinct(), frequency), "window-lists")
+    passes = max(1, -(-lists.select("term").distinct().count() // TERMS_PER_PASS))
+    # Each word is in one pass only; the lists of a window meet afterwards.
+    found = [_occurrences(docs, lists.where(F.pmod("term", F.lit(passes)) == one), size) for one in range(passes)]
+    aligned = (
+        reduce(DataFrame.union, found)
+        .groupBy("row", "start", "terms")
+        .agg(F.count_distinct("offset").alias("lists"))
+        .where(F.col("lists") == F.least(F.lit(RAREST), F.size("terms")))
+    )
+    matches = aligned.join(windows.distinct(), "terms").select("row", "start", F.size("terms").alias("length"), "item_id")
+    return matches, counted.where("term is null").select("row", F.col("n").alias("n_words"))
+
+
+def _rarest_words(windows: DataFrame, frequency: DataFrame) -> DataFrame:
+    """terms, offset and term of the words to search for each window; none if one of its words never occurs."""
     order = Window.partitionBy("terms").orderBy("n", "offset")
-    lists = (
+    return (
         windows.select("terms", F.posexplode("terms").alias("offset", "term"))
         .join(frequency, "term", "left")
         .withColumn("missing", F.max(F.col("n").isNull()).over(Window.partitionBy("terms")))
@@ -132,18 +147,19 @@ def _one_pass(docs: DataFrame, windows: DataFrame, size: int) -> tuple[DataFrame
         .where(F.col("place") <= RAREST)
         .select("terms", "offset", "term")
     )
-    lists = stored(lists, "window-lists")
-    searched = np.sort(np.array([r[0] for r in lists.select("term").distinct().collect()], np.int64))
-    aligned = (
+
+
+def _occurrences(docs: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+    """Where the words of ``lists`` stand in their whole windows: row, start, terms and offset."""
+    searched = np.sort(lists.select("term").distinct().toArrow().column("term").to_numpy())
+    found = (
         build_index(docs, searched, size)
         .join(lists, "term")
         .where("position >= offset and held_before >= offset")
         .where("slice(around, cast(held_before - offset as int) + 1, size(terms)) = terms")
-        .groupBy("row", (F.col("position") - F.col("offset")).alias("start"), "terms")
-        .agg(F.count_distinct("offset").alias("lists"))
-        .where(F.col("lists") == F.least(F.lit(RAREST), F.size("terms")))
+        .select("row", (F.col("position") - F.col("offset")).alias("start"), "terms", "offset")
     )
-    return aligned.select("terms", "row", "start"), counted.where("term is null").select("row", F.col("n").alias("n_words"))
+    return stored(found, "window-places")
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 13, share: float = 0.05) -> DataFrame:
