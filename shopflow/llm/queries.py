@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import languages, toxicity
+from shopflow.llm.filter_audit import audit_filters
 from shopflow.llm.fingerprints import edited_likeness
 from shopflow.llm.line_dedup import remove_repeated_lines
 from shopflow.llm.main_text import extract_main_text
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack, token_pieces
 from shopflow.llm.phrase_index import contamination
+from shopflow.llm.repeated_spans import remove_repeated_spans
 from shopflow.llm.secret_scan import find_secrets, scan_secrets
 from shopflow.llm.tables import stored, text_table
 from shopflow.llm.token_files import read_token_files, write_token_files
+from shopflow.llm.vector_codes import codebook_digest, compress_vectors
 from shopflow.session import work_path
 
 
@@ -88,3 +91,20 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of any document."""
     return remove_repeated_lines(text_table(spark, folder, "documents")).select("doc_id", "text", "n_removed", "emptied")
+
+
+def texts_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document when all passages of 400 bytes that stand more than once are taken out."""
+    found = remove_repeated_spans(text_table(spark, folder, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors and a digest of the codebooks."""
+    codes, books = compress_vectors(text_table(spark, folder, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order of filters."""
+    return audit_filters(text_table(spark, folder, "documents"), text_table(spark, folder, "labels"))

@@ -53,7 +53,7 @@ LOWERED = byte_values()
 _powers = np.ones((2, 1), np.uint64)
 
 
-def _power_tables(size: int) -> np.ndarray:
+def power_tables(size: int) -> np.ndarray:
     """Powers of the hash base and of its inverse, kept between calls."""
     global _powers
     if _powers.shape[1] < size:
@@ -122,7 +122,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
         low = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, low + 2 * PIECE_BYTES, "right")))
         high = ends[last - 1]
-        powers, inverse = _power_tables(high - low + 1)
+        powers, inverse = power_tables(high - low + 1)
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(values[data[low:high]] * powers[: high - low], out=sums[1:])
         at = starts[first:last] - low
