@@ -39,7 +39,7 @@ WITH RECURSIVE steps(prefix, step, applied, bit, mask) AS (
     SELECT '', 0, 0, 0, mask FROM {masks}
     UNION ALL
     SELECT concat(s.prefix, f.letter), s.step + 1, s.applied | s.bit, f.bit, s.mask
-    FROM steps s JOIN {filters} f ON (s.applied | s.bit) & f.bit = 0
+    FROM steps s LATERAL VIEW explode(filter(:filters, any -> (s.applied | s.bit) & any.bit = 0)) unused AS f
 )
 SELECT prefix, step, mask,
        mask & (applied | bit) = 0 AS kept,
@@ -108,8 +108,8 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     cells = stored(count_masks(docs, labels), "mask-counts")
     letters = list(FILTERS)
     masks = spark.range(1 << len(letters)).select(F.col("id").cast("int").alias("mask"))
-    filters = spark.createDataFrame([(letter, 1 << bit) for bit, letter in enumerate(letters)], "letter string, bit int")
-    steps = stored(spark.sql(STEPS, masks=masks, filters=filters), "filter-steps")
+    filters = F.array(*[F.struct(F.lit(letter).alias("letter"), F.lit(1 << bit).alias("bit")) for bit, letter in enumerate(letters)])
+    steps = stored(spark.sql(STEPS, {"filters": filters}, masks=masks), "filter-steps")
 
     def total(number: str, where: str):
         return F.sum(F.when(F.col(where), F.col(number)).otherwise(0))
