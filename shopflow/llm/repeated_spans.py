@@ -231,7 +231,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 400, spread: int = SPRE
     segments = stored(long.drop("doc_id").mapInArrow(lambda batches: _segments(batches, length, spread), f"{place}, anchor long, whole long"), "segments")
 
     classes = segments.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("varied")).where("n > 1").drop("n")
-    shared = stored(segments.join(classes, "anchor"), "shared-segments")
+    # Written first, so that a join sees two plain tables and may split an anchor that many texts share.
+    shared = stored(segments.join(stored(classes, "shared-anchors"), "anchor"), "shared-segments")
     varied = shared.where("varied").groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*_KEY, "first", "last")).alias("place"))
     varied = stored(varied.select("anchor", "whole", (F.col("n") == 1).alias("single"), "place.*"), "varied-segments")
     singles = varied.where("single")
