@@ -1,20 +1,22 @@
 """Removing lines that repeat an earlier line, word for word or nearly so.
 
-An exact set-similarity join over the distinct words of all lines:
+An exact set-similarity join over the tokens of all lines:
 
-* Equal word sets are one entry, so a line that stands in every document
+* The tokens of a line are its distinct words.  Lines of few words, such as all
+  lines of a script without spaces, have runs of characters instead.
+* Lines with equal tokens are one entry, so a line that stands in every document
   costs no more than one that stands in two.
-* The words of a line are ordered by rarity, counted over all texts.  Two
-  lines with a similarity of 0.8 must share one of their rarest words, about
+* The tokens of a line are ordered by rarity, counted over all texts.  Two
+  lines with a similarity of 0.8 must share one of their rarest tokens, about
   the first fifth (prefix filter), so lines only meet through those.
-* A meeting counts if the sizes allow the similarity (length filter), if
-  enough words are left after the shared one (positional filter), and if the
-  parities of the lines' word hashes in 64 groups differ in no more places
-  than the lines may differ in words.
-* Parities in 256 groups tell most near misses apart; what remains is
-  confirmed on the full word sets, and the later line goes.
-
-Lines of few distinct words are compared as a whole, and only for exact repeats.
+* A meeting counts if the sizes allow the similarity (length filter), if not
+  too many tokens stand before the first shared one (positional filter), and
+  if the parities of the lines' tokens in 64 groups differ in no more places
+  than the lines may differ in tokens.
+* Parities in 256 groups tell most near misses apart.  What remains is
+  confirmed on the full token sets, and the later line goes.
+
+Only hashes are stored; texts are read again for lines that need confirming.
 """
 
 from __future__ import annotations
@@ -27,235 +29,274 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.near_duplicates import similar_texts
-from shopflow.llm.tables import stored
-from shopflow.llm.text_arrays import Words, find_words, mix, pieces, span_hashes
+from shopflow.llm.tables import discard, stored
+from shopflow.llm.text_arrays import Words, SpanHashes, find_words, mix, pieces, ranges, span_hashes
 
-#: Words whose exact counts every task gets; rarer ones are ordered by their hash.
-COUNTED_WORDS = 500_000
-#: Lines from this size on (UTF-8, from the first word to the last) go as exact repeats however few their words.
-#: Shorter ones, such as headings, repeat by chance.  Seven characters of a script without spaces are enough.
-LEAST_BYTES = 20
-_LINES = "doc_id long, line_no int, set_id long, size int, parity long, rare array<int>, marks array<long>, line string"
+#: A line of fewer words is compared by its runs of ``RUN`` characters.
+FEW_WORDS = 5
+RUN = 5
+#: Counters for the rarity of tokens.  Tokens that share one count as equally rare, which costs time, not results.
+SLOTS = 1 << 20
+#: Lists of at least 2 to this power lines are first compared with their earliest line only.
+CROWDED = 7
+_HASH_BITS = 36
+_KEY, _KEY_TYPE = ["doc_id", "text_key"], "doc_id long, text_key long"
+_ENTRY = f"{_KEY_TYPE}, line_no int, set_id long, size int, common_from int, parity long, marks array<long>, rare array<long>"
 
 
-def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-
-    def counted() -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
-
-    for batch in batches:
-        for _, data, offsets in pieces(batch.column(0)):
-            words = find_words(data, offsets)
-            held.append(span_hashes(data, words.starts, words.ends))
-            size += len(held[-1])
-            if size > 2_000_000:
-                yield counted()
-                size = 0
-    yield counted()
-
-
-def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words by line, each line's row and number in its row, and the lines' byte offsets."""
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Words by line, and each line's row and number in its row."""
     breaks = np.flatnonzero(data == 0x0A)
     row = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
     order = np.lexsort((np.concatenate([np.full(len(offsets) - 1, -1), breaks]), row))
     row = row[order]
-    starts = np.concatenate([offsets[:-1], breaks + 1])[order]
-    first = np.searchsorted(row, np.arange(len(offsets) - 1))
-    starts = np.append(starts, len(data))
-    return find_words(data, starts), row, np.arange(len(row)) - first[row], starts
-
-
-def _word_sets(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, counts: np.ndarray):
-    """Distinct words of each line, rarest first: all words, line rows, line numbers, byte offsets, sizes and hashes."""
-    words, row, line_no, starts = _lines(data, offsets)
-    hashes, line = span_hashes(data, words.starts, words.ends), words.rows()
-    at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
-    often = np.where(frequent[at] == hashes, counts[at], 0) if len(frequent) else np.zeros(len(hashes), np.int64)
-    order = np.lexsort((hashes, often, line))
-    hashes, line = hashes[order], line[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-    return words, row, line_no, starts, np.bincount(line[new], minlength=len(row)), hashes[new]
-
-
-def _short_lines(data: np.ndarray, words: Words, lines: np.ndarray, doc_ids: pa.Array, line_no: np.ndarray) -> pa.RecordBatch:
-    """Entries of lines that are only compared word for word, from their first word to their last; size 0 marks those that stay."""
-    starts, ends = words.starts[words.first[lines]], words.ends[words.first[lines + 1] - 1]
-    n = len(lines)
-    return pa.RecordBatch.from_arrays(
-        [
-            doc_ids,
-            pa.array(line_no.astype(np.int32)),
-            pa.array(span_hashes(data, starts, ends).view(np.int64)),
-            pa.array(np.where(ends - starts >= LEAST_BYTES, 1, 0).astype(np.int32)),
-            pa.nulls(n, pa.int64()),
-            pa.nulls(n, pa.list_(pa.int32())),
-            pa.nulls(n, pa.list_(pa.int64())),
-            pa.nulls(n, pa.string()),
-        ],
-        ["doc_id", "line_no", "set_id", "size", "parity", "rare", "marks", "line"],
-    )
+    starts = np.append(np.concatenate([offsets[:-1], breaks + 1])[order], len(data))
+    return find_words(data, starts), row, np.arange(len(row)) - np.searchsorted(row, np.arange(len(offsets) - 1))[row]
+
+
+def _character_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``RUN`` characters in some spans (a shorter span is one run), and the span of each."""
+    begins = (data & 0xC0) != 0x80
+    before = np.concatenate([[0], np.cumsum(begins)])
+    places = np.append(np.flatnonzero(begins), np.full(RUN, len(data)))
+    first = before[starts]
+    at, span = ranges(first, np.maximum(first, before[ends] - RUN))
+    return SpanHashes(data)(places[at], np.minimum(places[at + RUN], ends[span])), span
+
+
+def _tokens(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all lines, and the line of each."""
+    counts, line = np.diff(words.first), words.rows()
+    hashes = span_hashes(data, words.starts, words.ends)
+    few = np.flatnonzero((counts > 0) & (counts < FEW_WORDS))
+    if not len(few):
+        return hashes, line
+    runs, span = _character_runs(data, words.starts[words.first[few]], words.ends[words.first[few + 1] - 1])
+    many = counts[line] >= FEW_WORDS
+    return np.concatenate([hashes[many], runs]), np.concatenate([line[many], few[span]])
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for _, data, offsets in pieces(batch.column("text")):
+            counts += np.bincount(_slots(_tokens(data, _lines(data, offsets)[0])[0]), minlength=SLOTS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _token_sets(data: np.ndarray, words: Words, n_lines: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of all lines, rarest first, and the number of each line."""
+    hashes, line = _tokens(data, words)
+    tokens = levels[_slots(hashes)].astype(np.uint64) << np.uint64(_HASH_BITS) | hashes >> np.uint64(64 - _HASH_BITS)
+    shift = np.uint64(_HASH_BITS + 6)
+    if n_lines < 1 << (58 - _HASH_BITS):
+        # Line and token in one number sort several times faster than two columns.
+        both = np.sort(line.astype(np.uint64) << shift | tokens)
+        tokens, line = both & ((np.uint64(1) << shift) - np.uint64(1)), (both >> shift).astype(np.int64)
+    else:
+        order = np.lexsort((tokens, line))
+        tokens, line = tokens[order], line[order]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
+    return tokens[new], np.bincount(line[new], minlength=n_lines)
 
 
-def _entries(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np.ndarray, least: int, part: int, whole: int) -> Iterator[pa.RecordBatch]:
+def _set_ids(tokens: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return mix(np.add.reduceat(mix(tokens), firsts) + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values.view(np.int64))
+
+
+def _entries(batches: Iterable[pa.RecordBatch], levels: np.ndarray, part: int, whole: int) -> Iterator[pa.RecordBatch]:
+    """One row per line that has words: its hashes, and its rarest tokens but for those that stand only here."""
     for batch in batches:
-        for rows, data, offsets in pieces(batch.column(1)):
-            words, row, line_no, starts, sizes, hashes = _word_sets(data, offsets, frequent, counts)
-            short = np.flatnonzero((sizes > 0) & (sizes < least))
-            if len(short):
-                yield _short_lines(data, words, short, batch.column(0)[rows].take(pa.array(row[short])), line_no[short])
-            ends = np.cumsum(sizes)
-            long = np.flatnonzero(sizes >= least)
-            if not len(long):
+        for rows, data, offsets in pieces(batch.column("text")):
+            words, row, line_no = _lines(data, offsets)
+            tokens, sizes = _token_sets(data, words, len(row), levels)
+            held = np.flatnonzero(sizes)
+            if not len(held):
                 continue
-            used = np.repeat(sizes >= least, sizes)
-            firsts = np.cumsum(sizes[long]) - sizes[long]
-            own = hashes[used]
-            sets = np.add.reduceat(mix(own), firsts) + sizes[long].astype(np.uint64)
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (own & np.uint64(63)), firsts)
-            group = own >> np.uint64(8) & np.uint64(255)
-            marks = [np.bitwise_xor.reduceat(np.where(group >> np.uint64(6) == k, np.uint64(1) << (group & np.uint64(63)), np.uint64(0)), firsts) for k in range(4)]
-            prefix = sizes[long] + (-sizes[long] * part // whole) + 1
-            rare = [(hashes[a : a + n] >> np.uint64(32)).astype(np.uint32).view(np.int32) for a, n in zip(ends[long] - sizes[long], prefix, strict=True)]
+            sizes = sizes[held]
+            firsts = np.cumsum(sizes) - sizes
+            group = tokens & np.uint64(255)
+            bits = np.uint64(1) << (group & np.uint64(63))
+            marks = [np.bitwise_xor.reduceat(np.where(group >> np.uint64(6) == k, bits, np.uint64(0)), firsts) for k in range(4)]
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (tokens >> np.uint64(8) & np.uint64(63)), firsts)
+            alone = np.add.reduceat((tokens >> np.uint64(_HASH_BITS) == 0).astype(np.int64), firsts)
+            # A different set is similar enough only if one more token may be.
+            prefix = np.where(sizes * whole >= (sizes + 1) * part, sizes - -(-sizes * part // whole) + 1, 0)
+            at, _ = ranges(firsts + alone, np.maximum(firsts + prefix, firsts + alone) - 1)
+            keys = [batch.column(name)[rows].take(pa.array(row[held])) for name in _KEY]
+            numbers = [pa.array(column.astype(np.int32)) for column in (sizes, alone)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0)[rows].take(pa.array(row[long])),
-                    pa.array(line_no[long].astype(np.int32)),
-                    pa.array(mix(sets).view(np.int64)),
-                    pa.array(sizes[long].astype(np.int32)),
+                    *keys,
+                    pa.array(line_no[held].astype(np.int32)),
+                    pa.array(_set_ids(tokens, firsts, sizes)),
+                    *numbers,
                     pa.array(parity.view(np.int64)),
-                    pa.ListArray.from_arrays(np.cumsum([0, *prefix], dtype=np.int32), np.concatenate(rare)),
-                    pa.ListArray.from_arrays(np.arange(0, 4 * len(long) + 1, 4, dtype=np.int32), np.stack(marks, axis=1).reshape(-1).view(np.int64)),
-                    pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(starts), pa.py_buffer(data)).take(pa.array(long)).cast(pa.string()),
+                    _lists(np.stack(marks, axis=1).reshape(-1), np.full(len(held), 4)),
+                    _lists(tokens[at], np.maximum(prefix - alone, 0)),
                 ],
-                ["doc_id", "line_no", "set_id", "size", "parity", "rare", "marks", "line"],
+                [*_KEY, "line_no", "set_id", "size", "common_from", "parity", "marks", "rare"],
             )
 
 
+def _wanted_sets(batches: Iterable[pa.RecordBatch], levels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """set_id and all tokens of the lines that each row's list asks for."""
+    for batch in batches:
+        for rows, data, offsets in pieces(batch.column("text")):
+            words, row, _ = _lines(data, offsets)
+            tokens, sizes = _token_sets(data, words, len(row), levels)
+            held = np.flatnonzero(sizes)
+            sizes = sizes[held]
+            firsts = np.cumsum(sizes) - sizes
+            ids = _set_ids(tokens, firsts, sizes) if len(held) else np.empty(0, np.int64)
+            asked = np.flatnonzero(np.isin(ids, batch.column("wanted")[rows].flatten().to_numpy()))
+            at, _ = ranges(firsts[asked], firsts[asked] + sizes[asked] - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[asked]), _lists(tokens[at], sizes[asked])], ["set_id", "tokens"])
+
+
 def _least_shared(ratio: Fraction) -> Column:
-    """Words that sets of size_a and size_b must share for the similarity."""
+    """Tokens that sets of size_a and size_b must share for the similarity."""
     part, whole = ratio.numerator, ratio.numerator + ratio.denominator
     return F.floor(((F.col("size_a") + F.col("size_b")) * part + whole - 1) / whole)
 
 
 def _may_match(ratio: Fraction) -> Column:
-    """Whether the sets of columns _a and _b that share a word can reach the similarity: by sizes, places and parities."""
-    shared = _least_shared(ratio)
+    """Whether sets _a and _b whose first shared token stands at at_a and at_b can reach the similarity."""
+    differing = F.col("size_a") + F.col("size_b") - 2 * _least_shared(ratio)
     return (
         (F.least("size_a", "size_b") * ratio.denominator >= F.greatest("size_a", "size_b") * ratio.numerator)
-        & (F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) >= shared - F.least("at_a", "at_b"))
-        & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= F.col("size_a") + F.col("size_b") - 2 * shared)
+        & (F.col("at_a") + F.col("at_b") <= differing)
+        & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= differing)
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """place of each b among the pairs (a, b) of word sets whose full sets are similar."""
-    # Parities in 256 groups tell most near misses apart before any text is moved.
+def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, levels: np.ndarray, ratio: Fraction) -> DataFrame:
+    """place of each b among the pairs (a, b) of sets that are similar as a whole."""
     pairs = pairs.distinct()
     for x in "ab":
-        pairs = pairs.join(sets.select(F.col("place").alias(x), F.col("size").alias(f"size_{x}"), F.col("marks").alias(f"marks_{x}")), x)
+        pairs = pairs.join(sets.select(F.col("place").alias(x), F.col("set_id").alias(f"set_{x}"), F.col("size").alias(f"size_{x}"), F.col("marks").alias(f"marks_{x}")), x)
     differing = sum((F.bit_count(F.get("marks_a", F.lit(k)).bitwiseXOR(F.get("marks_b", F.lit(k)))) for k in range(4)), F.lit(0))
-    pairs = stored(pairs.where(differing <= F.col("size_a") + F.col("size_b") - 2 * _least_shared(ratio)).select("a", "b"), "line-pairs")
-    wanted = sets.select("place", "set_id").join(pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct(), "place")
-    texts = stored(lines.select("set_id", "line").join(wanted, "set_id").select("place", "line").dropDuplicates(["place"]), "line-texts")
-    left, right = (texts.select(F.col("place").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
-    similar = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
-        lambda batches: similar_texts(batches, 1, ratio.numerator, ratio.denominator), "a long, b long"
-    )
-    return stored(similar.select(F.col("b").alias("place")).distinct(), "near-lines")
+    pairs = pairs.where(differing <= F.col("size_a") + F.col("size_b") - 2 * _least_shared(ratio))
+    pairs = stored(pairs.select("b", "set_a", "set_b", "size_a", "size_b"), "line-pairs")
+    wanted = sets.join(pairs.select(F.explode(F.array("set_a", "set_b")).alias("set_id")).distinct(), "set_id")
+    wanted = wanted.groupBy(*[F.col(name).alias(f"of_{name}") for name in _KEY]).agg(F.collect_list("set_id").alias("wanted"))
+    where = F.col("doc_id").eqNullSafe(F.col("of_doc_id")) & (F.col("text_key") == F.col("of_text_key"))
+    tokens = texts.join(wanted, where).select("text", "wanted").mapInArrow(lambda batches: _wanted_sets(batches, levels), "set_id long, tokens array<long>")
+    tokens = stored(tokens, "line-tokens").dropDuplicates(["set_id"])
+    for x in "ab":
+        pairs = pairs.join(tokens.select(F.col("set_id").alias(f"set_{x}"), F.col("tokens").alias(f"tokens_{x}")), f"set_{x}")
+    similar = F.size(F.array_intersect("tokens_a", "tokens_b")) >= _least_shared(ratio)
+    return stored(pairs.where(similar).select(F.col("b").alias("place")).distinct(), "near-lines")
 
 
-def _near_repeats(sets: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
-    """place of the word sets that are similar to one with a smaller place.
+def _near_repeats(sets: DataFrame, texts: DataFrame, levels: np.ndarray, ratio: Fraction) -> DataFrame:
+    """place of the sets that are similar to one with a smaller place.
 
-    First each set meets only the earliest set of each of its words' lists,
-    which settles all but the first of a large group of near copies.  Only
-    sets without a match so far then meet the other earlier sets.
+    A large group of near copies would pair each with each.  So in long lists,
+    every set first meets the earliest one only.  Sets that find a match there
+    are not compared with other earlier ones.
     """
-    entry = ["place", "size", "parity", "at"]
-    keys = sets.select("place", "size", "parity", F.posexplode("rare").alias("at", "word"))
-    heads = keys.groupBy("word").agg(F.min(F.struct(*entry)).alias("head"), F.count("*").alias("n")).where("n > 1")
-    heads = heads.select("word", *[F.col(f"head.{c}").alias(f"{c}_a") for c in entry])
-    later = keys.select("word", *[F.col(c).alias(f"{c}_b") for c in entry])
-    listed = stored(later.join(heads, "word").where("place_a < place_b").select(*later.columns, F.when(_may_match(ratio), F.col("place_a")).alias("head")), "word-lists")
-
-    near = _confirmed(listed.where("head is not null").select(F.col("head").alias("a"), F.col("place_b").alias("b")), sets, lines, ratio)
-    still = listed.drop("head").join(near.withColumnRenamed("place", "place_b"), "place_b", "left_anti")
-    earlier = listed.select("word", *[F.col(f"{c}_b").alias(f"{c}_a") for c in entry])
-    pairs = still.join(earlier, "word").where("place_a < place_b").where(_may_match(ratio))
-    return near.union(_confirmed(pairs.select(F.col("place_a").alias("a"), F.col("place_b").alias("b")), sets, lines, ratio))
-
-
-def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and counts of the most frequent words, at most ``COUNTED_WORDS``."""
-    # An eighth of a doubling per row: some hundred rows whatever the corpus.
-    step = F.floor(F.log2("n") * 8)
-    held, least = 0, None
-    for row in counts.where("n > 1").groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
-        held += row["words"]
-        if held > COUNTED_WORDS:
-            break
-        least = row["n"]
-    if least is None:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    frequent = counts.where(F.col("n") >= least).toArrow()
-    hashes, often = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
-    order = np.argsort(hashes)
-    return hashes[order], often[order]
-
-
-def _compared(docs: DataFrame, similarity: float, least_words: int) -> tuple[DataFrame, DataFrame]:
-    """The lines that repeat an earlier one (doc_id, line_no), and the doc_id of texts with a line that is new and stays."""
+
+    def keys(of: DataFrame, x: str) -> DataFrame:
+        named = [F.col(name).alias(f"{name}_{x}") for name in ("place", "size", "parity")]
+        entries = of.select(*named, "common_from", F.posexplode("rare").alias("at", "token"))
+        return entries.withColumn(f"at_{x}", F.col("at") + F.col("common_from")).drop("at", "common_from")
+
+    later, earlier = keys(sets, "b"), keys(sets, "a")
+    often = F.shiftright("token", _HASH_BITS) >= CROWDED
+    first = F.min(F.struct("place_a", "size_a", "parity_a", "at_a")).alias("first")
+    heads = earlier.where(often).groupBy("token").agg(first, F.count("*").alias("n")).where(F.col("n") >= 1 << CROWDED)
+    heads = stored(heads.select("token", "first.*"), "long-lists")
+    near = None
+    if not heads.isEmpty():
+        pairs = later.where(often).join(heads, "token").where("place_a < place_b").where(_may_match(ratio))
+        near = _confirmed(pairs.select(F.col("place_a").alias("a"), F.col("place_b").alias("b")), sets, texts, levels, ratio)
+        later = keys(sets.join(near, "place", "left_anti"), "b")
+    pairs = later.join(earlier, "token").where("place_a < place_b").where(_may_match(ratio))
+    found = _confirmed(pairs.select(F.col("place_a").alias("a"), F.col("place_b").alias("b")), sets, texts, levels, ratio)
+    return found if near is None else near.union(found)
+
+
+def _compared(texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The lines that repeat an earlier one (text key, line_no), and the keys of texts with a line that is new and stays."""
     ratio = Fraction(similarity).limit_denominator(10_000)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
-    counts = stored(texts.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    hashes, often = _frequent_words(counts)
-    every = stored(texts.mapInArrow(lambda batches: _entries(batches, hashes, often, least_words, ratio.numerator, ratio.denominator), _LINES), "lines")
-    lines = every.where("size > 0")
-    first = F.min(F.struct("doc_id", "line_no", "size", "parity", "rare", "marks")).alias("first")
+    counts = texts.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.floor(F.log2(F.sum("n"))).cast("int").alias("level")).toArrow()
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[counts.column("slot").to_numpy()] = counts.column("level").to_numpy()
+
+    lines = stored(texts.mapInArrow(lambda batches: _entries(batches, levels, ratio.numerator, ratio.denominator), _ENTRY), "lines")
+    order = [F.col("doc_id").isNull().alias("no_id"), *_KEY, "line_no"]
+    first = F.min(F.struct(*order, "size", "common_from", "parity", "marks", "rare")).alias("first")
     # Numbered in the order in which they first stand in the corpus.
-    sets = lines.groupBy("set_id").agg(first).select("set_id", "first.*").orderBy("doc_id", "line_no")
+    sets = lines.groupBy("set_id").agg(first).select("set_id", "first.*").orderBy("no_id", *_KEY, "line_no")
     sets = stored(sets.withColumn("place", F.monotonically_increasing_id()), "line-sets")
-    near = _near_repeats(sets, lines, ratio).withColumn("near", F.lit(True))
-    known = sets.select("place", "set_id", F.struct("doc_id", "line_no").alias("first")).join(near, "place", "left")
-    repeats = lines.select("doc_id", "line_no", "set_id").join(known, "set_id").where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line_no") != F.col("first")))
-    short = every.where("size = 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    new = known.where("near is null").select("first.doc_id").union(short.select("doc_id")).distinct()
-    return repeats.select("doc_id", "line_no"), new
+    near = _near_repeats(sets, texts, levels, ratio).withColumn("near", F.lit(True))
+    known = sets.select("place", "set_id", F.struct(*_KEY, "line_no").alias("first")).join(near, "place", "left").drop("place")
+    known = stored(known, "known-lines")
+    repeats = lines.select(*_KEY, "line_no", "set_id").join(known, "set_id")
+    repeats = stored(repeats.where(F.coalesce("near", F.lit(False)) | ~F.struct(*_KEY, "line_no").eqNullSafe(F.col("first"))).select(*_KEY, "line_no"), "repeated-lines")
+    discard(lines, sets)
+    return repeats, known.where("near is null").select("first.doc_id", "first.text_key").distinct()
 
 
-def _listed(repeats: DataFrame) -> DataFrame:
-    return repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("lines"))
+def _without_lines(batches: Iterable[pa.RecordBatch], text_at: int) -> Iterator[pa.RecordBatch]:
+    """The batches with their last column's lines taken out of the text, and the column turned into their number."""
+    for batch in batches:
+        gone = batch.column(batch.num_columns - 1)
+        texts = batch.column(text_at).to_pylist()
+        for row in np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False)):
+            left, removed = texts[row].split("\n"), set(gone[int(row)].as_py())
+            texts[row] = "\n".join(line for at, line in enumerate(left) if at not in removed)
+        columns = batch.columns
+        columns[text_at] = pa.array(texts, pa.string())
+        columns[-1] = gone.value_lengths().fill_null(0)
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
-    """doc_id and lines: the numbers (from 0) of the lines that repeat an earlier one.
+def _with_keys(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.col("text").cast("string").alias("text"))
+
+
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """doc_id and lines: the numbers (from 0) of the lines that repeat an earlier one."""
+    return _compared(_with_keys(docs.where("text is not null")), similarity)[0].groupBy(*_KEY).agg(F.array_sort(F.collect_set("line_no")).alias("lines")).drop("text_key")
 
-    Earlier means a smaller doc_id, or the same and a smaller line number.
-    Lines are compared by their distinct words (runs without ASCII white
-    space, A-Z in lower case).  Lines of fewer than ``least_words`` distinct
-    words only go if they repeat an earlier one word for word and have at least
-    ``LEAST_BYTES``.
-    """
-    return _listed(_compared(docs, similarity, least_words)[0])
 
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, removed: str = "n_removed", emptied: str = "emptied") -> DataFrame:
+    """``docs`` with the repeating lines taken out of text, and two more columns, named by ``removed`` and ``emptied``.
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
-    """``docs`` with the repeating lines taken out of text, and two more columns: n_removed and emptied.
+    A line goes if its tokens have the similarity with those of an earlier line
+    anywhere.  Earlier means a smaller doc_id (texts without one come last), or
+    the same text and a smaller line number.  Tokens are the distinct words (runs
+    without ASCII white space, A-Z in lower case), or in lines of fewer than
+    ``FEW_WORDS`` words the runs of ``RUN`` characters.  Blank lines stay.
 
-    emptied marks a text that lost lines and has no line left that is new to
-    the corpus, however short: nothing in it is its own.  Null texts and rows
-    without doc_id stay as they are.
+    ``removed`` counts a row's lost lines.  ``emptied`` marks a text that lost lines
+    and has no line left that is new to the corpus, however short: nothing in
+    it is its own.  Null texts stay as they are.  Rows with the same doc_id and
+    text count as one text: their lines do not repeat each other.  An input
+    column with the name of a new one raises an error; choose other names.
     """
-    repeats, new = _compared(docs, similarity, least_words)
-    gone = _listed(repeats).join(new.withColumn("_new", F.lit(True)), "doc_id", "left").select(F.col("doc_id").alias("_id"), F.col("lines").alias("_gone"), "_new")
-    joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-    left = F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("_gone", at))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    joined = joined.withColumn("text", text).withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-    return joined.withColumn("emptied", (F.col("n_removed") > 0) & F.col("_new").isNull()).drop("_id", "_gone", "_new")
+    clash = {removed, emptied} & set(docs.columns)
+    if clash:
+        raise ValueError(f"columns already there: {sorted(clash)}")
+    repeats, new = _compared(_with_keys(docs.where("text is not null")), similarity)
+    gone = repeats.groupBy(*_KEY).agg(F.collect_set("line_no").alias("_lines"))
+    own = new.withColumn("_own", F.lit(True))
+    same = F.col("r.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("r.text_key") == F.col("o.text_key"))
+    gone = gone.alias("r").join(own.alias("o"), same, "left").select(F.col("r.doc_id").alias("_id"), F.col("r.text_key").alias("_key"), "_own", "_lines")
+    where = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_key"))
+    found = docs.join(gone, where, "left").select(*docs.columns, (F.col("_key").isNotNull() & F.col("_own").isNull()).alias(emptied), F.col("_lines").alias(removed))
+    schema = found.drop(removed).withColumn("text", F.col("text").cast("string")).withColumn(removed, F.lit(0)).schema
+    text_at = docs.columns.index("text")
+    return found.mapInArrow(lambda batches: _without_lines(batches, text_at), schema).select(*docs.columns, removed, emptied)

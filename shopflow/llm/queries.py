@@ -90,7 +90,7 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of any document."""
-    return remove_repeated_lines(text_table(spark, folder, "documents")).select("doc_id", "text", "n_removed", "emptied")
+    return remove_repeated_lines(text_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def texts_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.tables import stored
-from shopflow.llm.text_arrays import byte_values, mix, pieces, power_tables
+from shopflow.llm.text_arrays import SpanHashes, byte_values, mix, pieces, ranges
 
 #: Suffixes that a bucket holds about (41 bytes each); more suffixes make more buckets.
 BUCKET = 2_000_000
@@ -45,18 +45,6 @@ _BYTES = byte_values(lower=False)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
-class Hashes:
-    """Hashes of any byte span of one buffer, by prefix sums."""
-
-    def __init__(self, data: np.ndarray):
-        powers, self._inverse = power_tables(len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * powers[: len(data)], out=self._sums[1:])
-
-    def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
-
-
 class Segments(NamedTuple):
     """Runs of windows with one anchor: first and last window start, anchor hash, hash of all their bytes."""
 
@@ -88,7 +76,7 @@ def find_segments(data: np.ndarray, offsets: np.ndarray, length: int, spread: in
     if not len(starts):
         none = np.empty(0, np.int64)
         return Segments(none, none, none.astype(np.uint64), none.astype(np.uint64))
-    hashes, core = Hashes(data), length - spread
+    hashes, core = SpanHashes(data, _BYTES), length - spread
     anchors = hashes(slice(0, len(data) - core + 1), slice(core, len(data) + 1))
     # The low half is the place, so that the first of equal anchors wins.
     ranked = (anchors & _HIGH) | np.arange(len(anchors), dtype=np.uint64)
@@ -118,20 +106,13 @@ def _flat(lists: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
     return np.repeat(np.arange(len(lists)), sizes), *(entries.field(name).to_numpy(zero_copy_only=False) for name in fields)
 
 
-def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the inclusive ranges, and the range that each comes from."""
-    sizes = last - first + 1
-    source = np.repeat(np.arange(len(first)), sizes)
-    return first[source] + np.arange(len(source)) - (np.cumsum(sizes) - sizes)[source], source
-
-
 def _suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     half = length // 2
     for batch in batches:
         for rows, data, offsets in pieces(batch.column("text")):
             row, first, last, single = _flat(batch.column("places")[rows], "first", "last", "single")
-            starts, source = _ranges(first.astype(np.int64), last)
-            at, hashes = starts + offsets[row[source]], Hashes(data)
+            starts, source = ranges(first.astype(np.int64), last)
+            at, hashes = starts + offsets[row[source]], SpanHashes(data, _BYTES)
             keys = [batch.column(name)[rows].take(pa.array(row[source])) for name in _KEY]
             tokens = [pa.array(token.view(np.int64)) for token in (hashes(at, at + half), hashes(at + half, at + length))]
             yield pa.RecordBatch.from_arrays([*tokens, *keys, pa.array(starts.astype(np.int32)), pa.array(single[source])], [*_TOKENS, *_KEY, "start", "single"])

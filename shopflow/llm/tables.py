@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from shopflow.session import work_path
 
 #: Rows per Arrow batch; Spark's default suits short rows, and texts of many kilobytes would fill a worker's memory.
 TEXT_BATCH_ROWS = 1000
+_folders: dict[int, tuple[weakref.ref, str]] = {}
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,7 +40,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_CLEAN_UP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    _folders[id(written)] = (weakref.ref(written), path)
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``stored`` wrote in this run; nothing may read them later."""
+    for table in tables:
+        made, path = _folders.pop(id(table))
+        if made() is not table:
+            raise ValueError("not a table written by this process")
+        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ LOWERED = byte_values()
 _powers = np.ones((2, 1), np.uint64)
 
 
-def power_tables(size: int) -> np.ndarray:
+def _power_tables(size: int) -> np.ndarray:
     """Powers of the hash base and of its inverse, kept between calls."""
     global _powers
     if _powers.shape[1] < size:
@@ -122,7 +122,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
         low = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, low + 2 * PIECE_BYTES, "right")))
         high = ends[last - 1]
-        powers, inverse = power_tables(high - low + 1)
+        powers, inverse = _power_tables(high - low + 1)
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(values[data[low:high]] * powers[: high - low], out=sums[1:])
         at = starts[first:last] - low
@@ -131,6 +131,25 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix(out + (ends - starts).astype(np.uint64))
 
 
+class SpanHashes:
+    """Hashes of any byte spans of one buffer, overlapping or not, by prefix sums."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = LOWERED):
+        powers, self._inverse = _power_tables(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * powers[: len(data)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+
+
+def ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the inclusive ranges, and the range that each comes from."""
+    sizes = last - first + 1
+    source = np.repeat(np.arange(len(first)), sizes)
+    return first[source] + np.arange(len(source)) - (np.cumsum(sizes) - sizes)[source], source
+
+
 def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and for each row the index of its first run.
 
