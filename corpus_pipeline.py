@@ -39,9 +39,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without lines that stood earlier in the corpus; documents with nothing of their own go."""
     set_text_batches(spark)
-    found = remove_repeated_lines(docs).where(~F.coalesce("emptied", F.lit(False)))
+    found = remove_repeated_lines(docs, removed="_removed", emptied="_emptied").where("not _emptied")
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        found = found.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return found.select(docs.columns)
 
 
