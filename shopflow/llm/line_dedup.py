@@ -36,7 +36,7 @@ from shopflow.llm.text_arrays import Words, SpanHashes, find_words, mix, pieces,
 FEW_WORDS = 5
 RUN = 5
 #: Counters for the rarity of tokens.  Tokens that share one count as equally rare, which costs time, not results.
-SLOTS = 1 << 20
+SLOTS = 1 << 21
 #: Lists of at least 2 to this power lines are first compared with their earliest line only.
 CROWDED = 7
 _HASH_BITS = 36
@@ -207,23 +207,31 @@ def _near_repeats(sets: DataFrame, texts: DataFrame, levels: np.ndarray, ratio:
     are not compared with other earlier ones.
     """
 
-    def keys(of: DataFrame, x: str) -> DataFrame:
-        named = [F.col(name).alias(f"{name}_{x}") for name in ("place", "size", "parity")]
-        entries = of.select(*named, "common_from", F.posexplode("rare").alias("at", "token"))
-        return entries.withColumn(f"at_{x}", F.col("at") + F.col("common_from")).drop("at", "common_from")
-
-    later, earlier = keys(sets, "b"), keys(sets, "a")
-    often = F.shiftright("token", _HASH_BITS) >= CROWDED
-    first = F.min(F.struct("place_a", "size_a", "parity_a", "at_a")).alias("first")
-    heads = earlier.where(often).groupBy("token").agg(first, F.count("*").alias("n")).where(F.col("n") >= 1 << CROWDED)
+    def keys(settled: Column) -> DataFrame:
+        # One plan for both sides of a join, so that its shuffle is written once: size, position and mark in one number.
+        entries = flagged.select("place", "size", "parity", "common_from", settled.cast("int").alias("settled"), F.posexplode("rare").alias("at", "token"))
+        form = F.shiftleft(F.col("size").cast("long"), 32) + F.shiftleft(F.col("settled").cast("long"), 31) + F.col("at") + F.col("common_from")
+        return entries.select("token", "place", form.alias("form"), "parity")
+
+    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        for x in "ab":
+            side = earlier if x == "a" else later
+            side = side.select("token", *[F.col(name).alias(f"{name}_{x}") for name in ("place", "form", "parity")])
+            joined = side if x == "a" else joined.join(side, "token")
+        # With its mark, the position of a settled later set is too large to match.
+        for x, position in (("a", (1 << 31) - 1), ("b", (1 << 32) - 1)):
+            joined = joined.withColumn(f"size_{x}", F.shiftright(f"form_{x}", 32)).withColumn(f"at_{x}", F.col(f"form_{x}").bitwiseAND(F.lit(position)))
+        return joined.where("place_a < place_b").where(_may_match(ratio)).select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))
+
+    flagged, near = sets, None
+    often = keys(F.lit(False)).where(F.shiftright("token", _HASH_BITS) >= CROWDED)
+    heads = often.groupBy("token").agg(F.min(F.struct("place", "form", "parity")).alias("first"), F.count("*").alias("n")).where(F.col("n") >= 1 << CROWDED)
     heads = stored(heads.select("token", "first.*"), "long-lists")
-    near = None
     if not heads.isEmpty():
-        pairs = later.where(often).join(heads, "token").where("place_a < place_b").where(_may_match(ratio))
-        near = _confirmed(pairs.select(F.col("place_a").alias("a"), F.col("place_b").alias("b")), sets, texts, levels, ratio)
-        later = keys(sets.join(near, "place", "left_anti"), "b")
-    pairs = later.join(earlier, "token").where("place_a < place_b").where(_may_match(ratio))
-    found = _confirmed(pairs.select(F.col("place_a").alias("a"), F.col("place_b").alias("b")), sets, texts, levels, ratio)
+        near = _confirmed(pairs(often, heads), sets, texts, levels, ratio)
+        flagged = sets.join(near.withColumn("near", F.lit(True)), "place", "left")
+    entries = keys(F.lit(False) if near is None else F.col("near").isNotNull())
+    found = _confirmed(pairs(entries, entries), sets, texts, levels, ratio)
     return found if near is None else near.union(found)
 
 
