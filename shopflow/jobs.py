@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schemas
-from shopflow.operators import anonymity, bloom, noise, reports, similarity
-from shopflow.plans import releases, similarity_report
+from shopflow.functions.times import event_time
+from shopflow.operators import anonymity, bloom, fraud, history, linkage, noise, refunds, reports, similarity
+from shopflow.plans import releases, similarity_report, unified
 from shopflow.session import work_path
 from shopflow.sources.csv import read_csv_typed, type_export_rows, write_csv
 from shopflow.sources.jsonl import parse_payment_lines
 from shopflow.sources.messages import TRANSACTIONS_TOPIC, decode_transactions, lateness_by_partition, replay_archive
 from shopflow.sources.parquet import write_parquet
-from shopflow.streaming import aggregates, duplicates, ingest, micro_batches
+from shopflow.storage import stored
+from shopflow.streaming import aggregates, duplicates, ingest, micro_batches, velocity
 from shopflow.streaming.sinks import read_batch_folders
 
 # The shop's standard release settings, in the shape of a privacy policy file.
@@ -99,6 +101,36 @@ def single_value_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.single_value_amount(typed_export(spark, data_dir))
 
 
+def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of fraud of every exported transaction; saves the model and prints its quality on unseen rows."""
+    scores, model, area = fraud.cross_scores(typed_export(spark, data_dir))
+    if not isinstance(model, float):
+        path = work_path(spark, "fraud-model")
+        model.write().overwrite().save(path)
+        print(f"area under the ROC curve on unseen rows: {area:.4f}; model saved in {path}")
+    return scores
+
+
+def purchase_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the same user bought before each purchase."""
+    purchases = table(spark, data_dir, "purchases")
+    return history.purchase_history(purchases.withColumn("event_time", event_time(F.col("timestamp"))))
+
+
+def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded transactions with what was paid and refunded; marks those refunded beyond what was paid."""
+    messages = table(spark, data_dir, "topic_messages").where(F.col("topic") == "refunds")
+    return refunds.audit_refunds(refunds.decode_refunds(messages), table(spark, data_dir, "purchases"))
+
+
+def unified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions of the batch file, the stream and the landing files as one table, stored by day."""
+    messages = table(spark, data_dir, "topic_messages").where(F.col("topic") == TRANSACTIONS_TOPIC)
+    landing = unified.landing_transactions(table(spark, data_dir, "landing_lines"))
+    merged, unusable = unified.merge_sources(table(spark, data_dir, "purchases"), decode_transactions(messages), landing)
+    return unified.write_unified(spark, merged, unusable, work_path(spark, "unified")).transactions
+
+
 # ---------------------------------------------------------------- sinks
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +192,13 @@ def stream_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.read_running_sales(spark, path)
 
 
+def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with at least three purchases within an hour, kept up to date by a stream."""
+    path, ckpt = work_path(spark, "velocity"), work_path(spark, "velocity-ckpt")
+    _drain(velocity.start_velocity_alerts(_messages_stream(spark, data_dir), path, ckpt, trigger_once=True))
+    return velocity.read_velocity_alerts(spark, path)
+
+
 # ---------------------------------------------------------------- bloom filters
 
 def _purchase_filter(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bloom.BloomSpec]:
@@ -248,6 +287,11 @@ def knn_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.knn_self_join(similarity.feature_vector(_payments(spark, data_dir)))
 
 
+def similar_transaction_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments linked by near neighbours, each in one cluster."""
+    return similarity.similar_clusters(similarity.feature_vector(_payments(spark, data_dir)))
+
+
 def _report(spark: SparkSession, data_dir: str, show: bool = False):
     return similarity_report.similar_transactions_report(
         spark, table(spark, data_dir, "payment_lines"),
@@ -407,6 +451,17 @@ def release_suppress_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _release_to_csv(spark, records, released, policy, "release_fixed", preview=True)
 
 
+def release_linkage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An attacker's guess of the source of each released row; prints the share of right guesses."""
+    records = _records(spark, data_dir)
+    released = stored(releases.release_suppress_fixed(records, POLICY, SEED), "attacked-release")
+    guessed = linkage.link_by_amount(released, records, QUASI_IDENTIFIERS, "amount", "transaction_id")
+    linked = stored(guessed.select("transaction_id", *QUASI_IDENTIFIERS, F.col("amount").alias("released_amount"), F.col("candidate").alias("candidate_id"),
+                                   F.col("candidate").eqNullSafe(F.col("transaction_id")).alias("linked")), "linked-release")
+    linked.agg(F.count(F.lit(1)).alias("released"), F.avg(F.col("linked").cast("int")).alias("linked_share")).show()
+    return linked
+
+
 def release_generalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask small classes, noise low-diversity classes, then noise every sensitive column."""
     return releases.release_generalize(_records(spark, data_dir), QUASI_IDENTIFIERS, ["amount", "is_fraud"],

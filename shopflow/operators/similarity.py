@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopflow.functions.codes import LOCATIONS, PAYMENT_METHODS, code_of
+from shopflow.operators.components import connected_components
+from shopflow.storage import stored
 
 N_NEIGHBORS = 5
 RADIUS = 1.0
@@ -291,3 +293,17 @@ def similarity_summary(searched: DataFrame, groups: DataFrame) -> DataFrame:
     return searched.agg(F.count(F.lit(1)).alias("transactions")).select(
         "transactions", groups.agg(F.count(F.lit(1))).scalar().alias("groups")
     )
+
+
+def similar_clusters(features: DataFrame, k: int = N_NEIGHBORS, radius: float = RADIUS) -> DataFrame:
+    """Rows linked by near neighbours, directly or through others: ``line_no, transaction_id, cluster_id, cluster_size``.
+
+    Two rows are linked if one lists the other among its k nearest at less than
+    ``radius``.  A cluster is named by its smallest line_no.  Rows without a link
+    give none; groups of neighbours overlap, clusters never do.
+    """
+    near = knn_self_join(features, k).where((F.col("distance") < radius) & (F.col("line_no") != F.col("neighbor_line_no")))
+    clusters = stored(connected_components(near.select(F.col("line_no").alias("a"), F.col("neighbor_line_no").alias("b"))), "clusters")
+    sizes = clusters.groupBy("component_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    named = clusters.join(sizes, "component_id").select(F.col("node").alias("line_no"), F.col("component_id").alias("cluster_id"), "cluster_size")
+    return features.select("line_no", "transaction_id").join(named, "line_no").select("line_no", "transaction_id", "cluster_id", "cluster_size")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions import draws
 from shopflow.operators import anonymity, noise
@@ -130,18 +131,21 @@ def stage_counts(df: DataFrame, policy: PrivacyPolicy) -> DataFrame:
 
 def release_generalize(df: DataFrame, qi: Sequence[str], sensitive: Sequence[str], k: int, l: int,
                        epsilon: float, seed: int | None = None,
-                       diversity_columns: Sequence[str] = ("amount",)) -> DataFrame:
+                       diversity_columns: Sequence[str] | None = None) -> DataFrame:
     """Mask small classes, noise low-diversity classes on the masked QIs, then noise every sensitive column.
 
     Stage 1 masks the QIs of classes of fewer than k rows.  Stage 2 forms
     classes again on the masked QIs and adds Laplace noise to each column of
-    ``diversity_columns`` in classes with fewer than l distinct values.
+    ``diversity_columns`` (by default every numeric sensitive one) in classes
+    with fewer than l distinct values of that column.
     Stage 3 privatizes every sensitive column by type.  All rows are kept;
     rows with a null QI skip stages 1 and 2.  Each stage draws with its own
     salt, so rows noised in stage 2 carry two independent draws.
     """
     seed = draws.fresh_seed() if seed is None else seed
     masked = anonymity.mask_small_classes(df, qi, k)
+    if diversity_columns is None:
+        diversity_columns = [c for c in sensitive if isinstance(df.schema[c].dataType, T.NumericType)]
     diverse = noise.noise_low_diversity(masked, qi, list(diversity_columns), l, epsilon, seed, "generalize_stage2")
     return noise.privatize_columns(diverse, list(sensitive), epsilon, seed, "generalize_stage3")
 

@@ -11,35 +11,55 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schemas
 
-TABLE_DDL = """
-CREATE TABLE IF NOT EXISTS {name} (
-  transaction_id STRING,
-  user_id STRING,
-  product_id STRING,
-  category STRING,
-  amount DOUBLE,
-  timestamp STRING
-)
-USING csv
-OPTIONS (nullValue '\\\\N', quote '', header 'false', recursiveFileLookup 'true')
+LINES_DDL = """
+CREATE TABLE IF NOT EXISTS {name}_lines (value STRING)
+USING text
+OPTIONS (lineSep '\\n', recursiveFileLookup 'true')
 LOCATION '{location}'
 """
+FIELDS_DDL = "CREATE VIEW IF NOT EXISTS {name} AS SELECT {fields} FROM (SELECT {split} AS fields FROM {name}_lines) WHERE fields <> array('')"
+
+#: Text that reads as a number: digits with an optional sign, point and exponent.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def split_line(line: Column) -> Column:
+    """The fields of a landing line, without a carriage return at its end."""
+    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+
+
+def field_text(field: Column) -> Column:
+    """A field as written; null if it is empty or the text ``\\N``."""
+    return F.when((field != "") & (field != "\\N"), field)
+
+
+def field_number(field: Column) -> Column:
+    """A field as a double; null if it is not a number."""
+    return F.when(field.rlike(NUMBER), F.trim(field).try_cast("double"))
 
 
 def register_text_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Create the table ``name`` over ``location`` if it does not exist, and return it.
 
-    An existing table is left as it is, and the files stay where they are:
-    the table is external, so dropping it never removes them.
+    An external table ``<name>_lines`` holds the lines and a view ``name`` their
+    typed fields.  Existing ones are left as they are, and the files stay where
+    they are: dropping table and view never removes them.
     """
     if "'" in location:
         raise ValueError("location must not contain a single quote")
-    spark.sql(TABLE_DDL.format(name=name, location=location))
+    number = NUMBER.replace("\\", "\\\\")
+    fields = []
+    for at, column in enumerate(schemas.TRANSACTION_COLUMNS):
+        field = f"get(fields, {at})"
+        typed = f"CASE WHEN {field} RLIKE '{number}' THEN try_cast(trim({field}) AS DOUBLE) END" if column == "amount" else f"CASE WHEN {field} NOT IN ('', '\\\\N') THEN {field} END"
+        fields.append(f"{typed} AS {column}")
+    spark.sql(LINES_DDL.format(name=name, location=location))
+    spark.sql(FIELDS_DDL.format(name=name, fields=", ".join(fields), split="split(regexp_replace(value, '\\r$', ''), ',', -1)"))
     return spark.table(name)
 
 
@@ -69,14 +89,12 @@ def audit_landing_lines(lines: DataFrame) -> DataFrame:
     Other non-empty lines must split at commas into exactly six fields, and
     their fifth field (the amount) must read as a number.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    fields = F.split(text, ",", -1)
+    fields = split_line(F.col("line"))
     is_header = F.array_sort(fields) == F.array(*[F.lit(n) for n in HEADER_NAMES])
-    is_data = ~is_header & (text != "")
+    is_data = ~is_header & (fields != F.array(F.lit("")))
     wrong_width = is_data & (F.size(fields) != 6)
     amount = F.get(fields, 4)
-    number = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-    bad_amount = is_data & (F.size(fields) == 6) & ~F.coalesce(amount.rlike(number), F.lit(False))
+    bad_amount = is_data & (F.size(fields) == 6) & ~F.coalesce(amount.rlike(NUMBER), F.lit(False))
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_header).alias("header_lines"),

@@ -139,6 +139,16 @@ def test_release_generalize_keeps_rows_and_ids(records):
     assert same.count() == 0
 
 
+def test_release_generalize_noises_each_column_of_low_diversity_classes_twice(spark):
+    # Made-up records: one class with a single label and many amounts, and one without identifiers.
+    rows = spark.range(20_000).select(F.col("id").alias("transaction_id"), F.when(F.col("id") % 2 == 0, "Northhaven").alias("location"), F.lit("paypal").alias("payment_method"),
+                                      F.lit(1).alias("customer_id"), F.col("id").cast("double").alias("amount"), F.lit(0).cast("long").alias("is_fraud"))
+    out = releases.release_generalize(rows, ["location", "payment_method"], ["amount", "is_fraud"], 10, 2, 1.0, SEED)
+    spread = out.groupBy(F.col("location").isNull().alias("no_class")).agg(F.variance("is_fraud").alias("label"), F.variance(F.col("amount") - F.col("transaction_id")).alias("amount"))
+    found = {r.no_class: (r.label, r.amount) for r in spread.collect()}
+    assert found[False] == (pytest.approx(4, rel=0.15), pytest.approx(2, rel=0.15)) and found[True] == (pytest.approx(2, rel=0.15), pytest.approx(2, rel=0.15))
+
+
 def test_release_rowwise_fixed_columns_do_not_depend_on_partitioning(records):
     qi = ("location", "payment_method", "customer_id")
     a = releases.release_rowwise(records, qi, ["amount", "is_fraud"], 1.0, SEED)

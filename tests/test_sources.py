@@ -189,3 +189,30 @@ def test_csv_files_are_bounded(spark, tmp_path):
     back = csv.read_csv_typed(spark, path, df.schema)
     assert len(back.inputFiles()) == 3
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_no_text_can_close_the_brackets_around_it(spark):
+    # Made-up values: one whole object, and texts that hold more or less than one.
+    whole = '{"transaction_id": "A", "amount": 2.5, "text_hash": "x"}'
+    others = ["]", "] x", ", 1", ', {"text_hash": "1"}', "}", " [", ",", '{"a": 1}']
+    texts = [whole, f" {whole}\n", *[whole + end for end in others], f"[{whole}]", "", " ", "null", '"text"', "[]", whole[:-1]]
+    rows, rejects = jsonl.parse_payment_lines(spark.createDataFrame(list(enumerate(texts)), "line_no long, line string"))
+    assert sorted((r.line_no, r.transaction_id, r.amount) for r in rows.collect()) == [(0, "A", 2.5), (1, "A", 2.5)]
+    assert rejects.count() == len(texts) - 2
+
+
+def test_text_table_keeps_every_line_and_only_numbers(spark):
+    root = scratch() / "odd-landing"
+    root.mkdir(parents=True)
+    # Made-up lines: spaces only, a carriage return inside, and amounts that Java would read as numbers.
+    lines = [" ", "A,u\rv,P,Books,12d,t", "B,u,P,Books,NaN,t", "C,u,P,Books,0x1p3,t", "D,u,P,Books, 1.5e1 ,t\r", "", "\r", "E,,\\N,\"B,2,t"]
+    (root / "part.txt").write_bytes("\n".join(lines).encode())
+    table = text_table.register_text_table(spark, "odd_landing_table", str(root))
+    assert sorted(tuple(r) for r in table.fillna("-").fillna(-1.0).collect()) == [
+        (" ", "-", "-", "-", -1.0, "-"),
+        ("A", "u\rv", "P", "Books", -1.0, "t"),
+        ("B", "u", "P", "Books", -1.0, "t"),
+        ("C", "u", "P", "Books", -1.0, "t"),
+        ("D", "u", "P", "Books", 15.0, "t"),
+        ("E", "-", "-", '"B', 2.0, "t"),
+    ]
