@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.tables import discard, stored
 from shopflow.llm.text_arrays import Words, SpanHashes, find_words, mix, pieces, ranges, span_hashes
+from shopflow.storage import discard, stored
 
 #: A line of fewer words is compared by its runs of ``RUN`` characters.
 FEW_WORDS = 5

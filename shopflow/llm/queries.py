@@ -17,10 +17,11 @@ from shopflow.llm.packing import pack, token_pieces
 from shopflow.llm.phrase_index import contamination
 from shopflow.llm.repeated_spans import remove_repeated_spans
 from shopflow.llm.secret_scan import find_secrets, scan_secrets
-from shopflow.llm.tables import stored, text_table
+from shopflow.llm.tables import text_table
 from shopflow.llm.token_files import read_token_files, write_token_files
 from shopflow.llm.vector_codes import codebook_digest, compress_vectors
 from shopflow.session import work_path
+from shopflow.storage import stored
 
 
 def tokenizer_file(name: str) -> str:

@@ -1,19 +1,12 @@
-"""Intermediate tables in the cluster's shared folder, and connected components."""
+"""Reading tables with long texts."""
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shopflow.session import work_path
 
 
 #: Rows per Arrow batch; Spark's default suits short rows, and texts of many kilobytes would fill a worker's memory.
 TEXT_BATCH_ROWS = 1000
-_folders: dict[int, tuple[weakref.ref, str]] = {}
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,61 +17,3 @@ def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def set_text_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_BATCH_ROWS))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared work folder and read it back.
-
-    Later steps start from these files, so they are neither recomputed nor
-    lost with an executor, and each step reads only the columns it needs.
-    The shuffle files of the write go at once instead of filling the disks.
-    """
-    spark, path = df.sparkSession, work_path(df.sparkSession, name)
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEAN_UP, before)
-    written = spark.read.schema(df.schema).parquet(path)
-    _folders[id(written)] = (weakref.ref(written), path)
-    return written
-
-
-def discard(*tables: DataFrame) -> None:
-    """Remove the files of tables that ``stored`` wrote in this run; nothing may read them later."""
-    for table in tables:
-        made, path = _folders.pop(id(table))
-        if made() is not table:
-            raise ValueError("not a table written by this process")
-        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Per node of the links (a, b), the smallest node that it reaches: (node, component_id).
-
-    Contracts the links until none is left: every node moves to the first of
-    itself and its neighbours in some order, and the links follow.  The order
-    is that of the nodes at first, which settles stars around their smallest
-    node at once, and a new random one in each later pass, so that a chain
-    shrinks by a constant share and the passes grow with its logarithm.  A node
-    with very many neighbours is only ever aggregated, never collected.
-    """
-    links, moves = stored(edges.where("a <> b").select("a", "b"), "links"), []
-    while not moves or not links.isEmpty():
-        order = F.col("b") if not moves else F.xxhash64("b", F.lit(len(moves)))
-        near = links.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b"))
-        moved = near.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(order.alias("rank"), "b")).alias("first"))
-        moves.append(stored(moved.select("node", F.col("first.b").alias("to")), "moves"))
-        for end in "ab":
-            links = links.join(moves[-1].withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
-        links = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    found = moves[0]
-    for later in moves[1:]:
-        later = later.select(F.col("node").alias("to"), F.col("to").alias("next"))
-        found = found.join(later, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
-    if len(moves) == 1:
-        return found.withColumnRenamed("to", "component_id")
-    found = stored(found, "reached")
-    return found.join(found.groupBy("to").agg(F.min("node").alias("component_id")), "to").select("node", "component_id")
