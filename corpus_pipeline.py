@@ -22,7 +22,8 @@ from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack, token_pieces
 from shopflow.llm.phrase_index import contamination, row_key
 from shopflow.llm.queries import tokenizer_file
-from shopflow.llm.tables import set_text_batches, stored, text_table
+from shopflow.llm.tables import set_text_batches, text_table
+from shopflow.storage import stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
