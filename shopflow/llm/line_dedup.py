@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.text_arrays import Words, SpanHashes, find_words, mix, pieces, ranges, span_hashes
+from shopflow.llm.text_arrays import SpanHashes, Words, find_words, mix, pieces, ranges, span_hashes
 from shopflow.storage import discard, stored
 
 #: A line of fewer words is compared by its runs of ``RUN`` characters.
@@ -56,6 +56,11 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np
 
 def _character_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``RUN`` characters in some spans (a shorter span is one run), and the span of each."""
+    # Only their own bytes are looked at; most lines have enough words.
+    at, _ = ranges(starts, ends - 1)
+    data, sizes = data[at], ends - starts
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
     begins = (data & 0xC0) != 0x80
     before = np.concatenate([[0], np.cumsum(begins)])
     places = np.append(np.flatnonzero(begins), np.full(RUN, len(data)))

@@ -59,6 +59,10 @@ def _named(marks: str) -> str:
     return "noise" if any(map(_NOISE_NAME.fullmatch, names)) else ""
 
 
+#: What stands in the head of a page.
+_HEAD = frozenset({"html", "head", "base", "link", "meta", "title", "script", "style", "noscript", "template"})
+
+
 class _Node:
     __slots__ = ("tag", "parent", "children", "skip", "noise", "held", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
@@ -76,6 +80,8 @@ class _Tree(HTMLParser):
         self.nodes = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _HEAD:
+            self._leave_head()
         if tag in ("html", "body"):
             return
         if tag in _BLOCKS:
@@ -87,7 +93,7 @@ class _Tree(HTMLParser):
         hidden = "hidden" in names or "display:none" in (names.get("style") or "").replace(" ", "")
         inside = self.at
         header = tag == "header" and not self._within({"article", "main"})
-        skip = inside.skip or tag in _DROPPED or hidden or header
+        skip = inside.skip or tag in _DROPPED or tag == "title" or hidden or header
         node = _Node(tag, inside, skip, _named(marks) or ("noise" if tag == "form" else ""))
         inside.children.append(node)
         self.nodes.append(node)
@@ -95,12 +101,23 @@ class _Tree(HTMLParser):
             self.at = node
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        before = self.at
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have elements that end at once; in HTML the slash says nothing.
+        if self.at is not before and self._within({"svg", "math"}):
+            self.at = self.at.parent
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, frozenset() if tag in _BLOCKS else _CONTAINERS)
 
+    def _leave_head(self) -> None:
+        """A head ends without an end tag when something comes that it cannot hold."""
+        if self.at.tag == "head":
+            self.at = self.at.parent
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self.at.skip:
             self.at.children.append(data)
 

@@ -30,6 +30,8 @@ WEAK = {
 }
 #: Shorter values of the assign kind, from this length on, are weak secrets.
 SHORT_SECRET = 6
+#: Matches whose positions are added up in one list.
+BLOCK = 256
 _SPAN = "array<struct<start:int,end:int,size:int>>"
 
 
@@ -40,14 +42,26 @@ def spans(text: Column, pattern: str) -> Column:
     gapped = F.lit(rf"(?s)(.*?)(?:({pattern})|\z)")
     parts = F.arrays_zip(*[F.transform(F.regexp_extract_all(text, gapped, F.lit(group)), F.length).alias(name) for group, name in ((0, "step"), (2, "whole"), (3, "value"))])
 
+    none = F.array().cast(_SPAN)
+
     def add(state: Column, part: Column) -> Column:
         end = state["at"] + part["step"]
         span = F.struct((end - part["whole"]).alias("start"), end.alias("end"), part["value"].alias("size"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    none = F.array().cast(_SPAN)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: F.filter(state["found"], lambda s: s["end"] > s["start"]))
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: F.struct((s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["size"].alias("size")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    def located(steps: Column) -> Column:
+        # Adding to a list copies it, so long lists are made in blocks.
+        numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda n: F.aggregate(F.slice(steps, n * BLOCK + 1, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("found")), add))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
+        return F.aggregate(blocks, start, join, lambda state: F.filter(F.flatten(state["found"]), lambda s: s["end"] > s["start"]))
+
+    # As the one element of an array, the matches are searched once, however often they are used.
+    return F.when(text.rlike(pattern), F.transform(F.array(parts), located)[0]).otherwise(none)
 
 
 def _listed(entries: Column) -> Column:
@@ -93,7 +107,8 @@ def link_parts(found: DataFrame) -> DataFrame:
     secret = F.col("e.part") == "secret"
 
     def near(wanted: Column) -> Column:
-        last = F.last(F.when(wanted, F.col("e.end")), ignorenulls=True).over(before)
+        # A part may lie inside an earlier one, as a user name in an address, so the last to end counts.
+        last = F.max(F.when(wanted, F.col("e.end"))).over(before)
         following = F.first(F.when(wanted, F.col("e.start")), ignorenulls=True).over(after)
         return F.coalesce(F.col("e.start") - last <= SCOPE, F.lit(False)) | F.coalesce(following - F.col("e.end") <= SCOPE, F.lit(False))
 

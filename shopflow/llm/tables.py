@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 #: Rows per Arrow batch; Spark's default suits short rows, and texts of many kilobytes would fill a worker's memory.
 TEXT_BATCH_ROWS = 1000
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from shopflow.storage import stored
 
-
 #: Largest size of a scaled component: squared distances of up to 512 of them stay below 2^63.
 LARGEST = 1 << 26
 _ROWS = 4096
