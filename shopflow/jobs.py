@@ -251,10 +251,7 @@ def stream_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = table(spark, data_dir, "topic_messages").where(F.col("topic") == TRANSACTIONS_TOPIC)
     expected = decode_transactions(messages).where("transaction_id IS NOT NULL").count()
     path, ckpt = work_path(spark, "stream_dups"), work_path(spark, "stream_dups-ckpt")
-    # As many slices of the filter as tasks that keep state.
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _drain(duplicates.start_duplicate_flags(_messages_stream(spark, data_dir), path, ckpt, max(expected, 1),
-                                            shards=shards, trigger_once=True))
+    _drain(duplicates.start_duplicate_flags(_messages_stream(spark, data_dir), path, ckpt, max(expected, 1), trigger_once=True))
     return duplicates.read_flags(spark, path)
 
 

@@ -1,8 +1,9 @@
 """Possible duplicates in a message stream, with the Bloom filter kept in state.
 
-Keys are split into shards by hash; each shard owns a fixed-size slice of the
-filter, kept as the state of ``applyInPandasWithState``.  Within a
-micro-batch the shard's messages are taken in stream order (broker time,
+Keys are dealt by hash to small blocks of the filter, each kept as one state of
+``applyInPandasWithState``.  A micro-batch reads and writes only the blocks of
+its own keys, so its work does not grow with the filter.  Within a
+micro-batch the block's messages are taken in stream order (broker time,
 partition, offset), and the same rule as the batch job applies: a message is
 flagged when each of its bits is already set, either in the state or by an
 earlier message of the batch.  Evaluating that rule needs no Python loop
@@ -11,6 +12,7 @@ over rows: numpy finds, per bit, the first message that sets it.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -27,6 +29,9 @@ from shopflow.operators.bloom import BloomSpec, bit_positions
 from shopflow.sources.messages import decode_transactions
 from shopflow.streaming.sinks import append_parquet
 
+#: Keys in one block of the filter, about 5 KB of state.
+BLOCK_KEYS = 4096
+
 FLAG_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -81,14 +86,26 @@ def _make_flagger(total_bits: int):
     return flagger
 
 
+def block_layout(expected_keys: int, block_keys: int = BLOCK_KEYS) -> tuple[int, int]:
+    """The number of blocks and the keys that each must hold.
+
+    Hashes deal keys unevenly, so a block has room for four standard deviations
+    more than its share; a block over its size would flag too many messages.
+    """
+    blocks = max(1, -(-expected_keys // block_keys))
+    share = expected_keys / blocks
+    return blocks, math.ceil(share + (4 * math.sqrt(share) if blocks > 1 else 0))
+
+
 def duplicate_flags_stream(messages: DataFrame, expected_keys: int, error_rate: float = 0.01,
-                           shards: int = 16) -> DataFrame:
+                           block_keys: int = BLOCK_KEYS) -> DataFrame:
     """Messages whose decoded id was possibly seen earlier in the stream.
 
-    The filter is sized once for ``expected_keys`` at ``error_rate`` and
-    split across ``shards``; both are fixed for the life of a checkpoint.
+    The filter is sized once for ``expected_keys`` at ``error_rate``, in blocks
+    of ``block_keys``; all three are fixed for the life of a checkpoint.
     """
-    spec = BloomSpec.for_capacity(-(-expected_keys // shards), error_rate)
+    blocks, capacity = block_layout(expected_keys, block_keys)
+    spec = BloomSpec.for_capacity(capacity, error_rate)
     broker = messages.withColumnRenamed("timestamp", "broker_time")
     decoded = decode_transactions(broker, keep=("partition", "offset", "broker_time"))
     keyed = decoded.select("partition", "offset", "broker_time", "transaction_id").where(
@@ -96,18 +113,18 @@ def duplicate_flags_stream(messages: DataFrame, expected_keys: int, error_rate:
     )
     keyed = keyed.select(
         "*",
-        F.pmod(F.xxhash64(F.lit("shard"), F.col("transaction_id")), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64(F.lit("block"), F.col("transaction_id")), F.lit(blocks)).alias("block"),
         bit_positions(spec, F.col("transaction_id")).alias("positions"),
     )
-    return keyed.groupBy("shard").applyInPandasWithState(
+    return keyed.groupBy("block").applyInPandasWithState(
         _make_flagger(spec.bits), FLAG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def start_duplicate_flags(messages: DataFrame, path: str, checkpoint: str, expected_keys: int,
-                          error_rate: float = 0.01, shards: int = 16, trigger_once: bool = False) -> StreamingQuery:
+                          error_rate: float = 0.01, block_keys: int = BLOCK_KEYS, trigger_once: bool = False) -> StreamingQuery:
     """Append flagged messages to Parquet; the filter lives in the query's checkpointed state."""
-    flagged = duplicate_flags_stream(messages, expected_keys, error_rate, shards)
+    flagged = duplicate_flags_stream(messages, expected_keys, error_rate, block_keys)
     return append_parquet(flagged, path, checkpoint, trigger_once)
 
 

@@ -116,7 +116,7 @@ def test_duplicate_flags_keep_the_filter_across_restarts(spark, medium_dir, mess
     for step in (2, 2):
         feed.release(step)
         stream = replay_archive(spark, feed.source, files_per_trigger=1)
-        drain(duplicates.start_duplicate_flags(stream, out, ckpt, expected_keys, shards=4, trigger_once=True))
+        drain(duplicates.start_duplicate_flags(stream, out, ckpt, expected_keys, block_keys=50, trigger_once=True))
     flagged = duplicates.read_flags(spark, out)
     assert flagged.count() == flagged.select("partition", "offset").distinct().count()
     ordered = keyed.withColumn("seq", F.row_number().over(Window.orderBy("broker_time", "partition", "offset")))
