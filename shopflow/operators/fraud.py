@@ -44,7 +44,7 @@ def fit(rows: DataFrame) -> PipelineModel | float:
     hashed = FeatureHasher(inputCols=[f"{name}_text" for name in _CATEGORIES], outputCol="categories", numFeatures=256)
     together = VectorAssembler(inputCols=["log_amount", "no_amount", "part_of_day", "categories"], outputCol="inputs")
     # A share of absolute penalty takes inputs without a say out of the model.
-    regression = LogisticRegression(featuresCol="inputs", labelCol="label", regParam=0.002, elasticNetParam=0.9, maxIter=60)
+    regression = LogisticRegression(featuresCol="inputs", labelCol="label", regParam=0.002, elasticNetParam=0.9, maxIter=25)
     return Pipeline(stages=[hashed, together, regression]).fit(rows)
 
 
