@@ -8,17 +8,15 @@ distance rounded to 9 places, then by smaller ``line_no``.
 No pair of the full input is ever formed.  Rows are first collapsed to
 distinct points (a code cell and an amount), each keeping only its k
 smallest line numbers: no row beyond them can be among anyone's k nearest.
-The search then runs in passes over buckets of the scaled amount.  An
-unresolved point of width ``w`` is joined with the points of its own and
-both adjacent buckets, in every code cell nearer than ``w`` in code space.
-That band holds every point within distance ``w``, so a point whose k-th
-candidate lies closer than ``w`` (with a margin for the rounding) has its
-exact answer.  Any other point with k candidates knows an upper bound on
-its k-th distance and searches that wide next time, which settles it; a
-point with fewer candidates widens by a fixed factor.  Dense regions
-resolve in the first, narrow pass; only sparse points pay for wide bands.
-Each pass is an equi-join plus a per-point top-k (which Spark also limits
-on the map side), and its result is checkpointed.
+The rest is ranked by cell and amount.  Within one cell a point's nearest
+rows stand next to it, so 2k ranks on either side hold the k best, however
+dense the amounts are.  Where the k-th of them is nearer than the next
+cell, the answer is final.  Only points with few rows around them look into
+other cells, again at 2k ranks on either side of their amount.
+
+Ties are by distance rounded to 9 places.  If the last rank looked at still
+ties with the k-th row, the point looks eight times as far, so the work grows
+only where more than k different amounts lie at the same rounded distance.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,15 +35,10 @@ from shopflow.storage import stored
 N_NEIGHBORS = 5
 RADIUS = 1.0
 ROUND_DIGITS = 9
-# Distances are ranked after rounding to 9 places; a candidate within this
-# margin of the band edge could still tie, so it is not yet resolved.
-_ROUND_MARGIN = 1e-9
-# A point with fewer than k candidates widens its band by 2**5 for the next pass.
-_GROWTH_CLASSES = 5
-# The first width is this factor times k times the typical gap between
-# points of the dense core (its interquartile spread over the point count);
-# the factor makes up for the points being spread over many code cells.
-_FIRST_WIDTH_FACTOR = 32.0
+# Gaps between cells within this margin of a distance may tie with it after rounding.
+_MARGIN = 2e-9
+# Ranks in one sorted block of a cell.
+BLOCK_ROWS = 100_000
 
 
 def feature_vector(payments: DataFrame) -> DataFrame:
@@ -90,127 +83,139 @@ def standard_scale(features: DataFrame) -> DataFrame:
     return features.select("line_no", F.array(*_scaled(moments(features))).alias("scaled"))
 
 
-def _members(rows: DataFrame, k: int) -> DataFrame:
-    """Distinct points with their k smallest ``(line_no, id)`` members.
+def _cell_pairs(spark: SparkSession, stats: Moments) -> DataFrame:
+    """Every pair of code cells with their distance ``gap`` in scaled code space.
 
-    A point is a code cell ``(pk, lk)`` and a scaled amount ``a``; ``p`` and
-    ``c`` are the cell's scaled codes.  The top-k per point is a filter on a
-    row number, which Spark also applies on the map side before the shuffle,
-    so a point shared by a third of all rows ships only k rows per task.
+    Cells come from the fixed code dictionaries (-1 and 3 payment codes, -1
+    and 9 location codes), so the table has 1,600 rows whatever the input.
+    """
+    sd_p, sd_l = stats.deviations[1], stats.deviations[2]
+    cells = [(float(p), float(c)) for p in range(-1, len(PAYMENT_METHODS)) for c in range(-1, len(LOCATIONS))]
+    rows = [(*x, *y, math.hypot((x[0] - y[0]) / sd_p, (x[1] - y[1]) / sd_l)) for x in cells for y in cells]
+    return spark.createDataFrame(rows, "pk double, lk double, tpk double, tlk double, gap double")
+
+
+def first_members(rows: DataFrame, k: int) -> DataFrame:
+    """Of each distinct point ``(pk, lk, a)`` the k rows with the smallest line_no; the first one ``leads``.
+
+    Spark applies the limit on the row number before the shuffle too, so a
+    point shared by a third of all rows ships only k rows per task.
     """
     w = Window.partitionBy("pk", "lk", "a").orderBy("line_no")
     top = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    return top.groupBy("pk", "lk", "a").agg(
-        F.first("p").alias("p"),
-        F.first("c").alias("c"),
-        F.sort_array(F.collect_list(F.struct("line_no", "transaction_id"))).alias("members"),
-    )
+    return top.select("pk", "lk", "a", "line_no", "transaction_id", (F.col("_rn") == 1).alias("leads"))
 
 
-def _cell_pairs(spark, stats: Moments) -> tuple[DataFrame, float]:
-    """Every pair of code cells with their distance in scaled code space, and the largest one.
+def _ranked(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``members`` with their rank ``pos`` by cell, amount and line_no, and the low end and first rank of each sorted part.
 
-    Cells come from the fixed code dictionaries (-1 and 3 payment codes, -1
-    and 9 location codes), so the table has 1,600 rows whatever the input.
+    Every part is sorted by itself; one row per part then passes the counts
+    on, so no task holds more than its own part.
     """
-    sd_p, sd_l = stats.deviations[1], stats.deviations[2]
-    payment = range(-1, len(PAYMENT_METHODS))
-    location = range(-1, len(LOCATIONS))
-    rows = [
-        (float(p1), float(l1), float(p2), float(l2), math.hypot((p1 - p2) / sd_p, (l1 - l2) / sd_l))
-        for p1 in payment for l1 in location for p2 in payment for l2 in location
-    ]
-    table = spark.createDataFrame(rows, "pk double, lk double, tpk double, tlk double, gap double")
-    return table, max(r[4] for r in rows)
-
-
-def _search_pass(queries: DataFrame, points: DataFrame, cell_pairs: DataFrame, width: float, k: int) -> DataFrame:
-    """One pass: for each query point, its k best candidate rows within the band of ``width``.
-
-    The band is the query's bucket of the scaled amount and both neighbours,
-    in every cell nearer than ``width`` in code space: it holds every point
-    within distance ``width`` of the query.
+    key = ["pk", "lk", "a", "line_no"]
+    in_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    in_order = members.repartitionByRange(*key).sortWithinPartitions(*key)
+    rows = stored(in_order.select("*", F.spark_partition_id().alias("part"), in_part.alias("at")), "ranked-payments")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("part").agg(F.min(F.struct("pk", "lk", "a")).alias("low"), F.count(F.lit(1)).alias("n"))
+    parts = parts.select("low", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")).checkpoint()
+    ranked = rows.join(parts.select("part", "start"), "part").withColumn("pos", F.col("start") + F.col("at"))
+    return ranked.drop("start", "at"), parts
+
+
+def _within_cells(ranked: DataFrame, k: int) -> DataFrame:
+    """Per distinct point its k best rows of its own cell: ``near``, their number ``n`` and the k-th distance ``reach``.
+
+    ``edge`` is the distance of the nearest row behind which others were not
+    looked at.  Ranks are cut into blocks, and rows close to a border are
+    copied over it, so each point finds 2k rows on either side in its block.
     """
+    def block(shift: int) -> Column:
+        return F.floor((F.col("pos") + F.lit(shift)) / F.lit(BLOCK_ROWS))
 
-    def bucket(col: str) -> Column:
-        return F.floor(F.col(col) / F.lit(width))
+    copies = ranked.withColumn("block", F.explode(F.array_distinct(F.array(block(0), block(1 - 2 * k), block(2 * k)))))
+    w = Window.partitionBy("block", "pk", "lk").orderBy("pos").rowsBetween(-2 * k, 2 * k - 1)
+    around = copies.withColumn("around", F.collect_list(F.struct("a", "line_no", "transaction_id", "pos")).over(w))
+    points = around.where(F.col("leads") & (F.col("block") == block(0)))
 
-    near_cells = F.broadcast(cell_pairs.where(F.col("gap") < F.lit(width * (1 + 1e-9))))
-    q = queries.join(near_cells, ["pk", "lk"]).select(
-        "pk", "lk", F.col("a").alias("qa"), F.col("p").alias("qp"), F.col("c").alias("qc"), "tpk", "tlk",
-        F.explode(F.sequence(bucket("a") - 1, bucket("a") + 1)).alias("b"),
-    )
-    pts = points.select(F.col("pk").alias("tpk"), F.col("lk").alias("tlk"), "a", "p", "c", "members",
-                        bucket("a").alias("b"))
-    da, dp, dc = F.col("qa") - F.col("a"), F.col("qp") - F.col("p"), F.col("qc") - F.col("c")
-    dist = F.sqrt(da * da + dp * dp + dc * dc)
-    query = ["pk", "lk", "qa", "qp", "qc"]
-    cand = q.join(pts, ["tpk", "tlk", "b"]).select(*query, dist.alias("d"), F.explode("members").alias("m"))
-    cand = cand.select(*query, F.round("d", ROUND_DIGITS).alias("dr"), "m.line_no", "m.transaction_id", "d")
-    w = Window.partitionBy("pk", "lk", "qa").orderBy("dr", "line_no")
-    best = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    return best.groupBy(*query).agg(
-        F.sort_array(F.collect_list(F.struct("dr", "line_no", "transaction_id", "d"))).alias("near"),
-        F.count(F.lit(1)).alias("n"),
-        F.max("d").alias("dk"),
-    )
+    def entry(x: Column) -> Column:
+        d = F.abs(F.col("a") - x["a"])
+        return F.struct(F.round(d, ROUND_DIGITS).alias("dr"), x["line_no"].alias("line_no"),
+                        x["transaction_id"].alias("transaction_id"), d.alias("d"))
 
+    def end(i: int, shift: int) -> Column:
+        x = F.element_at("around", i)
+        return F.when(x["pos"] == F.col("pos") + F.lit(shift), F.round(F.abs(F.col("a") - x["a"]), ROUND_DIGITS))
 
-_NEAR_SCHEMA = "pk double, lk double, qa double, near array<struct<dr:double,line_no:bigint,transaction_id:string,d:double>>"
+    found = points.select("pk", "lk", "a", F.least(end(1, -2 * k), end(-1, 2 * k - 1)).alias("edge"),
+                          F.slice(F.sort_array(F.transform("around", entry)), 1, k).alias("near"))
+    return found.withColumn("reach", F.try_element_at("near", F.lit(k))["dr"])
 
 
-def _point_neighbours(rows: DataFrame, stats: Moments, k: int) -> DataFrame:
-    """Per distinct point ``(pk, lk, qa)``: its k best rows (self not yet excluded).
-
-    The first pass uses one narrow width for every point.  A point left
-    unresolved with k candidates knows an upper bound on its k-th distance
-    (the k-th candidate's), so its next band is that wide and certainly
-    resolves it; a point with fewer than k candidates widens by a fixed
-    factor.  Widths are rounded up to a power of two of the first width,
-    and each pass runs one band join per width class present.
+def _places_in_other_cells(points: DataFrame, ranked: DataFrame, parts: DataFrame, stats: Moments) -> DataFrame:
+    """For each point and each cell within its ``reach``: the rank ``at`` of that cell's first row not below the point's amount.
+
+    Points are sorted in among the rows of the part that their amount falls
+    into.  The list of parts has one entry per shuffle partition.
     """
-    spark = rows.sparkSession
-    points = _members(rows, k).checkpoint()
-    summary = points.agg(
-        F.min("a").alias("lo"), F.max("a").alias("hi"), F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("a", [0.25, 0.75], 1000).alias("q"),
-    ).first()
-    if not summary["n"]:
-        return spark.createDataFrame([], _NEAR_SCHEMA)
-    cell_pairs, max_gap = _cell_pairs(spark, stats)
-    span = float(summary["hi"] - summary["lo"])
-    core = float(summary["q"][1] - summary["q"][0]) or span
-    base = max(_FIRST_WIDTH_FACTOR * core * k / summary["n"], 1e-9)
-    # Class c searches with width base * 2**c; the last class covers every point.
-    top = max(0, math.ceil(math.log2(max(span, max_gap, base) / base)) + 1)
-    pending = points.select("pk", "lk", "a", "p", "c", F.lit(0).alias("cls"))
-    classes = [0]
-    done = []
-    while classes:
-        parts = []
-        for cls in classes:
-            width = base * 2.0**cls
-            found = _search_pass(pending.where(F.col("cls") == cls), points, cell_pairs, width, k)
-            margin_ok = F.col("dk") + _ROUND_MARGIN < F.lit(width * (1 - 1e-9))
-            resolved = F.lit(True) if cls >= top else (F.col("n") >= k) & margin_ok
-            parts.append(found.withColumn("_ok", resolved).withColumn("cls", F.lit(cls)))
-        found = parts[0]
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        found = found.checkpoint()
-        done.append(found.where("_ok").select("pk", "lk", "qa", "near"))
-        needed = F.ceil(F.log2((F.col("dk") + F.lit(2 * _ROUND_MARGIN)) * F.lit(1 + 1e-6) / F.lit(base)))
-        next_cls = F.when(F.col("n") >= k, F.greatest(needed, F.col("cls") + 1)).otherwise(F.col("cls") + _GROWTH_CLASSES)
-        pending = found.where(~F.col("_ok")).select(
-            "pk", "lk", F.col("qa").alias("a"), F.col("qp").alias("p"), F.col("qc").alias("c"),
-            F.least(next_cls, F.lit(top)).cast("int").alias("cls"),
-        )
-        # Width classes are small integers (at most ``top`` + 1 of them), so fetching them is cheap.
-        classes = sorted(r["cls"] for r in pending.select("cls").distinct().collect())
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+    near = F.col("reach").isNull() | (F.col("gap") * (1 - _MARGIN) <= F.col("reach") + _MARGIN)
+    wanted = points.join(F.broadcast(_cell_pairs(points.sparkSession, stats)), ["pk", "lk"]).where(near)
+    ends = parts.agg(F.sort_array(F.collect_list(F.struct("low", "part", "start")))).scalar()
+    me = F.struct(F.col("tpk").alias("pk"), F.col("tlk").alias("lk"), F.col("a"))
+    home = F.coalesce(F.try_element_at(F.filter("ends", lambda x: x["low"] < me), F.lit(-1)), F.element_at("ends", 1))
+    wanted = wanted.withColumn("ends", ends).withColumn("home", home)
+    columns = ["part", "tpk", "tlk", "a", "pk", "lk", "start", "pos"]
+    wanted = wanted.select("*", "home.part", "home.start", F.lit(None).cast("long").alias("pos")).select(columns)
+    none = F.lit(None)
+    rows = ranked.select("part", F.col("pk").alias("tpk"), F.col("lk").alias("tlk"), "a", none.cast("double").alias("pk"),
+                         none.cast("double").alias("lk"), none.cast("long").alias("start"), "pos")
+    # Nulls sort first, so a point stands before the rows of its own amount.
+    w = Window.partitionBy("part").orderBy("tpk", "tlk", "a", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    at = F.coalesce(F.last("pos", ignorenulls=True).over(w) + 1, F.col("start"))
+    return wanted.unionByName(rows).withColumn("at", at).where("pos is null").select("pk", "lk", "a", "tpk", "tlk", "at")
+
+
+def _across_cells(places: DataFrame, ranked: DataFrame, stats: Moments, k: int, depth: int) -> DataFrame:
+    """Per point its k best rows among ``depth`` ranks on either side of each of its places; columns as within cells."""
+    rows = ranked.select("pos", F.col("pk").alias("tpk"), F.col("lk").alias("tlk"), F.col("a").alias("ta"), "line_no", "transaction_id")
+    looked = places.withColumn("pos", F.explode(F.sequence(F.col("at") - depth, F.col("at") + (depth - 1))))
+    da = F.col("a") - F.col("ta")
+    dp = (F.col("pk") - F.col("tpk")) / F.lit(stats.deviations[1])
+    dc = (F.col("lk") - F.col("tlk")) / F.lit(stats.deviations[2])
+    found = looked.join(rows, ["pos", "tpk", "tlk"]).withColumn("d", F.sqrt(da * da + dp * dp + dc * dc))
+    found = found.withColumn("dr", F.round("d", ROUND_DIGITS))
+    last = F.col("pos").isin(F.col("at") - depth, F.col("at") + (depth - 1))
+    point = Window.partitionBy("pk", "lk", "a")
+    best = found.withColumn("edge", F.min(F.when(last, F.col("dr"))).over(point))
+    best = best.withColumn("_rn", F.row_number().over(point.orderBy("dr", "line_no"))).where(F.col("_rn") <= k)
+    near = best.groupBy("pk", "lk", "a").agg(
+        F.first("edge").alias("edge"), F.sort_array(F.collect_list(F.struct("dr", "line_no", "transaction_id", "d"))).alias("near"))
+    return near.withColumn("reach", F.try_element_at("near", F.lit(k))["dr"])
+
+
+def _point_neighbours(rows: DataFrame, stats: Moments, k: int) -> DataFrame:
+    """Per distinct point ``(pk, lk, a)``: its k best rows ``near`` (self not yet excluded)."""
+    ranked, parts = _ranked(first_members(rows, k))
+    own = stored(_within_cells(ranked, k), "near-within-cells")
+    # Behind an edge farther than the k-th row nothing can be better, nor tie.
+    seen = F.col("edge").isNull() | (F.col("edge") > F.col("reach"))
+    next_cell = min(1 / stats.deviations[1], 1 / stats.deviations[2]) * (1 - _MARGIN) - _MARGIN
+    alone = F.coalesce(seen & (F.col("reach") < next_cell), F.lit(False))
+    out = own.where(alone).select("pk", "lk", "a", "near")
+    pending = own.where(~alone)
+    if pending.isEmpty():
+        return out
+    places = stored(_places_in_other_cells(pending.select("pk", "lk", "a", "reach"), ranked, parts, stats), "near-places")
+    depth, open_places = 2 * k, places
+    while True:
+        found = stored(_across_cells(open_places, ranked, stats, k, depth), "near-across-cells")
+        whole = F.coalesce(seen, F.lit(False))
+        out = out.unionByName(found.where(whole).select("pk", "lk", "a", "near"))
+        ties = found.where(~whole)
+        if ties.isEmpty():
+            return out
+        open_places = places.join(ties.select("pk", "lk", "a"), ["pk", "lk", "a"], "left_semi")
+        depth *= 8
 
 
 def neighbour_lists(features: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
@@ -221,14 +226,12 @@ def neighbour_lists(features: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     """
     features = features.select("line_no", "transaction_id", "features").checkpoint()
     stats = moments(features)
-    a, p, c = _scaled(stats)
     rows = features.select(
         "line_no", "transaction_id", "features",
-        F.col("features")[1].alias("pk"), F.col("features")[2].alias("lk"),
-        a.alias("a"), p.alias("p"), c.alias("c"),
+        F.col("features")[1].alias("pk"), F.col("features")[2].alias("lk"), _scaled(stats)[0].alias("a"),
     )
-    near = _point_neighbours(rows.select("line_no", "transaction_id", "pk", "lk", "a", "p", "c"), stats, k)
-    joined = rows.join(near.withColumnRenamed("qa", "a"), ["pk", "lk", "a"])
+    near = _point_neighbours(rows.drop("features"), stats, k)
+    joined = rows.join(near, ["pk", "lk", "a"])
     me = F.struct(F.lit(0.0).alias("dr"), F.col("line_no"), F.col("transaction_id"), F.lit(0.0).alias("d"))
     others = F.filter(F.col("near"), lambda x: x["line_no"] != F.col("line_no"))
     nb = F.concat(F.array(me), F.slice(others, 1, k - 1))

@@ -47,9 +47,8 @@ def test_class_filters_push_null_checks_to_the_scan(spark, small_dir):
 def test_top_k_per_point_is_limited_before_the_shuffle(spark, small_dir):
     features = similarity.feature_vector(jobs.jsonl_scan(spark, small_dir))
     rows = features.select("line_no", "transaction_id", F.col("features")[1].alias("pk"),
-                           F.col("features")[2].alias("lk"), F.col("features")[0].alias("a"),
-                           F.col("features")[1].alias("p"), F.col("features")[2].alias("c"))
-    text = plan(similarity._members(rows, 5))
+                           F.col("features")[2].alias("lk"), F.col("features")[0].alias("a"))
+    text = plan(similarity.first_members(rows, 5))
     assert "row_number(), 5, Partial" in text and "row_number(), 5, Final" in text
 
 

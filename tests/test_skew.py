@@ -28,8 +28,7 @@ def skewed_payments(n: int = 3000):
     return rows
 
 
-def test_neighbours_with_a_hot_point_equal_brute_force(spark):
-    rows = skewed_payments()
+def assert_neighbours_equal_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "line_no long, transaction_id string, amount double, payment_method string, location string")
     got = similarity.knn_self_join(similarity.feature_vector(df))
     folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
@@ -45,6 +44,25 @@ def test_neighbours_with_a_hot_point_equal_brute_force(spark):
     assert have == want
 
 
+def test_neighbours_with_a_hot_point_equal_brute_force(spark):
+    assert_neighbours_equal_brute_force(spark, skewed_payments())
+
+
+def test_neighbours_in_dense_amounts_and_across_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 50)
+    # Made-up payments: one crowded cell of amounts a thousandth apart, in random order; lone rows in other cells tie with many of them.
+    rng = random.Random(5)
+    steps = rng.sample(range(1500), 1500)
+    rows = [(i, f"TX{i}", 100 + s / 1000, "credit_card", "US") for i, s in enumerate(steps, 1)]
+    lone = [(100.7, "debit_card", "US"), (100.2, "credit_card", "UK"), (9000.0, "paypal", "RU"), (0.01, None, None)]
+    rows += [(1501 + i, f"TX{1501 + i}", *r) for i, r in enumerate(lone)]
+    assert_neighbours_equal_brute_force(spark, rows)
+
+
+def test_neighbours_of_fewer_rows_than_asked_for(spark):
+    assert_neighbours_equal_brute_force(spark, [(1, "A", 5.0, "paypal", "US"), (2, "B", 5.0, "paypal", "US"), (3, "C", 7.0, None, "UK")])
+
+
 def test_duplicate_flags_with_a_hot_key(spark):
     keyed = spark.range(1, 30001).select(
         F.col("id").alias("seq"),
