@@ -201,26 +201,26 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bloom filters
 
-def _purchase_filter(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bloom.BloomSpec]:
+def _purchase_filter(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bloom.BlockSpec]:
     ids = table(spark, data_dir, "purchases").select("transaction_id").where(F.col("transaction_id").isNotNull())
     capacity = ids.agg(F.count_distinct("transaction_id")).first()[0]
-    spec = bloom.BloomSpec.for_capacity(capacity, bloom.DEFAULT_ERROR_RATE)
+    spec = bloom.BlockSpec.for_capacity(capacity, bloom.DEFAULT_ERROR_RATE)
     path = work_path(spark, "purchase_filter")
     bloom.bloom_build(ids, "transaction_id", spec).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path), spec
 
 
 def bloom_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Bloom filter over the purchase ids, as ``(word, bits)``."""
-    words, _ = _purchase_filter(spark, data_dir)
-    return words
+    """A Bloom filter over the purchase ids, as ``(block, bits)``."""
+    blocks, _ = _purchase_filter(spark, data_dir)
+    return blocks
 
 
 def bloom_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transactions message's id tested against the filter of purchase ids."""
-    words, spec = _purchase_filter(spark, data_dir)
+    blocks, spec = _purchase_filter(spark, data_dir)
     messages = table(spark, data_dir, "topic_messages").where(F.col("topic") == TRANSACTIONS_TOPIC)
-    return micro_batches.probe_messages(messages, words, spec)
+    return micro_batches.probe_messages(messages, blocks, spec)
 
 
 def bloom_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,15 +232,15 @@ def bloom_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def bloom_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment lines whose id a sequential Bloom filter reports as possibly seen on an earlier line."""
     rows, _ = parse_payment_lines(table(spark, data_dir, "payment_lines"))
-    keyed = rows.select("line_no", "transaction_id")
+    keyed = stored(rows.select("line_no", "transaction_id"), "line-ids")
     return bloom.duplicate_flags(keyed, "transaction_id", "line_no")
 
 
 def stream_bloom_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase-id probe applied to every micro-batch of the transactions stream."""
-    words, spec = _purchase_filter(spark, data_dir)
+    blocks, spec = _purchase_filter(spark, data_dir)
     path, ckpt = work_path(spark, "stream_probe"), work_path(spark, "stream_probe-ckpt")
-    _drain(micro_batches.start_bloom_probe(_messages_stream(spark, data_dir), words, spec, path, ckpt,
+    _drain(micro_batches.start_bloom_probe(_messages_stream(spark, data_dir), blocks, spec, path, ckpt,
                                            trigger_once=True))
     schema = "partition int, offset bigint, transaction_id string, possibly_present boolean"
     return read_batch_folders(spark, path, schema)

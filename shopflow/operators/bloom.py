@@ -1,26 +1,27 @@
 """Bloom filters as DataFrames.
 
-A filter is a table ``(word BIGINT, bits BIGINT)``: 64 bits of the bit array
-per word, absent words being all zero.  It is a partitioned Bloom filter
-(Almeida et al., 2007): ``s = ceil(log2(1/p))`` slices of
-``ceil(n * |ln p| / (s * ln(2)^2))`` bits each, one hash position per slice,
-derived from two 64-bit hashes (Kirsch and Mitzenmacher's double hashing).
-
-Building is an ``explode`` and a ``bit_or`` aggregate; probing is an
-equi-join on the word.  The filter grows with the key count, so it is never
-broadcast unconditionally: adaptive execution broadcasts it only when it
-measures small.
+A filter is a table ``(block BIGINT, bits ARRAY<BIGINT>)`` of 512-bit blocks
+(Putze, Sanders and Singler, 2007).  One hash of a key names its block, another
+one bit in each of the block's eight words, so building shuffles one row per
+key at most and a probe is one equi-join on the block.  Absent blocks are all
+zero.  The filter grows with the key count, so it is never broadcast
+unconditionally: adaptive execution broadcasts it only when it measures small.
+
+Filters kept in stream state are plain bit arrays, described by ``BloomSpec``.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ERROR_RATE = 0.01
+# 64-bit words in a block; a key sets one bit in each.
+WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -55,45 +56,66 @@ def bit_positions(spec: BloomSpec, key: Column) -> Column:
     )
 
 
-def _word(bit: Column) -> Column:
-    return F.floor(bit / 64).cast("long")
+@dataclass(frozen=True)
+class BlockSpec:
+    """Geometry of a blocked Bloom filter."""
+
+    blocks: int
+
+    @classmethod
+    def for_capacity(cls, capacity: int, error_rate: float = DEFAULT_ERROR_RATE) -> BlockSpec:
+        """The fewest blocks that keep to ``error_rate``, though hashes fill blocks unevenly."""
+        if not 0 < error_rate < 1:
+            raise ValueError("error_rate must lie between 0 and 1")
+        low, high = 0.0, float(WORDS * 64)
+        for _ in range(50):
+            middle = (low + high) / 2
+            low, high = (middle, high) if expected_error(middle) <= error_rate else (low, middle)
+        return cls(blocks=max(1, math.ceil(capacity / low)))
+
+
+def expected_error(load: float) -> float:
+    """False-positive rate of blocks that hold ``load`` keys on average, their numbers following Poisson's law."""
+    return sum(
+        (-1) ** j * math.comb(WORDS, j) * math.exp(-load * (1 - (63 / 64) ** j)) for j in range(WORDS + 1)
+    )
+
 
+def block_of(spec: BlockSpec, key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(spec.blocks).cast("long"))
 
-def _mask(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))
 
+def bits_of(key: Column) -> list[Column]:
+    """The key's bit (0 to 63) in each word of its block."""
+    h = F.xxhash64(F.lit("bits"), key)
+    return [F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(WORDS)]
 
-def bloom_build(keys: DataFrame, key: str, spec: BloomSpec) -> DataFrame:
-    """A filter ``(word, bits)`` holding every non-null ``key``."""
-    bits = keys.where(F.col(key).isNotNull()).select(F.explode(bit_positions(spec, F.col(key))).alias("bit"))
-    return bits.groupBy(_word(F.col("bit")).alias("word")).agg(F.bit_or(_mask(F.col("bit"))).alias("bits"))
 
+def _masks(key: Column) -> list[Column]:
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits_of(key)]
 
-def probe_keys(keys: DataFrame, key: str, bloom: DataFrame, spec: BloomSpec,
-               out: str = "possibly_present") -> DataFrame:
-    """``key, out`` for each distinct non-null key: true when the filter possibly holds it."""
-    distinct = keys.where(F.col(key).isNotNull()).select(key).distinct()
-    exploded = distinct.select(key, F.explode(bit_positions(spec, F.col(key))).alias("bit"))
-    exploded = exploded.withColumn("word", _word(F.col("bit")))
-    joined = exploded.join(bloom, "word", "left")
-    is_set = F.coalesce(F.col("bits"), F.lit(0).cast("long")).bitwiseAND(_mask(F.col("bit"))) != 0
-    return joined.groupBy(key).agg(F.bool_and(is_set).alias(out))
 
+def bloom_build(keys: DataFrame, key: str, spec: BlockSpec) -> DataFrame:
+    """A filter ``(block, bits)`` holding every non-null ``key``."""
+    held = keys.where(F.col(key).isNotNull()).groupBy(block_of(spec, F.col(key)).alias("block"))
+    return held.agg(F.array(*[F.bit_or(mask) for mask in _masks(F.col(key))]).alias("bits"))
 
-def bloom_probe(probes: DataFrame, key: str, bloom: DataFrame, spec: BloomSpec, ids: list[str],
+
+def bloom_probe(probes: DataFrame, key: str, bloom: DataFrame, spec: BlockSpec, ids: list[str],
                 out: str = "possibly_present") -> DataFrame:
     """``ids, key, out`` per probe row: true when the filter possibly holds ``key``, never false for a held key.
 
-    Each distinct key is hashed and looked up once, then the answers are
-    joined back to the probe rows, so a key repeated on many rows costs one
-    lookup and does not skew the join with the filter.  Rows with a null key
-    are dropped.
+    Every row meets one block.  A key repeated on many rows makes a large
+    partition on the probing side only, which adaptive execution splits.
+    Rows with a null key are dropped.
     """
-    rows = probes.where(F.col(key).isNotNull()).select(*ids, key)
-    return rows.join(probe_keys(rows, key, bloom, spec, out), key).select(*ids, key, out)
+    rows = probes.where(F.col(key).isNotNull()).select(*ids, key, block_of(spec, F.col(key)).alias("_block"))
+    found = rows.join(bloom.select(F.col("block").alias("_block"), F.col("bits").alias("_bits")), "_block", "left")
+    held = [F.col("_bits")[i].bitwiseAND(mask) != 0 for i, mask in enumerate(_masks(F.col(key)))]
+    return found.select(*ids, key, F.coalesce(reduce(Column.__and__, held), F.lit(False)).alias(out))
 
 
-def duplicate_flags(keyed: DataFrame, key: str, order: str, spec: BloomSpec | None = None,
+def duplicate_flags(keyed: DataFrame, key: str, order: str, spec: BlockSpec | None = None,
                     error_rate: float = DEFAULT_ERROR_RATE) -> DataFrame:
     """Rows whose key a sequential Bloom filter would report as possibly seen before.
 
@@ -101,29 +123,34 @@ def duplicate_flags(keyed: DataFrame, key: str, order: str, spec: BloomSpec | No
     possibly holds is flagged and not added; any other key is added.  A
     flagged key adds no new bit, so each bit is first set by the earliest row
     holding it, and a row is flagged exactly when every one of its bits was
-    first set by an earlier row.  That gives the sequential answer with two
-    aggregations, whatever the partitioning:
+    first set by an earlier row.  That gives the sequential answer whatever
+    the partitioning:
 
     * every later occurrence of a key is flagged (its first occurrence set all its bits);
     * a first occurrence is flagged falsely when other keys set all its bits earlier.
 
-    Only distinct keys are hashed.  Without ``spec`` the filter is sized for
-    the number of keyed rows at ``error_rate``.
+    Distinct keys meet in their blocks, which hold about fifty each at an error
+    rate of 1%.  Without ``spec`` the filter is sized for the number of keyed
+    rows at ``error_rate``.
     """
     present = keyed.where(F.col(key).isNotNull())
     if spec is None:
-        spec = BloomSpec.for_capacity(present.count(), error_rate)
+        spec = BlockSpec.for_capacity(present.count(), error_rate)
     firsts = present.groupBy(key).agg(F.min(order).alias("_first"))
-    bits = firsts.select(key, "_first", F.explode(bit_positions(spec, F.col(key))).alias("bit"))
-    first_set = bits.groupBy("bit").agg(F.min("_first").alias("_set_at"))
-    per_key = (
-        bits.join(first_set, "bit")
-        .groupBy(key, "_first")
-        .agg(F.bool_and(F.col("_set_at") < F.col("_first")).alias("_false_hit"))
-    )
-    flagged = present.join(per_key, key)
-    hit = (F.col(order) > F.col("_first")) | F.col("_false_hit")
-    return flagged.where(hit).select(*keyed.columns)
+    entry = F.struct(F.col("_first").alias("first"), F.array(*bits_of(F.col(key))).alias("bits"), F.col(key).alias("key"))
+    blocks = firsts.groupBy(block_of(spec, F.col(key))).agg(F.collect_list(entry).alias("_held"))
+
+    def hit(me: Column) -> Column:
+        earlier = F.filter("_held", lambda other: other["first"] < me["first"])
+
+        def is_set(word: int) -> Column:
+            return F.exists(earlier, lambda other: other["bits"][word] == me["bits"][word])
+
+        return reduce(Column.__and__, [is_set(word) for word in range(WORDS)])
+
+    false_hits = blocks.select(F.explode(F.filter("_held", hit)).alias("_hit")).select(F.col("_hit.first").alias(order))
+    repeats = present.join(firsts, key).where(F.col(order) > F.col("_first")).select(*keyed.columns)
+    return repeats.unionByName(present.join(false_hits, order, "left_semi").select(*keyed.columns))
 
 
 def error_audit(probed: DataFrame, truth: DataFrame, key: str, out: str = "possibly_present") -> DataFrame:

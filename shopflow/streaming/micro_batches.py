@@ -13,21 +13,21 @@ from shopflow.sources.messages import decode_transactions
 from shopflow.streaming.sinks import append_parquet, batch_folders
 
 
-def probe_messages(messages: DataFrame, filter_words: DataFrame, spec: bloom.BloomSpec) -> DataFrame:
+def probe_messages(messages: DataFrame, filter_blocks: DataFrame, spec: bloom.BlockSpec) -> DataFrame:
     """``partition, offset, transaction_id, possibly_present`` for messages with a decoded id."""
     decoded = decode_transactions(messages, keep=("partition", "offset"))
     keyed = decoded.select("partition", "offset", "transaction_id").where(F.col("transaction_id").isNotNull())
-    return bloom.bloom_probe(keyed, "transaction_id", filter_words, spec, ["partition", "offset"])
+    return bloom.bloom_probe(keyed, "transaction_id", filter_blocks, spec, ["partition", "offset"])
 
 
-def start_bloom_probe(messages: DataFrame, filter_words: DataFrame, spec: bloom.BloomSpec, path: str,
+def start_bloom_probe(messages: DataFrame, filter_blocks: DataFrame, spec: bloom.BlockSpec, path: str,
                       checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
     """Probe every micro-batch against a fixed filter and write the answers.
 
     The filter is read once from storage and never changes while the query
     runs; each batch joins with it like the batch probe does.
     """
-    return batch_folders(messages, path, checkpoint, lambda b: probe_messages(b, filter_words, spec),
+    return batch_folders(messages, path, checkpoint, lambda b: probe_messages(b, filter_blocks, spec),
                          trigger_once=trigger_once)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import functions as F
 
 from shopflow import jobs
@@ -16,22 +14,24 @@ def test_default_geometry():
     assert (spec.slices, spec.slice_bits) == (7, 1370)
 
 
-def sequential_flags(spark, keyed, key, order, spec):
-    """The check-then-add loop over the same bit positions, one key at a time."""
-    rows = keyed.select(order, key, bloom.bit_positions(spec, F.col(key)).alias("bits")).orderBy(order).collect()
+def sequential_flags(keyed, key, order, spec):
+    """The check-then-add loop over the same bits, one key at a time."""
+    k = F.col(key)
+    rows = keyed.select(order, bloom.block_of(spec, k).alias("block"), F.array(*bloom.bits_of(k)).alias("bits")).orderBy(order).collect()
     seen = set()
     flagged = []
     for row in rows:
-        if all(b in seen for b in row["bits"]):
+        bits = {(row["block"], word, bit) for word, bit in enumerate(row["bits"])}
+        if bits <= seen:
             flagged.append(row[order])
         else:
-            seen.update(row["bits"])
+            seen |= bits
     return flagged
 
 
 def test_duplicate_flags_on_four_keys(spark):
     keyed = spark.createDataFrame([(1, "tx001"), (2, "tx002"), (3, "tx003"), (4, "tx001")], "seq long, transaction_id string")
-    out = bloom.duplicate_flags(keyed, "transaction_id", "seq", bloom.BloomSpec.for_capacity(1000))
+    out = bloom.duplicate_flags(keyed, "transaction_id", "seq", bloom.BlockSpec.for_capacity(1000))
     assert [r["seq"] for r in out.collect()] == [4]
 
 
@@ -39,10 +39,11 @@ def test_duplicate_flags_equal_sequential_walk(spark, medium_dir):
     rows, _ = parse_payment_lines(jobs.table(spark, medium_dir, "payment_lines"))
     keyed = rows.select("line_no", "transaction_id").where("transaction_id IS NOT NULL")
     # A deliberately small filter, so that false positives occur and are checked too.
-    spec = bloom.BloomSpec.for_capacity(300, 0.05)
-    expected = sequential_flags(spark, keyed, "transaction_id", "line_no", spec)
+    spec = bloom.BlockSpec.for_capacity(300, 0.05)
+    expected = sequential_flags(keyed, "transaction_id", "line_no", spec)
     got = sorted(r["line_no"] for r in bloom.duplicate_flags(keyed, "transaction_id", "line_no", spec).collect())
     assert got == sorted(expected)
+    assert len(got) > keyed.count() - keyed.select("transaction_id").distinct().count()
     repartitioned = bloom.duplicate_flags(keyed.repartition(5), "transaction_id", "line_no", spec)
     assert sorted(r["line_no"] for r in repartitioned.collect()) == got
 
@@ -70,11 +71,11 @@ def test_probe_and_error_rate(spark, medium_dir):
 
 
 def test_error_rate_at_capacity(spark):
-    spec = bloom.BloomSpec.for_capacity(20000, 0.01)
+    spec = bloom.BlockSpec.for_capacity(20000, 0.01)
     members = spark.range(20000).select(F.concat(F.lit("in"), F.col("id").cast("string")).alias("k"))
     others = spark.range(50000).select(F.concat(F.lit("out"), F.col("id").cast("string")).alias("k"), F.col("id"))
-    words = bloom.bloom_build(members, "k", spec)
-    answers = bloom.bloom_probe(others, "k", words, spec, ["id"])
+    blocks = bloom.bloom_build(members, "k", spec)
+    answers = bloom.bloom_probe(others, "k", blocks, spec, ["id"])
     rate = answers.agg(F.avg(F.col("possibly_present").cast("double"))).first()[0]
     assert rate <= 0.015
-    assert math.isclose(spec.bits / 20000, 9.6, rel_tol=0.05)
+    assert 9 < spec.blocks * 512 / 20000 < 12

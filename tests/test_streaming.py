@@ -147,7 +147,7 @@ def test_flag_in_order_matches_a_loop():
 def test_stream_probe_equals_batch_probe(spark, medium_dir, messages_feed):
     feed = messages_feed
     ids = jobs.table(spark, medium_dir, "purchases").select("transaction_id")
-    spec = bloom.BloomSpec.for_capacity(ids.distinct().count())
+    spec = bloom.BlockSpec.for_capacity(ids.distinct().count())
     words = bloom.bloom_build(ids, "transaction_id", spec)
     out, ckpt = feed.path("out"), feed.path("ckpt")
     for step in (3, 1):
