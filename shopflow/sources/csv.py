@@ -25,14 +25,19 @@ ROUND_TRIP_OPTIONS = {
 _TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, keep_text: tuple[str, ...] = ("timestamp",)) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, keep_text: tuple[str, ...] = ("timestamp",),
+                      multi_line: bool = True) -> DataFrame:
     """Read a CSV with a header, naming columns from it and inferring types over the whole file.
 
     Columns listed in ``keep_text``, and any column inference would turn into a
     date or timestamp, are read as text so that mixed formats and markers such
     as ``n/a`` survive unchanged.  An empty field is null.
+
+    One task reads each file whole, since a line break may stand inside quotes.
+    Pass ``multi_line=False`` for files without such breaks: large ones are then
+    split over tasks.
     """
-    reader = spark.read.options(**ROUND_TRIP_OPTIONS).option("multiLine", "true").option("header", "true")
+    reader = spark.read.options(**ROUND_TRIP_OPTIONS).option("multiLine", multi_line).option("header", "true")
     inferred = reader.option("inferSchema", "true").option("samplingRatio", "1.0").csv(path).schema
     fields = [
         T.StructField(f.name, T.StringType()) if f.name in keep_text or isinstance(f.dataType, _TEMPORAL) else f
@@ -51,14 +56,15 @@ def write_csv(df: DataFrame, path: str, file_rows: int = 1_000_000) -> None:
     writer.option("header", "true").option("maxRecordsPerFile", file_rows).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read a CSV with a header whose columns are taken by position with ``schema``.
 
     A field without any text is null; a quoted empty text stays empty.
+    ``multi_line`` as in :func:`read_csv_inferred`.
     """
     return (
         spark.read.options(**ROUND_TRIP_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("nullValue", "\u0001")  # never occurs, else quoted empty text would be null too
@@ -97,6 +103,6 @@ def type_export_rows(text_rows: DataFrame) -> DataFrame:
     return text_rows.select(*cols)
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read the 17-column dashboard export by position with declared types."""
-    return type_export_rows(read_csv_typed(spark, path, schemas.EXPORT_TEXT))
+    return type_export_rows(read_csv_typed(spark, path, schemas.EXPORT_TEXT, multi_line))

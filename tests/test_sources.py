@@ -191,6 +191,22 @@ def test_csv_files_are_bounded(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_large_csv_file_without_quoted_breaks_is_split_over_tasks(spark, tmp_path):
+    path = str(tmp_path / "large")
+    df = spark.range(20000).selectExpr("id", "concat('text, ', id) AS text").coalesce(1)
+    csv.write_csv(df, path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        typed = csv.read_csv_typed(spark, path, df.schema, multi_line=False)
+        assert typed.rdd.getNumPartitions() > csv.read_csv_typed(spark, path, df.schema).rdd.getNumPartitions() == 1
+        want = sorted(df.collect())
+        assert sorted(typed.collect()) == want
+        assert sorted(csv.read_csv_inferred(spark, path, multi_line=False).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_no_text_can_close_the_brackets_around_it(spark):
     # Made-up values: one whole object, and texts that hold more or less than one.
     whole = '{"transaction_id": "A", "amount": 2.5, "text_hash": "x"}'

@@ -16,7 +16,7 @@ from shopflow import jobs, schemas
 from shopflow.operators import bloom
 from shopflow.plans import releases
 from shopflow.sources.messages import decode_transactions, replay_archive
-from shopflow.streaming import aggregates, duplicates, ingest, micro_batches
+from shopflow.streaming import aggregates, duplicates, ingest, micro_batches, sinks
 from shopflow.streaming.sinks import read_batch_folders
 from tests.compare import norm
 
@@ -95,6 +95,23 @@ def test_running_sales_survive_restart(spark, medium_dir, messages_feed):
     assert rows(got) == rows(aggregates.running_sales(want))
 
 
+def test_totals_are_read_from_the_last_full_batch_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FULL_EVERY", 3)
+    source, out, ckpt = (str(tmp_path / name) for name in ("in", "out", "ckpt"))
+    schema = "category string, n long"
+    # Category A comes in the first micro-batch only, B in each.
+    for i in range(7):
+        spark.createDataFrame([("B", i)] + ([("A", 5)] if i == 0 else []), schema).coalesce(1).write.mode("append").parquet(source)
+        totals = spark.readStream.schema(schema).parquet(source).groupBy("category").agg(F.sum("n").alias("n"))
+        drain(sinks.group_folders(totals, out, ckpt, ["category"], trigger_once=True))
+        got = sinks.current_groups(spark, out, ["category"], spark.createDataFrame([], schema).schema)
+        assert sorted(map(tuple, got.collect())) == [("A", 5), ("B", i * (i + 1) // 2)]
+    written = spark.read.parquet(out)
+    ids = [r[0] for r in written.select("batch_id").distinct().collect()]
+    kept = [r[0] for r in sinks._since_full(written).select("batch_id").distinct().collect()]
+    assert len(ids) >= 7 and min(kept) == (max(ids) + 1) // 3 * 3 - 1
+
+
 def test_decode_audit_matches_batch(spark, medium_dir, messages_feed):
     feed = messages_feed
     out, ckpt = feed.path("out"), feed.path("ckpt")
