@@ -190,6 +190,15 @@ def test_rowwise_release_stream_keeps_fixed_columns(spark, medium_dir):
     assert rows(got.select(cols)) == rows(want.select(cols))
 
 
+def test_streams_read_tables_stored_as_folders(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("privacy_records", "topic_messages"):
+        jobs.table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    fixed = ["transaction_id", "location", "payment_method", "customer_id"]
+    assert rows(jobs.stream_rowwise_release(spark, folder).select(fixed)) == rows(jobs.release_rowwise(spark, small_dir).select(fixed))
+    assert rows(jobs.stream_ingest_parquet(spark, folder)) == rows(jobs.stream_ingest_parquet(spark, small_dir)) != []
+
+
 def test_similar_groups_per_batch_equal_batch_search_on_one_batch(spark, medium_dir):
     got = jobs.stream_similar_groups(spark, medium_dir)
     want = jobs.similar_transactions_report(spark, medium_dir)
