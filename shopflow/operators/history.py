@@ -1,12 +1,12 @@
 """What a user bought before each purchase, as input for fraud checks.
 
 A window over all purchases of a user would put a very active user into one
-task.  Here a user's time is cut into hours.  Running totals are kept within an
-hour, and a second, much smaller window adds up the user's hours, so one
-user's purchases spread over as many tasks as there are hours.
+task.  Here purchases are dealt by user and hour of the day.  Running totals
+are kept within an hour, and a second, smaller window adds up the user's hours.
 
-The last 24 hours are the difference of two running totals: the one at the
-purchase and the one a day earlier, for which a marker row stands in that hour.
+The last 24 hours are the purchase's own hour so far, the 23 hours before it,
+and the end of the hour a day earlier, for which a marker row stands there.
+That hour is the same one of the day, so markers need no shuffle of their own.
 """
 
 from __future__ import annotations
@@ -25,51 +25,59 @@ def purchase_history(purchases: DataFrame) -> DataFrame:
     purchase, and rows without user or time give none.  Earlier means a strictly
     smaller event_time, so purchases of one instant do not see each other.
     """
-    rows = purchases.where("user_id IS NOT NULL AND event_time IS NOT NULL").distinct()
-    rows = rows.select("transaction_id", "user_id", "event_time", "amount")
-    instants = rows.groupBy("user_id", F.col("event_time").alias("at")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.count("amount").alias("amounts"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total")
+    at = F.col("event_time")
+    rows = purchases.where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    rows = rows.withColumns({"_of_day": F.hour(at), "_hour": F.unix_date(F.to_date(at)) * 24 + F.hour(at)})
+    rows = rows.repartition("user_id", "_of_day").distinct()
+    rows = rows.select("transaction_id", "user_id", "event_time", "amount", "_of_day", "_hour")
+
+    hours = rows.groupBy("user_id", "_of_day", "_hour").agg(
+        F.count(F.lit(1)).alias("purchases"), F.count("amount").alias("amounts"), F.sum("amount").alias("total"), F.max("event_time").alias("last")
+    )
+    by_hour = Window.partitionBy("user_id").orderBy("_hour")
+    before, day = by_hour.rowsBetween(Window.unboundedPreceding, -1), by_hour.rangeBetween(-23, -1)
+    hours = hours.select(
+        "user_id", "_hour", F.max("last").over(before).alias("last_before"),
+        *[F.coalesce(F.sum(name).over(frame), F.lit(0)).alias(f"{name}_{kind}") for name in _TOTALS for kind, frame in (("before", before), ("day", day))],
     )
-    day_before = F.col("at") - F.expr("INTERVAL 24 HOURS")
-    markers = instants.select("user_id", day_before.alias("at"), F.lit(0).alias("purchases"), F.lit(0).alias("amounts"), F.lit(0.0).alias("total"), F.lit(True).alias("marker"))
-    points = instants.withColumn("marker", F.lit(False)).unionByName(markers).withColumn("hour", F.date_trunc("hour", F.col("at").cast("timestamp_ntz")))
-    bought = F.when(~F.col("marker"), F.col("at"))
 
-    # A marker stands before a purchase of its instant, which thus belongs to the last 24 hours.
-    within = Window.partitionBy("user_id", "hour").orderBy("at", F.desc("marker")).rowsBetween(Window.unboundedPreceding, -1)
-    hours = points.groupBy("user_id", "hour").agg(*[F.sum(name).alias(name) for name in _TOTALS], F.max(bought).alias("last"))
-    before = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("user_id", "hour", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_before") for name in _TOTALS], F.max("last").over(before).alias("last_before"))
-    running = points.select("user_id", "hour", "at", "marker", *[F.coalesce(F.sum(name).over(within), F.lit(0)).alias(name) for name in _TOTALS], F.max(bought).over(within).alias("last"))
-    running = running.join(hours, ["user_id", "hour"]).select(
-        "user_id",
-        F.when(F.col("marker"), F.col("at") + F.expr("INTERVAL 24 HOURS")).otherwise(F.col("at")).alias("event_time"),
-        "marker",
-        *[(F.col(name) + F.col(f"{name}_before")).alias(name) for name in _TOTALS],
-        F.coalesce("last", "last_before").alias("last"),
+    points = rows.withColumn("_marker", F.explode(F.array(F.lit(False), F.lit(True))))
+    bought = ~F.col("_marker")
+    points = points.withColumns({
+        "_at": F.when(bought, at).otherwise(at - F.expr("INTERVAL 24 HOURS")),
+        "_at_hour": F.when(bought, F.col("_hour")).otherwise(F.col("_hour") - 24),
+        "purchases": F.when(bought, 1).otherwise(0),
+        "amounts": F.when(bought & F.col("amount").isNotNull(), 1).otherwise(0),
+        "total": F.when(bought, F.col("amount")),
+        "last": F.when(bought, at),
+    })
+    # Purchases of one instant do not see each other; a marker sees those of its instant.
+    so_far = "OVER (PARTITION BY user_id, _of_day, _at_hour ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
+    onwards = Window.partitionBy("user_id", "_of_day", "_at_hour").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.select(
+        "transaction_id", "user_id", "event_time", "amount", "_of_day", "_hour", "_marker", F.expr(f"max(last) {so_far}").alias("last"),
+        *[F.coalesce(F.expr(f"sum({name}) {so_far}"), F.lit(0)).alias(name) for name in _TOTALS],
+        *[F.when(F.col("_marker"), F.coalesce(F.sum(name).over(onwards), F.lit(0))).alias(f"{name}_rest") for name in _TOTALS],
     )
+    instant = Window.partitionBy("user_id", "_of_day", "event_time")
+    found = points.withColumns({f"{name}_rest": F.max(f"{name}_rest").over(instant) for name in _TOTALS}).where(bought)
+    found = found.drop("_marker", "_of_day").join(hours, ["user_id", "_hour"])
 
-    def at(name: str, marker: bool):
-        return F.max(F.when(F.col("marker") == marker, F.col(name)))
+    def earlier(name: str):
+        return F.col(name) + F.col(f"{name}_before")
 
-    found = running.groupBy("user_id", "event_time").agg(
-        (at("purchases", False) - at("purchases", True)).alias("day_purchases"),
-        (at("amounts", False) - at("amounts", True)).alias("day_amounts"),
-        (at("total", False) - at("total", True)).alias("day_total"),
-        at("purchases", False).alias("earlier_purchases"),
-        at("amounts", False).alias("earlier_amounts"),
-        at("total", False).alias("earlier_total"),
-        at("last", False).alias("last"),
-    )
-    seconds = F.expr("timestampdiff(MICROSECOND, last, event_time)") / 1e6
-    return rows.join(found, ["user_id", "event_time"]).select(
+    def last_day(name: str):
+        return F.col(name) + F.col(f"{name}_day") + F.col(f"{name}_rest")
+
+    last = F.coalesce("last", "last_before")
+    return found.withColumn("last", last).select(
         "transaction_id",
         "user_id",
         "event_time",
         "amount",
-        "day_purchases",
-        F.when(F.col("day_amounts") > 0, F.col("day_total")).otherwise(0.0).alias("day_amount"),
-        "earlier_purchases",
-        F.when(F.col("earlier_amounts") > 0, F.col("earlier_total") / F.col("earlier_amounts")).alias("earlier_mean"),
-        seconds.alias("seconds_since_last"),
+        last_day("purchases").alias("day_purchases"),
+        F.when(last_day("amounts") > 0, last_day("total")).otherwise(0.0).alias("day_amount"),
+        earlier("purchases").alias("earlier_purchases"),
+        F.when(earlier("amounts") > 0, earlier("total") / earlier("amounts")).alias("earlier_mean"),
+        (F.expr("timestampdiff(MICROSECOND, last, event_time)") / 1e6).alias("seconds_since_last"),
     )

@@ -48,6 +48,13 @@ def test_history_equals_brute_force(spark):
     assert {tuple(r)[:4]: tuple(r)[4:] for r in found.collect()} == expected and found.count() == len(expected)
 
 
+def test_history_shuffles_purchases_twice_at_most(spark):
+    rows = spark.createDataFrame(made_up_purchases(50), "transaction_id string, user_id string, event_time timestamp_ntz, amount double")
+    plan = history.purchase_history(rows)._jdf.queryExecution().executedPlan().toString()
+    # One for the purchases (used twice), one for each user's hours, and two for the join of both.
+    assert 0 < plan.count("Exchange hashpartitioning") <= 5
+
+
 def test_history_does_not_change_with_later_purchases(spark):
     rows = sorted((row for row in made_up_purchases(150) if row[2]), key=lambda row: row[2])
     schema = "transaction_id string, user_id string, event_time timestamp_ntz, amount double"
