@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopflow.llm import line_dedup
@@ -83,3 +85,16 @@ def test_repeated_rows_count_as_one_text(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_common_words_bring_few_lines_together():
+    """Lines made up of a few hundred words that each stand in many lines: every list of lines to compare stays short."""
+    rng, words = random.Random(5), [f"w{i}" for i in range(400)]
+    text = "\n".join(" ".join(rng.sample(words, 20)) for _ in range(6000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text_key": [1], "text": [text]})
+    (counts,) = line_dedup._slot_counts([batch])
+    levels = np.zeros(line_dedup.SLOTS, np.uint8)
+    levels[counts.column("slot").to_numpy()] = np.log2(counts.column("n").to_numpy())
+    (entries,) = line_dedup._entries([batch], levels, 4, 5, line_dedup.CROWDED)
+    keys = entries.column("keys").flatten().to_numpy()
+    assert len(keys) >= 6000 and np.unique(keys, return_counts=True)[1].max() < 1 << line_dedup.CROWDED
