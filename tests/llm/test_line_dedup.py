@@ -98,3 +98,20 @@ def test_common_words_bring_few_lines_together():
     (entries,) = line_dedup._entries([batch], levels, 4, 5, line_dedup.CROWDED)
     keys = entries.column("keys").flatten().to_numpy()
     assert len(keys) >= 6000 and np.unique(keys, return_counts=True)[1].max() < 1 << line_dedup.CROWDED
+
+
+def test_texts_are_not_sent_on_to_confirm_lines(spark, monkeypatch):
+    """Of many texts, only the lines to compare leave the task that reads them."""
+    rows = [(i, f"own{i} " * 3 + " ".join(f"w{i}x{k}" for k in range(40))) for i in range(300)]
+    rows += [(400, "one two three four five six seven eight nine ten"), (401, "one two three four five six seven eight nine zen")]
+    sent = {}
+
+    def keep(df, name):
+        sent[name] = df.persist()
+        return sent[name]
+
+    monkeypatch.setattr(line_dedup, "stored", keep)
+    monkeypatch.setattr(line_dedup, "discard", lambda *tables: None)
+    assert [(r.doc_id, r.lines) for r in repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [(401, [0])]
+    assert sent["line-tokens"].count() == 2
+    assert sent["shared-keys"].select("place").distinct().count() <= 2
